@@ -53,3 +53,14 @@ def scratch_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job_name: str) -> str:
     """A fresh, unique folder below the scratch root for one job run."""
     return f"{scratch_root(spark)}/{job_name}/{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint()`` usable: register the shared checkpoint
+    folder with the context when the session has not done so."""
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{scratch_root(spark)}/checkpoints")
