@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -42,3 +42,200 @@ def key_uniqueness(stg_subs: DataFrame, stg_comms: DataFrame, stg_sents: DataFra
         .unionByName(_key_profile(stg_comms, "stg_comments", "reply_id"))
         .unionByName(_key_profile(stg_sents, "stg_sentiments", "sentiment_id"))
     )
+
+
+# Feed validation -----------------------------------------------------------
+
+BLANK = r"^[\t\n\x0B\f\r ]*$"
+
+
+def _created_after_fetch() -> Column:
+    return F.col("created_utc") > F.unix_micros(F.col("fetched_at")) / F.lit(1_000_000.0)
+
+
+def _failed_rules(rows: DataFrame, rules: dict[str, Column], keep: list[str]) -> DataFrame:
+    """One row per (row, failing rule): ``keep`` columns plus ``rule``."""
+    flagged = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules.items()])
+    return rows.select(*keep, F.explode(F.array_compact(flagged)).alias("rule"))
+
+
+def comment_feed_rules(comment_feed: DataFrame, post_feed: DataFrame) -> DataFrame:
+    """Every comment feed row with one boolean column per feed rule it breaks.
+
+    Rule columns: missing_post, created_after_fetch, self_parent,
+    missing_parent, parent_other_post, null_body.
+    """
+    post_ids = post_feed.select(F.col("id").alias("known_post")).distinct()
+    parents = comment_feed.groupBy(F.col("id").alias("parent_id")).agg(
+        F.min("submission_id").alias("parent_min_post"), F.max("submission_id").alias("parent_max_post")
+    )
+    rows = comment_feed.join(post_ids, comment_feed["submission_id"] == post_ids["known_post"], "left").join(
+        parents, comment_feed["parent_comment_id"] == parents["parent_id"], "left"
+    )
+    has_parent = F.col("parent_comment_id").isNotNull()
+    parent_found = F.col("parent_id").isNotNull()
+    return rows.select(
+        *comment_feed.columns,
+        F.col("known_post").isNull().alias("missing_post"),
+        F.coalesce(_created_after_fetch(), F.lit(False)).alias("created_after_fetch"),
+        F.coalesce(F.col("parent_comment_id") == F.col("id"), F.lit(False)).alias("self_parent"),
+        (has_parent & ~parent_found).alias("missing_parent"),
+        (
+            parent_found
+            & (
+                ~F.col("parent_min_post").eqNullSafe(F.col("submission_id"))
+                | ~F.col("parent_max_post").eqNullSafe(F.col("submission_id"))
+            )
+        ).alias("parent_other_post"),
+        F.col("body").isNull().alias("null_body"),
+    )
+
+
+COMMENT_RULES = ["missing_post", "created_after_fetch", "self_parent", "missing_parent", "parent_other_post", "null_body"]
+POST_RULES = ["created_after_fetch", "blank_title", "negative_votes", "bad_url", "id_conflict"]
+
+
+def quarantine_rows(flagged: DataFrame, rules: list[str], keep: list[str]) -> DataFrame:
+    """Distinct (keep..., rule) for every broken rule of every flagged row."""
+    return _failed_rules(flagged, {r: F.col(r) for r in rules}, keep).distinct()
+
+
+def clean_rows(flagged: DataFrame, rules: list[str], columns: list[str]) -> DataFrame:
+    """Rows that break no rule, with their original columns."""
+    ok = F.lit(True)
+    for r in rules:
+        ok = ok & ~F.col(r)
+    return flagged.where(ok).select(*columns)
+
+
+def post_feed_rules(post_feed: DataFrame) -> DataFrame:
+    """Every post feed row with one boolean column per feed rule it breaks.
+
+    ``id_conflict`` looks at all fetches of the id through a window on id;
+    a post is fetched a bounded number of times (once per run at most), so
+    no window partition grows with the data.
+    """
+    by_id = Window.partitionBy("id")
+    created_differs = F.min("created_utc").over(by_id) != F.max("created_utc").over(by_id)
+    author_differs = (F.min("author").over(by_id) != F.max("author").over(by_id)) | (
+        (F.count("author").over(by_id) > 0) & (F.count("author").over(by_id) < F.count(F.lit(1)).over(by_id))
+    )
+    url_ok = F.col("url").startswith("http://") | F.col("url").startswith("https://")
+    return post_feed.select(
+        *post_feed.columns,
+        F.coalesce(_created_after_fetch(), F.lit(False)).alias("created_after_fetch"),
+        (F.col("title").isNull() | F.col("title").rlike(BLANK)).alias("blank_title"),
+        F.coalesce((F.col("ups") < 0) | (F.col("downs") < 0), F.lit(False)).alias("negative_votes"),
+        (~F.coalesce(url_ok, F.lit(False))).alias("bad_url"),
+        F.coalesce(created_differs | author_differs, F.lit(False)).alias("id_conflict"),
+    )
+
+
+# Run-load audits -----------------------------------------------------------
+
+RAW_TABLE_KEYS = {
+    "raw_submissions": ["submission_id"],
+    "raw_comments": ["comment_id"],
+    "raw_sentiments": ["reddit_obj_type", "reddit_obj_id"],
+}
+
+
+def doubled_run_loads(raw: dict[str, DataFrame]) -> DataFrame:
+    """(table, community, run) loads whose rows outnumber their distinct keys."""
+    parts = []
+    for name, keys in RAW_TABLE_KEYS.items():
+        df = raw[name]
+        per_key = df.groupBy("community", "run_id", *keys).agg(F.count(F.lit(1)).alias("n"))
+        agg = per_key.groupBy("community", "run_id").agg(
+            F.sum("n").cast("long").alias("n_rows"), F.count(F.lit(1)).cast("long").alias("n_keys")
+        )
+        parts.append(
+            agg.select(
+                F.lit(name).alias("table_name"),
+                "community",
+                "run_id",
+                "n_rows",
+                "n_keys",
+                (F.col("n_rows") - F.col("n_keys")).alias("extra_rows"),
+            )
+        )
+    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return out.where(F.col("extra_rows") > 0)
+
+
+def run_load_audit(raw_submissions: DataFrame, raw_comments: DataFrame, raw_sentiments: DataFrame) -> DataFrame:
+    """Per loaded (community, run): objects, sentiment rows, unscored and orphan objects.
+
+    All three tables are tagged and unioned, then aggregated per object and
+    per run: no join, two map-side combined aggregations.
+    """
+    objects = raw_submissions.select(
+        "community", "run_id", F.lit("submission").alias("t"), F.col("submission_id").alias("oid"),
+        F.lit(True).alias("obj"), F.lit(False).alias("sent"),
+    ).unionByName(
+        raw_comments.select(
+            "community", "run_id", F.lit("comment").alias("t"), F.col("comment_id").alias("oid"),
+            F.lit(True).alias("obj"), F.lit(False).alias("sent"),
+        )
+    )
+    sents = raw_sentiments.select(
+        "community", "run_id", F.col("reddit_obj_type").alias("t"), F.col("reddit_obj_id").alias("oid"),
+        F.lit(False).alias("obj"), F.lit(True).alias("sent"),
+    )
+    per_object = objects.unionByName(sents).groupBy("community", "run_id", "t", "oid").agg(
+        F.max("obj").alias("obj"), F.max("sent").alias("sent")
+    )
+    post = F.col("t") == "submission"
+    comment = F.col("t") == "comment"
+    return per_object.groupBy("community", "run_id").agg(
+        F.count_if(post & F.col("obj")).cast("long").alias("n_posts"),
+        F.count_if(comment & F.col("obj")).cast("long").alias("n_comments"),
+        F.count_if(F.col("sent")).cast("long").alias("n_sentiments"),
+        F.count_if(post & F.col("obj") & ~F.col("sent")).cast("long").alias("unscored_posts"),
+        F.count_if(comment & F.col("obj") & ~F.col("sent")).cast("long").alias("unscored_comments"),
+        F.count_if(F.col("sent") & ~F.col("obj")).cast("long").alias("orphan_sentiments"),
+    )
+
+
+def feed_raw_reconciliation(raw_submissions: DataFrame, post_feed: DataFrame) -> DataFrame:
+    """Each stored (community, run, post) against the feed fetches landed by the run's end.
+
+    An as-of lookup without a range join: feed fetches are first reduced to
+    one row per (post, landing day) (the run's cut-off, midnight after its
+    run day, falls on a day boundary), then unioned with the stored rows and
+    carried forward by a running window per post over those day rows, whose
+    number is bounded by the days in the data, not by the rows.
+    """
+    stored = raw_submissions.groupBy("community", "run_id", "submission_id").agg(
+        F.max("submission_upvotes").alias("raw_upvotes")
+    )
+    fetch_days = post_feed.groupBy(
+        F.col("id").alias("submission_id"), F.to_date(F.col("fetched_at")).alias("day")
+    ).agg(F.count(F.lit(1)).alias("n"), F.max("ups").alias("max_ups"))
+    events = fetch_days.select(
+        "submission_id", "day", F.lit(0).alias("kind"), "n", "max_ups",
+        F.lit(None).cast("string").alias("community"), F.lit(None).cast("string").alias("run_id"),
+        F.lit(None).cast("long").alias("raw_upvotes"),
+    ).unionByName(
+        stored.select(
+            "submission_id", F.to_date(F.col("run_id"), "yyyyMMdd").alias("day"), F.lit(1).alias("kind"),
+            F.lit(None).cast("long").alias("n"), F.lit(None).cast("long").alias("max_ups"),
+            "community", "run_id", "raw_upvotes",
+        )
+    )
+    upto = Window.partitionBy("submission_id").orderBy("day", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("submission_id")
+    carried = events.select(
+        "*",
+        F.coalesce(F.sum("n").over(upto), F.lit(0)).cast("long").alias("feed_rows"),
+        F.max("max_ups").over(upto).alias("feed_max_ups"),
+        F.coalesce(F.sum("n").over(whole), F.lit(0)).alias("all_rows"),
+    ).where(F.col("kind") == 1)
+    status = (
+        F.when(F.col("all_rows") == 0, F.lit("missing_in_feed"))
+        .when(F.col("feed_rows") == 0, F.lit("not_yet_fetched"))
+        .otherwise(F.lit("ok"))
+    )
+    return carried.select(
+        "community", "run_id", "submission_id", status.alias("status"), "feed_rows", "raw_upvotes", "feed_max_ups"
+    )
