@@ -58,17 +58,45 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode:
     writer.csv(path)
 
 
+def coalesce_text(df: DataFrame) -> DataFrame:
+    """Read back NULL body, title and word-list text as '' (CSV cannot tell them apart)."""
+    return df.select(
+        *[F.coalesce(F.col(c), F.lit("")).alias(c) if c in TEXT_COLUMNS else F.col(c) for c in df.columns]
+    )
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by :func:`write_csv` (or by the pandas defaults) with a
     fixed schema; partition columns in the path are read as strings."""
     ensure_utc(spark)
-    df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
-    return df.select(
-        *[
-            F.coalesce(F.col(f.name), F.lit("")).alias(f.name) if f.name in TEXT_COLUMNS else F.col(f.name)
-            for f in schema.fields
-        ]
-    )
+    return coalesce_text(spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path))
+
+
+# Characters escaped in partition folder names (key=value), as %XX.
+_PATH_SPECIAL = set('"#%\'*/:=?\\\x7f{[]^')
+
+
+def escape_partition_value(value: str) -> str:
+    return "".join(f"%{ord(ch):02X}" if ch in _PATH_SPECIAL or ord(ch) < 0x20 else ch for ch in value)
+
+
+def partition_path(root: str, values: dict[str, str]) -> str:
+    """Folder of one partition of a table partitioned by ``values``' keys, in order."""
+    return "/".join([root.rstrip("/")] + [f"{k}={escape_partition_value(v)}" for k, v in values.items()])
+
+
+def replace_partition(df: DataFrame, root: str, values: dict[str, str], fmt: str = "parquet") -> None:
+    """Replace one partition's files with ``df`` (without the partition columns).
+
+    Unlike dynamic partition overwrite this also empties the partition when
+    ``df`` has no rows, so a rerun that selects nothing still replaces the
+    earlier run.
+    """
+    writer = df.write.mode("overwrite")
+    if fmt == "csv":
+        writer.options(**CSV_WRITE_OPTIONS).csv(partition_path(root, values))
+    else:
+        writer.format(fmt).save(partition_path(root, values))
 
 
 def write_parquet(
