@@ -32,3 +32,11 @@ def decimal_key_text(dec: Column) -> Column:
 def surrogate_key(*parts: Column) -> Column:
     """MD5 hex of the parts joined by '-', each NULL part replaced by a sentinel."""
     return F.md5(F.concat_ws("-", *[F.coalesce(p, F.lit(NULL_PART)) for p in parts]))
+
+
+def row_digest(*cols: Column) -> Column:
+    """SHA-256 of the columns' canonical JSON: equal rows (NULL equal to NULL,
+    structs compared whole) get equal digests.  Grouping or de-duplicating on
+    the 64-character digest instead of the full row keeps long text out of
+    shuffles and state."""
+    return F.sha2(F.to_json(F.struct(*cols)), 256)

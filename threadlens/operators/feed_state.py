@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadlens.functions.keys import row_digest
 from threadlens.functions.time import epoch_to_timestamp, utc_day
 from threadlens.operators.latest import latest_by, latest_fetch
 
@@ -150,8 +151,10 @@ def duplicate_landings(post_feed: DataFrame, comment_feed: DataFrame) -> DataFra
     """Verbatim duplicate rows per feed and UTC landing day."""
 
     def per_day(feed: DataFrame, name: str) -> DataFrame:
-        distinct_rows = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("n"))
-        return distinct_rows.groupBy(utc_day(F.col("fetched_at")).alias("day")).agg(
+        # Rows are compared by digest, so bodies never travel through the shuffle.
+        digests = feed.select(utc_day(F.col("fetched_at")).alias("day"), row_digest(*[F.col(c) for c in feed.columns]).alias("d"))
+        distinct_rows = digests.groupBy("day", "d").agg(F.count(F.lit(1)).alias("n"))
+        return distinct_rows.groupBy("day").agg(
             F.sum("n").cast("long").alias("n_rows"), F.count(F.lit(1)).cast("long").alias("n_distinct")
         ).select(
             F.lit(name).alias("feed"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadlens.functions.keys import row_digest
+
 
 def _key_nulls(df: DataFrame, model: str, key: str) -> DataFrame:
     return df.agg(F.count_if(F.col(key).isNull()).cast("long").alias("failures")).select(
@@ -22,10 +24,11 @@ def key_null_failures(stg_subs: DataFrame, stg_comms: DataFrame, stg_sents: Data
 
 
 def _key_profile(df: DataFrame, model: str, key: str) -> DataFrame:
-    # Collapse identical rows first; a key then conflicts when more than one
-    # distinct row carries it.  Every step is an aggregation on the key, so
-    # each shuffle combines map-side and no key group is materialized.
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    # Collapse identical rows first (by a digest of the other columns, so no
+    # text is shuffled); a key then conflicts when more than one distinct row
+    # carries it.  Every step is an aggregation that combines map-side.
+    others = [F.col(c) for c in df.columns if c != key]
+    per_row = df.groupBy(key, row_digest(*others).alias("d")).agg(F.count(F.lit(1)).alias("n"))
     per_key = per_row.groupBy(key).agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("variants"))
     has_key = F.col(key).isNotNull()
     return per_key.agg(

@@ -20,9 +20,9 @@ hundredths.  Scoring rules:
 Plan: each text's tokens are zipped with the same array shifted by one and
 by two, so one ``posexplode`` yields (token, previous, one before) rows
 without a window or shuffle.  Polar tokens are kept by a broadcast join with
-the (size-checked) lexicon, the two look-behinds by two more broadcast
-joins, and the phrases are summed per text in one aggregation that combines
-map-side.  Summing integers keeps the score free of rounding residue, so the
+the (size-checked) lexicon, the two look-behinds resolved by two more
+broadcast joins on the few surviving rows, and the phrases are summed per
+text in one aggregation that combines map-side.  Summing integers keeps the score free of rounding residue, so the
 label follows the sign of the sum exactly.
 """
 
@@ -30,59 +30,73 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.labels import join_words, sentiment_label
 from threadlens.functions.text import strip_commas
-from threadlens.operators.joins import bounded_broadcast
+from threadlens.operators.joins import BROADCAST_ROW_LIMIT
 
 TOKEN_PATTERN = r"\p{L}+(?:'\p{L}+)?"
 PHRASE_LIMIT = 10_000
 NEUTRAL_WEIGHT = 100
 
 
-def tokens(text) -> "F.Column":
+def tokens(text: Column) -> Column:
     """Lower-cased tokens of a text column, commas deleted first."""
     return F.regexp_extract_all(F.lower(strip_commas(F.coalesce(text, F.lit("")))), F.lit(TOKEN_PATTERN), 0)
 
 
-def _lexicon_kind(lexicon: DataFrame, kind: str, word: str, weight: str) -> DataFrame:
-    return bounded_broadcast(
-        lexicon.where(F.col("kind") == F.lit(kind)).select(F.col("word").alias(word), F.col("weight").alias(weight))
-    )
+def _lexicon_parts(lexicon: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Polar, intensifier and negator lookups, broadcast when the lexicon's
+    size is proven small (one bounded count), shuffle-joined otherwise."""
+    small = lexicon.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
 
+    def part(kind: str, word: str, weight: str) -> DataFrame:
+        df = lexicon.where(F.col("kind") == F.lit(kind)).select(F.col("word").alias(word), F.col("weight").alias(weight))
+        return F.broadcast(df) if small else df
 
-def phrases(texts: DataFrame, keys: Sequence[str], text_col: str, lexicon: DataFrame) -> DataFrame:
-    """One row per sentiment-bearing phrase of each text.
+    return part("polar", "tok", "w"), part("intensifier", "prev1", "iw"), part("negator", "neg_tok", "nw")
 
-    Output: ``keys``, ``position`` (1-based index of the polar token),
-    ``head``, ``polar_word`` and ``polarity`` (v, a bigint in millionths).
+
+def _candidates(texts: DataFrame, keys: list[str], text_col: str, lexicon: DataFrame, anchors: bool) -> DataFrame:
+    """Phrase rows of every text, plus (with ``anchors``) one row per text
+    whose ``polarity`` is NULL, so texts without phrases keep a row.
+
+    Anchors ride along in the same explode as the tokens (as a trailing NULL
+    element), so no second pass over the texts is needed to find texts
+    without phrases.
     """
-    keys = list(keys)
     toks = tokens(F.col(text_col))
-    shifted1 = F.concat(F.array(F.lit(None).cast("string")), toks)
-    shifted2 = F.concat(F.array(F.lit(None).cast("string"), F.lit(None).cast("string")), toks)
-    zipped = F.arrays_zip(toks.alias("tok"), shifted1.alias("prev1"), shifted2.alias("prev2"))
-    exploded = texts.select(*keys, F.posexplode(zipped).alias("idx", "t")).select(
+    none = F.lit(None).cast("string")
+    zipped = F.arrays_zip(
+        toks.alias("tok"), F.concat(F.array(none), toks).alias("prev1"), F.concat(F.array(none, none), toks).alias("prev2")
+    )
+    # arrays_zip pads the shorter arrays with NULL: drop the padding rows.
+    elements = F.filter(zipped, lambda e: e["tok"].isNotNull())
+    if anchors:
+        anchor = F.struct(none.alias("tok"), none.alias("prev1"), none.alias("prev2"))
+        elements = F.concat(elements, F.array(anchor))
+    exploded = texts.select(*keys, F.posexplode(elements).alias("idx", "t")).select(
         *keys,
         (F.col("idx") + 1).cast("int").alias("position"),
         F.col("t.tok").alias("tok"),
         F.col("t.prev1").alias("prev1"),
         F.col("t.prev2").alias("prev2"),
     )
-    polar = _lexicon_kind(lexicon, "polar", "tok", "w")
-    intens = _lexicon_kind(lexicon, "intensifier", "prev1", "iw")
-    negs = _lexicon_kind(lexicon, "negator", "neg_tok", "nw")
-
-    found = exploded.where(F.col("tok").isNotNull()).join(polar, "tok", "inner")
+    polar, intens, negs = _lexicon_parts(lexicon)
+    if anchors:
+        found = exploded.join(polar, "tok", "left").where(F.col("w").isNotNull() | F.col("tok").isNull())
+    else:
+        found = exploded.join(polar, "tok", "inner")
     found = found.join(intens, "prev1", "left")
     found = found.withColumn("neg_tok", F.when(F.col("iw").isNotNull(), F.col("prev2")).otherwise(F.col("prev1")))
     found = found.join(negs, "neg_tok", "left")
 
     base = F.col("w").cast("long") * F.coalesce(F.col("iw"), F.lit(NEUTRAL_WEIGHT)).cast("long")
+    # greatest/least skip NULLs, so anchor rows (no polar word) are guarded.
     clamped = F.least(F.greatest(base, F.lit(-PHRASE_LIMIT)), F.lit(PHRASE_LIMIT))
-    polarity = clamped * F.coalesce(F.col("nw"), F.lit(NEUTRAL_WEIGHT)).cast("long")
+    polarity = F.when(F.col("w").isNotNull(), clamped * F.coalesce(F.col("nw"), F.lit(NEUTRAL_WEIGHT)).cast("long"))
     head = F.when(F.col("nw").isNotNull(), F.col("neg_tok")).when(F.col("iw").isNotNull(), F.col("prev1")).otherwise(
         F.col("tok")
     )
@@ -95,18 +109,26 @@ def phrases(texts: DataFrame, keys: Sequence[str], text_col: str, lexicon: DataF
     )
 
 
+def phrases(texts: DataFrame, keys: Sequence[str], text_col: str, lexicon: DataFrame) -> DataFrame:
+    """One row per sentiment-bearing phrase of each text.
+
+    Output: ``keys``, ``position`` (1-based index of the polar token),
+    ``head``, ``polar_word`` and ``polarity`` (v, a bigint in millionths).
+    """
+    return _candidates(texts, list(keys), text_col, lexicon, anchors=False)
+
+
 def score_texts(texts: DataFrame, keys: Sequence[str], text_col: str, lexicon: DataFrame) -> DataFrame:
     """Score every text: ``keys``, sentiment_score, sentiment_label, positive_words, negative_words.
 
     ``keys`` must be unique in ``texts``.  Every input text gets one row;
-    empty or NULL text scores 0.0, Neutral, with empty word lists.
+    empty or NULL text scores 0.0, Neutral, with empty word lists.  One
+    aggregation on the keys; each text's rows come from one input row, so
+    the partial aggregation completes each text before the shuffle.
     """
     keys = list(keys)
-    found = phrases(texts, keys, text_col, lexicon).select(*keys, "head", "polarity")
-    # Texts without phrases still need a row: union a NULL phrase per text and
-    # aggregate once, instead of aggregating and then joining back.
-    anchors = texts.select(*keys, F.lit(None).cast("string").alias("head"), F.lit(None).cast("long").alias("polarity"))
-    agg = found.unionByName(anchors).groupBy(*keys).agg(
+    rows = _candidates(texts, keys, text_col, lexicon, anchors=True)
+    agg = rows.groupBy(*keys).agg(
         F.sum("polarity").alias("total"),
         F.count("polarity").alias("n"),
         F.collect_set(F.when(F.col("polarity") > 0, F.col("head"))).alias("pos"),
