@@ -30,7 +30,7 @@ def _created(c: str = "created_utc") -> Column:
 
 def posts_activity(post_feed: DataFrame) -> DataFrame:
     """(kind, id, community, author, created_utc) of every post."""
-    return latest_posts(post_feed).select(
+    return latest_posts(post_feed, ["author", "created_utc"]).select(
         F.lit("post").alias("kind"),
         "id",
         "community",
@@ -45,7 +45,7 @@ def comments_activity(post_feed: DataFrame, comment_feed: DataFrame, keep_unknow
     Comments on posts absent from the post feed are dropped unless
     ``keep_unknown_posts``, in which case their community is NULL.
     """
-    comments = latest_comments(comment_feed).select(
+    comments = latest_comments(comment_feed, ["submission_id", "author", "created_utc"]).select(
         "id", "submission_id", F.col("author.name").alias("author"), "created_utc"
     )
     how = "left" if keep_unknown_posts else "inner"
@@ -80,7 +80,7 @@ def rolling_7d_activity(post_feed: DataFrame, comment_feed: DataFrame) -> DataFr
     first_day = days.agg(F.min("d")).scalar()
     last_day = days.agg(F.max("d")).scalar()
     grid = (
-        latest_posts(post_feed)
+        latest_posts(post_feed, [])
         .select("community")
         .distinct()
         .select("community", F.explode(F.sequence(first_day, last_day, F.expr("INTERVAL 1 DAY"))).alias("day"))
@@ -126,10 +126,10 @@ def author_activity(post_feed: DataFrame, comment_feed: DataFrame) -> DataFrame:
 
 def _comment_post_pairs(post_feed: DataFrame, comment_feed: DataFrame) -> DataFrame:
     """Latest comments joined to their post's latest fetch (unknown posts dropped)."""
-    posts = latest_posts(post_feed).select(
+    posts = latest_posts(post_feed, ["created_utc"]).select(
         F.col("id").alias("submission_id"), "community", F.col("created_utc").alias("post_created_utc")
     )
-    comments = latest_comments(comment_feed).select(
+    comments = latest_comments(comment_feed, ["submission_id", "created_utc"]).select(
         F.col("id").alias("comment_id"), "submission_id", F.col("created_utc").alias("comment_created_utc")
     )
     return comments.join(posts, "submission_id")
@@ -137,9 +137,9 @@ def _comment_post_pairs(post_feed: DataFrame, comment_feed: DataFrame) -> DataFr
 
 def first_response_time(post_feed: DataFrame, comment_feed: DataFrame) -> DataFrame:
     """Seconds from each post to its first comment, and its comment count."""
-    posts = latest_posts(post_feed).select(F.col("id").alias("submission_id"), "community", "created_utc")
+    posts = latest_posts(post_feed, ["created_utc"]).select(F.col("id").alias("submission_id"), "community", "created_utc")
     per_post = (
-        latest_comments(comment_feed)
+        latest_comments(comment_feed, ["submission_id", "created_utc"])
         .groupBy("submission_id")
         .agg(F.count(F.lit(1)).alias("n"), F.min("created_utc").alias("first_comment_utc"))
     )
@@ -184,7 +184,9 @@ def late_comments(post_feed: DataFrame, comment_feed: DataFrame, days: int = 7)
 
 def deleted_content_share(post_feed: DataFrame, comment_feed: DataFrame) -> DataFrame:
     """Deleted authors and removed bodies among comments per community and day."""
-    c = latest_comments(comment_feed).join(post_communities(post_feed), "submission_id", "left")
+    c = latest_comments(comment_feed, ["submission_id", "author", "body", "created_utc"]).join(
+        post_communities(post_feed), "submission_id", "left"
+    )
     deleted_author = F.col("author").isNull()
     removed = F.col("body").isin(*REMOVED_BODIES)
     agg = c.groupBy("community", utc_day(_created()).alias("day")).agg(
@@ -205,7 +207,7 @@ def deleted_content_share(post_feed: DataFrame, comment_feed: DataFrame) -> Data
 
 def link_domain_share(post_feed: DataFrame) -> DataFrame:
     """Outside hosts linked by each community's link posts, with their share."""
-    posts = latest_posts(post_feed)
+    posts = latest_posts(post_feed, ["url"])
     own_page = F.coalesce(F.col("url").contains(F.concat(F.lit("/comments/"), F.col("id"))), F.lit(False))
     links = posts.where(~own_page).select("community", url_host(F.col("url")).alias("host"))
     counts = links.groupBy("community", "host").agg(F.count(F.lit(1)).cast("long").alias("n_posts"))
@@ -215,7 +217,7 @@ def link_domain_share(post_feed: DataFrame) -> DataFrame:
 
 def top_posts_per_community_day(post_feed: DataFrame, k: int = 3) -> DataFrame:
     """Each community's ``k`` most upvoted posts of each day (ties: smaller id)."""
-    posts = latest_posts(post_feed).withColumn("day", utc_day(_created()))
+    posts = latest_posts(post_feed, ["created_utc"]).withColumn("day", utc_day(_created()))
     w = Window.partitionBy("community", "day").orderBy(F.col("ups").desc(), F.col("id").asc())
     ranked = posts.select("community", "day", F.row_number().over(w).alias("rank"), F.col("id").alias("submission_id"), "ups")
     return ranked.where(F.col("rank") <= k).select(
@@ -277,8 +279,10 @@ def community_author_overlap(post_feed: DataFrame, comment_feed: DataFrame) -> D
 
 def author_cohort_retention(post_feed: DataFrame, comment_feed: DataFrame) -> DataFrame:
     """Monthly cohorts of new authors and their activity in later months."""
-    posts = latest_posts(post_feed).select(F.col("author.name").alias("author"), "created_utc")
-    comments = latest_comments(comment_feed).select(F.col("author.name").alias("author"), "created_utc")
+    posts = latest_posts(post_feed, ["author", "created_utc"]).select(F.col("author.name").alias("author"), "created_utc")
+    comments = latest_comments(comment_feed, ["author", "created_utc"]).select(
+        F.col("author.name").alias("author"), "created_utc"
+    )
     active = (
         posts.unionByName(comments)
         .where(F.col("author").isNotNull())
@@ -324,7 +328,7 @@ def author_sessions(comment_feed: DataFrame, gap_seconds: int = SESSION_GAP_SECO
     bucket's start) comes from a window over the per-bucket summary, which
     has one row per active author-hour.
     """
-    c = latest_comments(comment_feed).where(F.col("author.name").isNotNull()).select(
+    c = latest_comments(comment_feed, ["author", "created_utc"]).where(F.col("author.name").isNotNull()).select(
         F.col("author.name").alias("author"), F.col("created_utc").alias("t")
     )
     c = c.withColumn("bucket", F.floor(F.col("t") / F.lit(3600.0)).cast("long"))
@@ -362,7 +366,7 @@ def author_sessions(comment_feed: DataFrame, gap_seconds: int = SESSION_GAP_SECO
 
 def repeated_comment_bodies(comment_feed: DataFrame, min_comments: int = 3, min_authors: int = 2) -> DataFrame:
     """Comment texts posted again and again by several accounts."""
-    c = latest_by(comment_feed, ["id"], ["fetched_at", "ups", "body"])
+    c = latest_by(comment_feed.select("id", "fetched_at", "ups", "body", "author"), ["id"], ["fetched_at", "ups", "body"])
     norm = normalize_body(F.col("body"))
     rows = c.select(norm.alias("normalized_body"), F.col("author.name").alias("author")).where(
         F.col("normalized_body").isNotNull() & ~F.col("normalized_body").isin("", *REMOVED_BODIES)

@@ -32,7 +32,7 @@ def approx_distinct_authors_by_day(post_feed: DataFrame, comment_feed: DataFrame
 
 def approx_upvote_quantiles(post_feed: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Median, 90th and 99th percentile of post upvotes per community."""
-    posts = latest_posts(post_feed)
+    posts = latest_posts(post_feed, [])
     q = F.percentile_approx("ups", [0.5, 0.9, 0.99], accuracy)
     agg = posts.groupBy("community").agg(F.count(F.lit(1)).cast("long").alias("n_posts"), q.alias("q"))
     return agg.select(

@@ -8,16 +8,28 @@ without it the plain join multiplicity of repeated runs is kept.
 Plan shape: the sentiment rows are filtered to one object type *before* the
 join (above it, the filter would drop unscored objects), and deduplicated on
 the bare object id, so the deduplication shuffle of both join sides is hash
-partitioned on the join key and the join itself adds no shuffle.
+partitioned on the join key and the join itself adds no shuffle.  Builders
+take the fact columns a caller needs and read only the raw columns those
+depend on, so a report on votes never scans post or comment text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.operators.latest import latest_by
-from threadlens.operators.staging import stg_comments, stg_sentiments, stg_submissions
+from threadlens.operators.staging import (
+    COMMENT_SOURCES,
+    SENTIMENT_SOURCES,
+    SUBMISSION_SOURCES,
+    sources_of,
+    stg_comments,
+    stg_sentiments,
+    stg_submissions,
+)
 
 FACT_SUBMISSION_COLUMNS = [
     "post_id",
@@ -66,36 +78,70 @@ FACT_ENGAGEMENT_COLUMNS = [
 SENTIMENT_COLUMNS = ["sentiment_score", "sentiment_label", "positive_words", "negative_words"]
 
 
-def _posts(raw_submissions: DataFrame, dedupe: bool) -> DataFrame:
-    rows = latest_by(raw_submissions, ["submission_id"], ["run_id"]) if dedupe else raw_submissions
-    return stg_submissions(rows)
-
+def _staged(
+    raw: DataFrame, key: str, stage, sources: dict[str, list[str]], columns: Sequence[str], dedupe: bool
+) -> DataFrame:
+    """Stage only ``columns``, reading only the raw columns they need.
 
-def _comments(raw_comments: DataFrame, dedupe: bool) -> DataFrame:
-    rows = latest_by(raw_comments, ["comment_id"], ["run_id"]) if dedupe else raw_comments
-    return stg_comments(rows)
+    Rows equal in (key, run_id) are copies, so pruning columns before the
+    newest-run reduction never changes which row wins.
+    """
+    needed = sources_of(sources, columns)
+    rows = raw.select(*dict.fromkeys([key, *needed, "run_id"]))
+    if dedupe:
+        rows = latest_by(rows, [key], ["run_id"])
+    return stage(rows, columns)
 
 
-def sentiments_of_type(raw_sentiments: DataFrame, kind: str, dedupe: bool) -> DataFrame:
+def sentiments_of_type(
+    raw_sentiments: DataFrame, kind: str, dedupe: bool, columns: Sequence[str] = SENTIMENT_COLUMNS
+) -> DataFrame:
     """Staged sentiment rows of one object type, newest run per object with dedupe."""
     rows = raw_sentiments.where(F.col("reddit_obj_type") == F.lit(kind))
-    if dedupe:
-        rows = latest_by(rows, ["reddit_obj_id"], ["run_id"])
-    return stg_sentiments(rows).select("reddit_obj_id", *SENTIMENT_COLUMNS)
-
-
-def fact_submission(raw_submissions: DataFrame, raw_sentiments: DataFrame, dedupe: bool = True) -> DataFrame:
-    posts = _posts(raw_submissions, dedupe)
-    sent = sentiments_of_type(raw_sentiments, "submission", dedupe)
-    joined = posts.join(sent, posts["submission_id"] == sent["reddit_obj_id"], "left")
-    return joined.select(*FACT_SUBMISSION_COLUMNS)
+    wanted = ["reddit_obj_id", *[c for c in SENTIMENT_COLUMNS if c in columns]]
+    return _staged(rows, "reddit_obj_id", stg_sentiments, SENTIMENT_SOURCES, wanted, dedupe)
+
+
+def _fact(
+    objects: DataFrame,
+    object_key: str,
+    raw_sentiments: DataFrame,
+    kind: str,
+    dedupe: bool,
+    order: list[str],
+    columns: Sequence[str] | None,
+) -> DataFrame:
+    wanted = [c for c in order if columns is None or c in columns]
+    sent_cols = [c for c in SENTIMENT_COLUMNS if c in wanted]
+    if not sent_cols:
+        return objects.select(*wanted)
+    sent = sentiments_of_type(raw_sentiments, kind, dedupe, sent_cols)
+    joined = objects.join(sent, objects[object_key] == sent["reddit_obj_id"], "left")
+    return joined.select(*wanted)
+
+
+def fact_submission(
+    raw_submissions: DataFrame, raw_sentiments: DataFrame, dedupe: bool = True, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Posts left-joined to their post sentiment; ``columns`` picks a subset of the fact's columns."""
+    wanted = [c for c in FACT_SUBMISSION_COLUMNS if columns is None or c in columns]
+    post_cols = [c for c in wanted if c not in SENTIMENT_COLUMNS]
+    posts = _staged(
+        raw_submissions, "submission_id", stg_submissions, SUBMISSION_SOURCES, ["submission_id", *post_cols], dedupe
+    )
+    return _fact(posts, "submission_id", raw_sentiments, "submission", dedupe, FACT_SUBMISSION_COLUMNS, wanted)
 
 
-def fact_comment(raw_comments: DataFrame, raw_sentiments: DataFrame, dedupe: bool = True) -> DataFrame:
-    comments = _comments(raw_comments, dedupe)
-    sent = sentiments_of_type(raw_sentiments, "comment", dedupe)
-    joined = comments.join(sent, comments["comment_id"] == sent["reddit_obj_id"], "left")
-    return joined.select(*FACT_COMMENT_COLUMNS)
+def fact_comment(
+    raw_comments: DataFrame, raw_sentiments: DataFrame, dedupe: bool = True, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Comments left-joined to their comment sentiment; ``columns`` picks a subset of the fact's columns."""
+    wanted = [c for c in FACT_COMMENT_COLUMNS if columns is None or c in columns]
+    comment_cols = [c for c in wanted if c not in SENTIMENT_COLUMNS]
+    comments = _staged(
+        raw_comments, "comment_id", stg_comments, COMMENT_SOURCES, ["comment_id", *comment_cols], dedupe
+    )
+    return _fact(comments, "comment_id", raw_sentiments, "comment", dedupe, FACT_COMMENT_COLUMNS, wanted)
 
 
 def comments_per_post(staged_comments: DataFrame) -> DataFrame:
@@ -122,4 +168,8 @@ def engagement(staged_posts: DataFrame, staged_comments: DataFrame) -> DataFrame
 
 
 def fact_engagement(raw_submissions: DataFrame, raw_comments: DataFrame, dedupe: bool = True) -> DataFrame:
-    return engagement(_posts(raw_submissions, dedupe), _comments(raw_comments, dedupe))
+    """Each post with its comment row count; reads no post or comment text."""
+    post_cols = [c for c in FACT_ENGAGEMENT_COLUMNS if c not in ("num_comments", "upvote_comment_ratio")]
+    posts = _staged(raw_submissions, "submission_id", stg_submissions, SUBMISSION_SOURCES, post_cols, dedupe)
+    comments = _staged(raw_comments, "comment_id", stg_comments, COMMENT_SOURCES, ["submission_id"], dedupe)
+    return engagement(posts, comments)

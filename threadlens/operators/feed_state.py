@@ -9,6 +9,7 @@ fetches with each other.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,19 +24,39 @@ def community_of(subreddit: Column) -> Column:
     return F.lower(subreddit)
 
 
-def latest_posts(post_feed: DataFrame) -> DataFrame:
-    """Each post at its latest fetch (greatest fetched_at, then ups), with ``community``."""
-    return latest_fetch(post_feed).withColumn("community", community_of(F.col("subreddit")))
+def _narrow(feed: DataFrame, columns: Sequence[str] | None) -> DataFrame:
+    """The feed restricted to ``columns`` plus id, fetched_at and ups, in the
+    feed's column order.  Reducing a narrow frame keeps the scan narrow: the
+    latest-fetch struct carries only these columns, so Parquet reads only
+    them.  Ties on (fetched_at, ups) are broken by the kept columns in
+    column order, so the kept values are the same as from the full row
+    whenever the dropped columns do not decide the tie."""
+    if columns is None:
+        return feed
+    keep = {"id", "fetched_at", "ups", *columns}
+    return feed.select(*[c for c in feed.columns if c in keep])
+
+
+def latest_posts(post_feed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Each post at its latest fetch (greatest fetched_at, then ups), with ``community``.
+
+    ``columns`` lists the feed columns the caller needs (all when None).
+    """
+    narrow = _narrow(post_feed, None if columns is None else ["subreddit", *columns])
+    return latest_fetch(narrow).withColumn("community", community_of(F.col("subreddit")))
+
 
+def latest_comments(comment_feed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Each comment at its latest fetch (greatest fetched_at, then ups).
 
-def latest_comments(comment_feed: DataFrame) -> DataFrame:
-    """Each comment at its latest fetch (greatest fetched_at, then ups)."""
-    return latest_fetch(comment_feed)
+    ``columns`` lists the feed columns the caller needs (all when None).
+    """
+    return latest_fetch(_narrow(comment_feed, columns))
 
 
 def post_communities(post_feed: DataFrame) -> DataFrame:
     """(submission_id, community) of every post, from its latest fetch."""
-    return latest_posts(post_feed).select(F.col("id").alias("submission_id"), "community")
+    return latest_posts(post_feed, ["subreddit"]).select(F.col("id").alias("submission_id"), "community")
 
 
 def post_state(post_feed: DataFrame) -> DataFrame:
@@ -119,7 +140,8 @@ def comment_ids_per_post(comment_feed: DataFrame) -> DataFrame:
 
 def comment_count_drift(post_feed: DataFrame, comment_feed: DataFrame) -> DataFrame:
     """The forum's reported comment count against the comments actually landed."""
-    posts = latest_by(post_feed, ["id"], ["fetched_at", "num_comments"]).select("id", "num_comments")
+    fetches = post_feed.select("id", "fetched_at", "num_comments")
+    posts = latest_by(fetches, ["id"], ["fetched_at", "num_comments"])
     landed = comment_ids_per_post(comment_feed).groupBy("submission_id").agg(F.count(F.lit(1)).alias("landed"))
     joined = posts.join(landed, posts["id"] == landed["submission_id"], "left")
     n = F.coalesce(F.col("landed"), F.lit(0)).cast("long")
@@ -130,8 +152,10 @@ def comment_count_drift(post_feed: DataFrame, comment_feed: DataFrame) -> DataFr
 
 def engagement_with_replies(post_feed: DataFrame, comment_feed: DataFrame) -> DataFrame:
     """Per post: top-level and all comment counts from the feed, and upvotes per comment."""
-    posts = latest_posts(post_feed).select(F.col("id").alias("submission_id"), F.col("ups").alias("upvotes"))
-    top_level = latest_comments(comment_feed).select("id", F.col("parent_comment_id").isNull().alias("top"))
+    posts = latest_posts(post_feed, []).select(F.col("id").alias("submission_id"), F.col("ups").alias("upvotes"))
+    top_level = latest_comments(comment_feed, ["parent_comment_id"]).select(
+        "id", F.col("parent_comment_id").isNull().alias("top")
+    )
     pairs = comment_ids_per_post(comment_feed).join(top_level, "id")
     counts = pairs.groupBy("submission_id").agg(
         F.count(F.lit(1)).alias("all_comments"), F.count_if(F.col("top")).alias("top_level_comments")
@@ -180,7 +204,7 @@ def newest_posts(post_feed: DataFrame, as_of: dt.datetime | None = None, cap: in
     ``row_number() <= cap`` lets Spark insert a partial group limit before the
     shuffle, so even the largest community sends at most ``cap`` rows per task.
     """
-    posts = latest_posts(visible_at(post_feed, as_of))
+    posts = latest_posts(visible_at(post_feed, as_of), ["created_utc"])
     w = Window.partitionBy("community").orderBy(F.col("created_utc").desc(), F.col("id").asc())
     ranked = posts.select(
         "community",

@@ -16,7 +16,7 @@ from threadlens.operators.sentiment import phrases, score_texts
 
 def comment_texts(comment_feed: DataFrame) -> DataFrame:
     """(comment_id, body) of every comment's latest fetch."""
-    return latest_comments(comment_feed).select(F.col("id").alias("comment_id"), "body")
+    return latest_comments(comment_feed, ["body"]).select(F.col("id").alias("comment_id"), "body")
 
 
 def text_sentiment_scores(comment_feed: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -82,7 +82,9 @@ def scorer_agreement(
 
 def sentiment_by_community_week(post_feed: DataFrame, comment_feed: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Weekly comment sentiment per community from the lexicon scores."""
-    comments = latest_comments(comment_feed).select(F.col("id").alias("comment_id"), "submission_id", "created_utc", "body")
+    comments = latest_comments(comment_feed, ["submission_id", "created_utc", "body"]).select(
+        F.col("id").alias("comment_id"), "submission_id", "created_utc", "body"
+    )
     scores = score_texts(comments.select("comment_id", "body"), ["comment_id"], "body", lexicon)
     rows = comments.drop("body").join(scores, "comment_id").join(post_communities(post_feed), "submission_id")
     return rows.groupBy("community", iso_week_monday(epoch_to_timestamp(F.col("created_utc"))).alias("week")).agg(

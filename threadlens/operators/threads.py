@@ -89,7 +89,9 @@ def resolve_depths(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
 
 def reply_tree_depth(comment_feed: DataFrame) -> DataFrame:
     """Depth and top-level ancestor of every comment (NULL on a broken chain or loop)."""
-    nodes = latest_comments(comment_feed).select("id", "submission_id", "parent_comment_id")
+    nodes = latest_comments(comment_feed, ["submission_id", "parent_comment_id"]).select(
+        "id", "submission_id", "parent_comment_id"
+    )
     depths = resolve_depths(nodes.select("id", "parent_comment_id"))
     return nodes.join(depths, "id").select(
         F.col("id").alias("comment_id"), "submission_id", "depth", "root_comment_id"
@@ -98,7 +100,9 @@ def reply_tree_depth(comment_feed: DataFrame) -> DataFrame:
 
 def thread_shape(comment_feed: DataFrame) -> DataFrame:
     """Size, breadth, depth and participants of each post's comment thread."""
-    nodes = latest_comments(comment_feed).select("id", "submission_id", "parent_comment_id", F.col("author.name").alias("author"))
+    nodes = latest_comments(comment_feed, ["submission_id", "parent_comment_id", "author"]).select(
+        "id", "submission_id", "parent_comment_id", F.col("author.name").alias("author")
+    )
     depths = resolve_depths(nodes.select("id", "parent_comment_id"))
     t = nodes.join(depths, "id")
     return t.groupBy("submission_id").agg(
@@ -112,7 +116,9 @@ def thread_shape(comment_feed: DataFrame) -> DataFrame:
 
 def author_reply_edges(comment_feed: DataFrame) -> DataFrame:
     """Who replies to whom: distinct replies per (replier, replied_to) author pair."""
-    c = latest_comments(comment_feed).select("id", "parent_comment_id", F.col("author.name").alias("author"))
+    c = latest_comments(comment_feed, ["parent_comment_id", "author"]).select(
+        "id", "parent_comment_id", F.col("author.name").alias("author")
+    )
     replies = c.where(F.col("parent_comment_id").isNotNull() & F.col("author").isNotNull())
     parents = c.where(F.col("author").isNotNull()).select(
         F.col("id").alias("parent_comment_id"), F.col("author").alias("replied_to")

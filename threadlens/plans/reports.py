@@ -9,12 +9,18 @@ from threadlens.operators import facts as fact_ops
 from threadlens.sources import tables
 
 
-def _fact_submission(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fact_ops.fact_submission(tables.raw_submissions(spark, tables_dir), tables.raw_sentiments(spark, tables_dir))
+def _fact_submission(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """The post fact (with dedupe) restricted to the columns a report reads."""
+    return fact_ops.fact_submission(
+        tables.raw_submissions(spark, tables_dir), tables.raw_sentiments(spark, tables_dir), columns=columns
+    )
 
 
-def _fact_comment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fact_ops.fact_comment(tables.raw_comments(spark, tables_dir), tables.raw_sentiments(spark, tables_dir))
+def _fact_comment(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """The comment fact (with dedupe) restricted to the columns a report reads."""
+    return fact_ops.fact_comment(
+        tables.raw_comments(spark, tables_dir), tables.raw_sentiments(spark, tables_dir), columns=columns
+    )
 
 
 def _fact_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,7 +39,10 @@ def top_engaged_posts(spark: SparkSession, tables_dir: str, metric: str = "num_c
 
 def sentiment_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily average sentiment of posts and of comments."""
-    return reports.sentiment_over_time(_fact_submission(spark, tables_dir), _fact_comment(spark, tables_dir))
+    return reports.sentiment_over_time(
+        _fact_submission(spark, tables_dir, ["submission_created_time", "sentiment_score"]),
+        _fact_comment(spark, tables_dir, ["comment_created_time", "sentiment_score"]),
+    )
 
 
 def upvotes_vs_comments(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -43,22 +52,33 @@ def upvotes_vs_comments(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
 
 def post_vs_comment_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each post's sentiment against the average sentiment of its comments."""
-    return reports.post_vs_comment_sentiment(_fact_submission(spark, tables_dir), _fact_comment(spark, tables_dir))
+    return reports.post_vs_comment_sentiment(
+        _fact_submission(spark, tables_dir, ["submission_id", "sentiment_score"]),
+        _fact_comment(spark, tables_dir, ["submission_id", "sentiment_score", "sentiment_label"]),
+    )
 
 
 def controversial_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts whose comments split strongly between positive and negative."""
-    return reports.controversial_posts(_fact_submission(spark, tables_dir), _fact_comment(spark, tables_dir))
+    return reports.controversial_posts(
+        _fact_submission(spark, tables_dir, ["submission_id", "submission_title"]),
+        _fact_comment(spark, tables_dir, ["submission_id", "sentiment_score", "sentiment_label"]),
+    )
 
 
 def upvotes_by_sentiment_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average upvotes per sentiment label for posts and comments."""
-    return reports.upvotes_by_sentiment_label(_fact_submission(spark, tables_dir), _fact_comment(spark, tables_dir))
+    return reports.upvotes_by_sentiment_label(
+        _fact_submission(spark, tables_dir, ["sentiment_label", "submission_upvotes"]),
+        _fact_comment(spark, tables_dir, ["sentiment_label", "comment_upvotes"]),
+    )
 
 
 def author_sentiment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each commenter's number of comments, mean score and positive share."""
-    return reports.author_sentiment_profile(_fact_comment(spark, tables_dir))
+    return reports.author_sentiment_profile(
+        _fact_comment(spark, tables_dir, ["comment_author", "sentiment_score", "sentiment_label"])
+    )
 
 
 def sentiment_label_mix_by_community(spark: SparkSession, tables_dir: str) -> DataFrame:
