@@ -323,37 +323,52 @@ def author_sessions(comment_feed: DataFrame, gap_seconds: int = SESSION_GAP_SECO
 
     A prolific author (a bot, say) can hold a large share of all comments, so
     no step orders a whole author in one task.  Comments are bucketed by
-    (author, UTC hour): ordering happens inside buckets, and the hand-over
-    between buckets (the previous bucket's last time, the session open at the
-    bucket's start) comes from a window over the per-bucket summary, which
-    has one row per active author-hour.
+    (author, UTC hour) and ordered only inside their bucket; a session start
+    found there is *internal* when the gap to the previous comment of the
+    same bucket is too long.  Whether a bucket's first comment starts a
+    session, and which session is open when a bucket begins, come from a
+    window over the per-bucket summary, which has one row per active
+    author-hour, and are joined back once.
     """
     c = latest_comments(comment_feed, ["author", "created_utc"]).where(F.col("author.name").isNotNull()).select(
-        F.col("author.name").alias("author"), F.col("created_utc").alias("t")
+        F.col("author.name").alias("author"),
+        F.col("created_utc").alias("t"),
+        F.floor(F.col("created_utc") / F.lit(3600.0)).cast("long").alias("bucket"),
     )
-    c = c.withColumn("bucket", F.floor(F.col("t") / F.lit(3600.0)).cast("long"))
     in_bucket = Window.partitionBy("author", "bucket").orderBy("t")
-    c = c.withColumn("prev_t", F.lag("t").over(in_bucket))
+    gap = F.col("t") - F.lag("t").over(in_bucket)
+    internal = F.when(gap > F.lit(gap_seconds), F.col("t"))
+    c = c.select(
+        "author",
+        "bucket",
+        "t",
+        F.max(internal).over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("open_start"),
+    )
 
-    buckets = c.groupBy("author", "bucket").agg(F.max("t").alias("last_t"))
+    summary = c.groupBy("author", "bucket").agg(
+        F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.max("open_start").alias("last_internal")
+    )
     by_author = Window.partitionBy("author").orderBy("bucket")
-    buckets = buckets.withColumn("prev_bucket_last_t", F.lag("last_t").over(by_author))
-
-    c = c.join(buckets.select("author", "bucket", "prev_bucket_last_t"), ["author", "bucket"])
-    prev = F.coalesce(F.col("prev_t"), F.col("prev_bucket_last_t"))
-    c = c.withColumn("starts", prev.isNull() | ((F.col("t") - prev) > F.lit(gap_seconds)))
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    c = c.withColumn("local_start", F.max(F.when(F.col("starts"), F.col("t"))).over(running))
-
-    opened = c.groupBy("author", "bucket").agg(F.max(F.when(F.col("starts"), F.col("t"))).alias("last_start"))
-    carried = opened.withColumn(
-        "carry_start",
-        F.last("last_start", ignorenulls=True).over(by_author.rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("author", "bucket", "carry_start")
-    c = c.join(carried, ["author", "bucket"]).withColumn(
-        "session_t", F.coalesce(F.col("local_start"), F.col("carry_start"))
-    )
-    sessions = c.groupBy("author", "session_t").agg(
+    prev_last = F.lag("last_t").over(by_author)
+    summary = summary.select(
+        "author",
+        "bucket",
+        "first_t",
+        "last_internal",
+        (prev_last.isNull() | ((F.col("first_t") - prev_last) > F.lit(gap_seconds))).alias("first_starts"),
+    )
+    last_start = F.coalesce(F.col("last_internal"), F.when(F.col("first_starts"), F.col("first_t")))
+    summary = summary.select(
+        "author",
+        "bucket",
+        F.when(F.col("first_starts"), F.col("first_t"))
+        .otherwise(F.last(last_start, ignorenulls=True).over(by_author.rowsBetween(Window.unboundedPreceding, -1)))
+        .alias("entry_start"),
+    )
+
+    joined = c.join(summary, ["author", "bucket"])
+    session_t = F.coalesce(F.col("open_start"), F.col("entry_start"))
+    sessions = joined.groupBy("author", session_t.alias("session_t")).agg(
         F.max("t").alias("end_t"), F.count(F.lit(1)).cast("long").alias("n_comments")
     )
     return sessions.select(

@@ -23,9 +23,10 @@ from threadlens.operators.feed_state import latest_comments
 from threadlens.session import ensure_checkpoint_dir
 
 
-def _initial_state(nodes: DataFrame) -> DataFrame:
+def _initial_state(nodes: DataFrame, payload: list[str]) -> DataFrame:
     top = F.col("parent_comment_id").isNull()
     return nodes.select(
+        *payload,
         "id",
         F.col("parent_comment_id").alias("ptr"),
         F.when(top, F.lit(None)).otherwise(F.lit(1)).cast("long").alias("dist"),
@@ -35,7 +36,7 @@ def _initial_state(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _jump(state: DataFrame) -> DataFrame:
+def _jump(state: DataFrame, payload: list[str]) -> DataFrame:
     open_ = state.where(~F.col("done"))
     finished = state.where(F.col("done"))
     target = state.select(
@@ -50,6 +51,7 @@ def _jump(state: DataFrame) -> DataFrame:
     missing = F.col("t_id").isNull()
     resolved = missing | F.col("t_done")
     stepped = j.select(
+        *payload,
         "id",
         F.when(resolved, F.lit(None).cast("string")).otherwise(F.col("t_ptr")).alias("ptr"),
         F.when(resolved, F.lit(None).cast("long")).otherwise(F.col("dist") + F.col("t_dist")).alias("dist"),
@@ -62,25 +64,29 @@ def _jump(state: DataFrame) -> DataFrame:
     return finished.unionByName(stepped)
 
 
-def resolve_depths(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(id, depth, root) for nodes ``(id, parent_comment_id)`` with unique ids.
+def resolve_depths(nodes: DataFrame, payload: list[str] | None = None, max_rounds: int = 64) -> DataFrame:
+    """(payload..., id, depth, root_comment_id) for nodes ``(id, parent_comment_id, payload...)``
+    with unique ids.  Payload columns ride along unchanged, so callers need
+    not join the result back to the nodes.
 
     ``max_rounds`` only bounds runaway input: 64 doubling rounds reach chains
     far longer than any table can hold.
     """
+    payload = list(payload or [])
     ensure_checkpoint_dir(nodes.sparkSession)
-    state = _initial_state(nodes).checkpoint()
+    state = _initial_state(nodes, payload).checkpoint()
     open_count = state.where(~F.col("done")).count()
     for _ in range(max_rounds):
         if open_count == 0:
             break
-        state = _jump(state).checkpoint()
+        state = _jump(state, payload).checkpoint()
         still_open = state.where(~F.col("done")).count()
         if still_open == open_count:
             break
         open_count = still_open
     # Whatever is still open sits on a loop or behind one.
     return state.select(
+        *payload,
         "id",
         F.when(F.col("done"), F.col("depth")).cast("int").alias("depth"),
         F.when(F.col("done"), F.col("root")).alias("root_comment_id"),
@@ -92,10 +98,8 @@ def reply_tree_depth(comment_feed: DataFrame) -> DataFrame:
     nodes = latest_comments(comment_feed, ["submission_id", "parent_comment_id"]).select(
         "id", "submission_id", "parent_comment_id"
     )
-    depths = resolve_depths(nodes.select("id", "parent_comment_id"))
-    return nodes.join(depths, "id").select(
-        F.col("id").alias("comment_id"), "submission_id", "depth", "root_comment_id"
-    )
+    depths = resolve_depths(nodes, payload=["submission_id"])
+    return depths.select(F.col("id").alias("comment_id"), "submission_id", "depth", "root_comment_id")
 
 
 def thread_shape(comment_feed: DataFrame) -> DataFrame:
@@ -103,8 +107,7 @@ def thread_shape(comment_feed: DataFrame) -> DataFrame:
     nodes = latest_comments(comment_feed, ["submission_id", "parent_comment_id", "author"]).select(
         "id", "submission_id", "parent_comment_id", F.col("author.name").alias("author")
     )
-    depths = resolve_depths(nodes.select("id", "parent_comment_id"))
-    t = nodes.join(depths, "id")
+    t = resolve_depths(nodes, payload=["submission_id", "author"])
     return t.groupBy("submission_id").agg(
         F.count(F.lit(1)).cast("long").alias("n_comments"),
         F.count_if(F.col("depth") == 1).cast("long").alias("n_top_level"),
