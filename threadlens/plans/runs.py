@@ -240,7 +240,7 @@ def build_facts(spark: SparkSession, warehouse_dir: str, dedupe: bool = True) ->
         fact_ops.fact_comment(comms, sents, dedupe), f"{warehouse_dir}/fact_comment", "comment_created_time", "sentiment_label"
     )
     lake.write_parquet(fact_ops.fact_engagement(subs, comms, dedupe), f"{warehouse_dir}/fact_engagement")
-    return spark.read.parquet(f"{warehouse_dir}/fact_engagement").select(*fact_ops.FACT_ENGAGEMENT_COLUMNS)
+    return spark.read.schema(schemas.FACT_ENGAGEMENT).parquet(f"{warehouse_dir}/fact_engagement")
 
 
 def daily_run(
@@ -291,7 +291,9 @@ def merge_run_into_fact_submission(
     cols = fact_ops.FACT_SUBMISSION_COLUMNS
     sent_cols = fact_ops.SENTIMENT_COLUMNS
     post_cols = [c for c in cols if c not in sent_cols and c != "submission_id"]
-    stored = spark.read.parquet(fact_dir)
+    stored = spark.read.schema(
+        T.StructType(schemas.FACT_SUBMISSION.fields + [schemas.DAY_PARTITION])
+    ).parquet(fact_dir)
     new_posts = stg_submissions(latest_by(run_submissions, ["submission_id"], ["run_id"]))
     new_sents = fact_ops.sentiments_of_type(run_sentiments, "submission", dedupe=True)
     touched = new_posts.select("submission_id").unionByName(
@@ -328,4 +330,4 @@ def merge_run_into_fact_submission(
     laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("created_date").parquet(
         fact_dir
     )
-    return spark.read.parquet(fact_dir).select(*cols)
+    return lake.read_day_partitioned(spark, fact_dir, schemas.FACT_SUBMISSION)

@@ -13,7 +13,7 @@ from threadlens.operators import quality
 from threadlens.operators.latest import latest_snapshot
 from threadlens.operators.staging import publish_view, stg_comments, stg_sentiments, stg_submissions
 from threadlens.session import new_run_dir
-from threadlens.sources import lake, tables
+from threadlens.sources import lake, schemas, tables
 
 
 def stg_submissions_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def fact_submission(
     )
     path = _fact_dir(spark, output_dir, "fact_submission")
     lake.write_day_partitioned(df, path, "submission_created_time", "sentiment_label")
-    return lake.read_day_partitioned(spark, path, fact_ops.FACT_SUBMISSION_COLUMNS)
+    return lake.read_day_partitioned(spark, path, schemas.FACT_SUBMISSION)
 
 
 def fact_comment(
@@ -72,7 +72,7 @@ def fact_comment(
     df = fact_ops.fact_comment(tables.raw_comments(spark, tables_dir), tables.raw_sentiments(spark, tables_dir), dedupe)
     path = _fact_dir(spark, output_dir, "fact_comment")
     lake.write_day_partitioned(df, path, "comment_created_time", "sentiment_label")
-    return lake.read_day_partitioned(spark, path, fact_ops.FACT_COMMENT_COLUMNS)
+    return lake.read_day_partitioned(spark, path, schemas.FACT_COMMENT)
 
 
 def fact_engagement(
@@ -82,7 +82,7 @@ def fact_engagement(
     df = fact_ops.fact_engagement(tables.raw_submissions(spark, tables_dir), tables.raw_comments(spark, tables_dir), dedupe)
     path = _fact_dir(spark, output_dir, "fact_engagement")
     lake.write_parquet(df, path)
-    return spark.read.parquet(path).select(*fact_ops.FACT_ENGAGEMENT_COLUMNS)
+    return spark.read.schema(schemas.FACT_ENGAGEMENT).parquet(path)
 
 
 def engagement_report(spark: SparkSession, tables_dir: str, dedupe: bool = True) -> DataFrame:

@@ -130,5 +130,7 @@ def write_day_partitioned(df: DataFrame, path: str, time_column: str, cluster_co
     laid_out.write.mode("overwrite").partitionBy("created_date").parquet(path)
 
 
-def read_day_partitioned(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def read_day_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a day-partitioned fact with its fixed schema (an empty fact reads as empty)."""
+    full = T.StructType(schema.fields + [T.StructField("created_date", T.DateType())])
+    return spark.read.schema(full).parquet(path).select(*schema.fieldNames())

@@ -116,3 +116,39 @@ RAW_FOR_SNAPSHOT = {
     "comments": "raw_comments",
     "sentiments": "raw_sentiments",
 }
+
+SCORE = T.DecimalType(38, 9)
+_SENTIMENT_FACT_FIELDS = [
+    T.StructField("sentiment_score", SCORE),
+    T.StructField("sentiment_label", T.StringType()),
+    T.StructField("positive_words", T.StringType()),
+    T.StructField("negative_words", T.StringType()),
+]
+
+FACT_SUBMISSION = T.StructType(
+    [T.StructField("post_id", T.StringType())]
+    + SUBMISSIONS.fields[:4]
+    + _SENTIMENT_FACT_FIELDS
+    + SUBMISSIONS.fields[4:]
+)
+
+FACT_COMMENT = T.StructType(
+    [T.StructField("reply_id", T.StringType()), COMMENTS["comment_id"], COMMENTS["submission_id"]]
+    + COMMENTS.fields[2:4]
+    + _SENTIMENT_FACT_FIELDS
+    + COMMENTS.fields[4:]
+)
+
+FACT_ENGAGEMENT = T.StructType(
+    [
+        T.StructField("post_id", T.StringType()),
+        *SUBMISSIONS.fields[:3],
+        SUBMISSIONS["submission_upvotes"],
+        SUBMISSIONS["submission_downvotes"],
+        T.StructField("num_comments", T.LongType()),
+        T.StructField("upvote_comment_ratio", T.DoubleType()),
+        SUBMISSIONS["submission_created_time"],
+    ]
+)
+
+DAY_PARTITION = T.StructField("created_date", T.DateType())
