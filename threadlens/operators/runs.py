@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from threadlens.functions.text import strip_commas
 from threadlens.functions.time import SECONDS_PER_DAY, epoch_to_timestamp, run_id_of
 from threadlens.operators.feed_state import latest_fetch, visible_at
+from threadlens.operators.joins import bounded_broadcast
 
 
 def select_run_posts(
@@ -45,12 +46,13 @@ def select_run_comments(
     """The run's comment snapshot rows: comments of the selected posts.
 
     Comments are not filtered by age.  ``comment_url`` is the selected
-    post's URL, as the snapshot format defines it.
+    post's URL, as the snapshot format defines it.  The selected posts (at
+    most ``cap``) are broadcast after a bounded count proves them small.
     """
     comments = latest_fetch(visible_at(comment_feed, as_of))
     if not include_replies:
         comments = comments.where(F.col("parent_comment_id").isNull())
-    posts = F.broadcast(run_posts.select("submission_id", F.col("submission_url").alias("comment_url")))
+    posts = bounded_broadcast(run_posts.select("submission_id", F.col("submission_url").alias("comment_url")))
     joined = comments.join(posts, "submission_id")
     return joined.select(
         "submission_id",
