@@ -8,17 +8,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.functions.time import as_utc
 from threadlens.operators import feed_state
+from threadlens.session import new_run_dir
 from threadlens.sources import tables
-
-
-def post_state_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current state of every post from its repeated fetches."""
-    return feed_state.post_state(tables.post_feed(spark, tables_dir))
-
-
-def comment_state_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current state of every comment from its repeated fetches."""
-    return feed_state.comment_state(tables.comment_feed(spark, tables_dir))
+from threadlens.streaming import jobs as state_jobs
+from threadlens.streaming.common import write_batch
+
+
+def post_state_latest(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge every post fetch into the post state table keyed by id and return it.
+
+    The table keeps, per id, the latest fetch (by fetched_at, ups,
+    num_comments), the number of distinct fetch times and the first one; a
+    stored row is replaced only by a later fetch, and merging fetches that
+    are already in the table changes nothing.  ``state_dir`` is the table's
+    folder (a fresh one by default).
+    """
+    state = state_dir.rstrip("/") if state_dir else new_run_dir(spark, "post_state")
+    delta = state_jobs.post_state_delta(tables.post_feed(spark, tables_dir))
+    write_batch(delta, state, state_jobs.next_batch_id(spark, state))
+    return state_jobs.post_state_table(spark, state)
+
+
+def comment_state_latest(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge every comment fetch into the comment state table keyed by id and return it.
+
+    Latest fetch by (fetched_at, ups, body), number of distinct fetch times;
+    re-merging known fetches changes nothing.
+    """
+    state = state_dir.rstrip("/") if state_dir else new_run_dir(spark, "comment_state")
+    delta = state_jobs.comment_state_delta(tables.comment_feed(spark, tables_dir))
+    write_batch(delta, state, state_jobs.next_batch_id(spark, state))
+    return state_jobs.comment_state_table(spark, state)
 
 
 def vote_trajectory(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -147,8 +147,7 @@ def upsert_post_state(stream: DataFrame, changelog_dir: str, checkpoint_dir: str
     """
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy("id", "fetched_at").agg(F.max(F.struct(*POST_ORDER)).alias("row"))
-        write_batch(delta, changelog_dir, batch_id)
+        write_batch(post_state_delta(batch), changelog_dir, batch_id)
 
     run_available(stream.writeStream.foreachBatch(fold), checkpoint_dir)
 
@@ -179,6 +178,60 @@ def post_state_table(spark: SparkSession, changelog_dir: str) -> DataFrame:
     )
 
 
+def post_state_delta(fetches: DataFrame) -> DataFrame:
+    """A batch of post fetches reduced to its greatest row per (id, fetch time)."""
+    return fetches.groupBy("id", "fetched_at").agg(F.max(F.struct(*POST_ORDER)).alias("row"))
+
+
+# Comment state -------------------------------------------------------------------
+
+COMMENT_STATE_ORDER = ["ups", "body", "submission_id", "parent_comment_id", "author", "downs", "created_utc"]
+
+
+def _comment_state_delta_schema() -> T.StructType:
+    feed = {f.name: f.dataType for f in schemas.COMMENT_FEED.fields}
+    row = T.StructType([T.StructField(c, feed[c]) for c in COMMENT_STATE_ORDER])
+    return T.StructType(
+        [
+            T.StructField("id", T.StringType()),
+            T.StructField("fetched_at", T.TimestampType()),
+            T.StructField("row", row),
+            T.StructField("batch_id", T.LongType()),
+        ]
+    )
+
+
+def comment_state_delta(fetches: DataFrame) -> DataFrame:
+    """A batch of comment fetches reduced to its greatest row per (id, fetch time)."""
+    return fetches.groupBy("id", "fetched_at").agg(F.max(F.struct(*COMMENT_STATE_ORDER)).alias("row"))
+
+
+def comment_state_table(spark: SparkSession, changelog_dir: str) -> DataFrame:
+    """Current comment state: latest fetch by (fetched_at, ups, body, ...) and distinct fetch times."""
+    deltas = read_changelog(spark, changelog_dir, _comment_state_delta_schema())
+    best = F.struct(F.col("fetched_at"), *[F.col(f"row.{c}").alias(c) for c in COMMENT_STATE_ORDER])
+    state = deltas.groupBy("id").agg(F.max(best).alias("s"), F.count_distinct("fetched_at").cast("long").alias("n_fetches"))
+    return state.select(
+        "id",
+        F.col("s.submission_id").alias("submission_id"),
+        F.col("s.parent_comment_id").alias("parent_comment_id"),
+        F.col("s.author.name").alias("author_name"),
+        F.col("s.body").alias("body"),
+        F.col("s.ups").alias("ups"),
+        F.col("s.downs").alias("downs"),
+        epoch_to_timestamp(F.col("s.created_utc")).alias("created_time"),
+        F.col("s.fetched_at").alias("fetched_at"),
+        "n_fetches",
+    )
+
+
+def next_batch_id(spark: SparkSession, changelog_dir: str) -> int:
+    """The batch id after the greatest one in a changelog (0 for a new one)."""
+    ids = read_changelog(spark, changelog_dir, T.StructType([T.StructField("batch_id", T.LongType())]))
+    top = ids.agg(F.max("batch_id")).first()[0]
+    return 0 if top is None else int(top) + 1
+
+
 # Hourly comment sentiment -------------------------------------------------------
 
 COMMENT_ORDER = ["ups", "submission_id", "parent_comment_id", "author", "body_digest", "downs", "created_utc"]
