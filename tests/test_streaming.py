@@ -72,3 +72,37 @@ def test_ingest_landed_runs_exactly_once(spark, odd_dir, tmp_out):
     ingest_landed_runs(spark, landing, sink, ck, max_files_per_trigger=7)
     out = ingest_landed_runs(spark, landing, sink, ck)
     assert sorted(rows_of_spark(out), key=str) == sorted(rows_of_spark(raw.select(*out.columns)), key=str)
+
+
+def test_compaction_keeps_tables_and_later_batches(spark, odd_dir, split_feeds, tmp_out):
+    from threadlens.streaming import jobs
+
+    cases = [
+        (streams.stream_comment_counts, jobs.compact_comment_counts, jobs.comment_counts_table),
+        (streams.stream_post_state_upsert, jobs.compact_post_state, jobs.post_state_table),
+        (streams.stream_hourly_sentiment, jobs.compact_scored_comments, jobs.hourly_sentiment_table),
+    ]
+    for i, (job, compact, table) in enumerate(cases):
+        work = f"{tmp_out}/{i}"
+        before = sorted(rows_of_spark(job(spark, split_feeds, work_dir=work, max_files_per_trigger=2)), key=str)
+        assert compact(spark, f"{work}/changes") is not None
+        assert sorted(rows_of_spark(table(spark, f"{work}/changes")), key=str) == before
+        # A restart after compaction still sees the same table.
+        after = sorted(rows_of_spark(job(spark, split_feeds, work_dir=work)), key=str)
+        assert after == before
+
+
+def test_batches_after_compaction_are_folded_in(spark, odd_dir, tmp_out):
+    from threadlens.streaming import jobs
+
+    feed = spark.read.parquet(f"{odd_dir}/comment_feed.parquet")
+    source = f"{tmp_out}/tables"
+    os.makedirs(source)
+    os.symlink(f"{odd_dir}/sentiment_lexicon.parquet", f"{source}/sentiment_lexicon.parquet")
+    first, second = feed.randomSplit([0.5, 0.5], seed=3)
+    first.write.parquet(f"{source}/comment_feed.parquet")
+    work = f"{tmp_out}/work"
+    streams.stream_comment_counts(spark, source, work_dir=work)
+    jobs.compact_comment_counts(spark, f"{work}/changes")
+    second.write.mode("append").parquet(f"{source}/comment_feed.parquet")
+    check(streams.stream_comment_counts(spark, source, work_dir=work), odd_dir, reference_sql("stream_comment_counts"))

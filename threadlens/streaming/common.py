@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -71,3 +72,50 @@ def read_changelog(spark: SparkSession, root: str, schema: T.StructType) -> Data
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise
+
+
+# Changelog compaction --------------------------------------------------------
+#
+# A changelog folder holds one partition per micro-batch.  Compaction folds
+# every batch so far into a base snapshot written beside it, under
+# ``<changelog>_compacted/through=<batch id>``; readers then read the newest
+# base plus only the batches after it, so reads stop growing with history.
+# Nothing is deleted: older batches and bases stay until retention removes them.
+
+
+def _base_root(root: str) -> str:
+    return f"{root.rstrip('/')}_compacted"
+
+
+def latest_base(spark: SparkSession, root: str) -> int | None:
+    """Greatest batch id folded into a base snapshot, or None."""
+    marker = T.StructType([T.StructField("through", T.LongType())])
+    bases = read_changelog(spark, _base_root(root), marker)
+    top = bases.agg(F.max("through")).first()[0]
+    return None if top is None else int(top)
+
+
+def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The newest base snapshot plus the batches written after it."""
+    through = latest_base(spark, root)
+    batches = read_changelog(spark, root, schema)
+    if through is None:
+        return batches
+    base = spark.read.schema(schema).parquet(f"{_base_root(root)}/through={through}")
+    return base.unionByName(batches.where(F.col("batch_id") > F.lit(through)))
+
+
+def compact(spark: SparkSession, root: str, schema: T.StructType, fold) -> int | None:
+    """Fold the changelog so far into a new base snapshot; returns its batch id.
+
+    ``fold`` maps the current rows to rows of the same schema (without
+    ``batch_id``) holding the same information, e.g. one row per key.
+    """
+    batches = read_changelog(spark, root, schema)
+    top = batches.agg(F.max("batch_id")).first()[0]
+    if top is None or top == latest_base(spark, root):
+        return latest_base(spark, root)
+    current = read_current(spark, root, schema).where(F.col("batch_id") <= F.lit(top))
+    folded = fold(current.drop("batch_id")).withColumn("batch_id", F.lit(int(top)).cast("long"))
+    folded.select(*schema.fieldNames()).write.mode("overwrite").parquet(f"{_base_root(root)}/through={int(top)}")
+    return int(top)

@@ -24,7 +24,7 @@ from threadlens.functions.time import epoch_to_timestamp
 from threadlens.operators.feed_state import community_of
 from threadlens.operators.sentiment import score_texts
 from threadlens.sources import schemas
-from threadlens.streaming.common import read_changelog, run_available, use_rocksdb_state, write_batch
+from threadlens.streaming.common import compact, read_changelog, read_current, run_available, use_rocksdb_state, write_batch
 
 ROW_KEY = "__tl_row_key"
 SEEN = "__tl_seen"
@@ -111,7 +111,7 @@ def count_comments(stream: DataFrame, changelog_dir: str, checkpoint_dir: str) -
 
 def comment_counts_table(spark: SparkSession, changelog_dir: str) -> DataFrame:
     """Current (submission_id, n_comments, last_fetched_at) from the changelog."""
-    deltas = read_changelog(spark, changelog_dir, COMMENT_COUNT_DELTA)
+    deltas = read_current(spark, changelog_dir, COMMENT_COUNT_DELTA)
     return deltas.groupBy("submission_id").agg(
         F.sum("new_comments").cast("long").alias("n_comments"), F.max("last_fetched_at").alias("last_fetched_at")
     )
@@ -154,7 +154,7 @@ def upsert_post_state(stream: DataFrame, changelog_dir: str, checkpoint_dir: str
 
 def post_state_table(spark: SparkSession, changelog_dir: str) -> DataFrame:
     """Current post state, equal to the batch post state over all fetches."""
-    deltas = read_changelog(spark, changelog_dir, _post_delta_schema())
+    deltas = read_current(spark, changelog_dir, _post_delta_schema())
     best = F.struct(F.col("fetched_at"), *[F.col(f"row.{c}").alias(c) for c in POST_ORDER])
     state = deltas.groupBy("id").agg(
         F.max(best).alias("s"),
@@ -208,7 +208,7 @@ def comment_state_delta(fetches: DataFrame) -> DataFrame:
 
 def comment_state_table(spark: SparkSession, changelog_dir: str) -> DataFrame:
     """Current comment state: latest fetch by (fetched_at, ups, body, ...) and distinct fetch times."""
-    deltas = read_changelog(spark, changelog_dir, _comment_state_delta_schema())
+    deltas = read_current(spark, changelog_dir, _comment_state_delta_schema())
     best = F.struct(F.col("fetched_at"), *[F.col(f"row.{c}").alias(c) for c in COMMENT_STATE_ORDER])
     state = deltas.groupBy("id").agg(F.max(best).alias("s"), F.count_distinct("fetched_at").cast("long").alias("n_fetches"))
     return state.select(
@@ -274,7 +274,7 @@ def score_comments_stream(stream: DataFrame, lexicon: DataFrame, changelog_dir:
 
 def hourly_sentiment_table(spark: SparkSession, changelog_dir: str) -> DataFrame:
     """Comments per UTC creation hour with their mean lexicon score and label counts."""
-    versions = read_changelog(spark, changelog_dir, _scored_schema())
+    versions = read_current(spark, changelog_dir, _scored_schema())
     current = versions.groupBy("id").agg(
         F.max(F.struct("version", "sentiment_score", "sentiment_label")).alias("v")
     ).select(
@@ -297,3 +297,39 @@ def hourly_sentiment_table(spark: SparkSession, changelog_dir: str) -> DataFrame
         "n_positive",
         "n_negative",
     )
+
+
+# Compaction of the job changelogs ------------------------------------------------
+
+
+def compact_comment_counts(spark: SparkSession, changelog_dir: str) -> int | None:
+    """Fold comment-count deltas into one row per post."""
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("submission_id").agg(
+            F.sum("new_comments").cast("long").alias("new_comments"), F.max("last_fetched_at").alias("last_fetched_at")
+        )
+
+    return compact(spark, changelog_dir, COMMENT_COUNT_DELTA, fold)
+
+
+def compact_post_state(spark: SparkSession, changelog_dir: str) -> int | None:
+    """Fold post-state deltas into one row per (post, fetch time)."""
+    return compact(spark, changelog_dir, _post_delta_schema(), lambda rows: rows.groupBy("id", "fetched_at").agg(F.max("row").alias("row")))
+
+
+def compact_comment_state(spark: SparkSession, changelog_dir: str) -> int | None:
+    """Fold comment-state deltas into one row per (comment, fetch time)."""
+    return compact(
+        spark, changelog_dir, _comment_state_delta_schema(), lambda rows: rows.groupBy("id", "fetched_at").agg(F.max("row").alias("row"))
+    )
+
+
+def compact_scored_comments(spark: SparkSession, changelog_dir: str) -> int | None:
+    """Fold scored comment versions into the newest version per comment."""
+
+    def fold(rows: DataFrame) -> DataFrame:
+        best = rows.groupBy("id").agg(F.max(F.struct("version", "sentiment_score", "sentiment_label")).alias("v"))
+        return best.select("id", "v.version", "v.sentiment_score", "v.sentiment_label")
+
+    return compact(spark, changelog_dir, _scored_schema(), fold)
