@@ -5,11 +5,14 @@ ids at their latest fetch; a post's community is its lower-cased subreddit
 and a comment's community is that of its post; days and weeks are UTC.
 
 Scale notes: comments are joined to posts on the post id, where one
-megathread may hold a large share of all comments.  The post side has one
-row per post, so adaptive execution either broadcasts it (when its measured
-size is small) or splits the hot partition of the comment side (skew join).
-Per-group aggregations combine map-side before their shuffle, so a hot
-community, day or author never concentrates raw rows in one task.
+megathread may hold a large share of all comments.  Wherever the result
+allows it, comments are first reduced per (post, output key), e.g. per
+(post, day, author), so the hot post reaches the join as a few summary rows
+rather than as its comments.  The post side has one row per post, so
+adaptive execution either broadcasts it (when its measured size is small)
+or splits what remains of a hot partition (skew join).  Per-group
+aggregations combine map-side before their shuffle, so a hot community, day
+or author never concentrates raw rows in one task.
 """
 
 from __future__ import annotations
@@ -40,28 +43,42 @@ def posts_activity(post_feed: DataFrame) -> DataFrame:
     )
 
 
-def comments_activity(post_feed: DataFrame, comment_feed: DataFrame, keep_unknown_posts: bool = False) -> DataFrame:
-    """(kind, id, community, author, created_utc, submission_id) of every comment.
+def comments_per_post_key(
+    post_feed: DataFrame,
+    comment_feed: DataFrame,
+    columns: list[str],
+    keys: list[Column],
+    aggs: list[Column],
+    keep_unknown_posts: bool = False,
+) -> DataFrame:
+    """Latest comments reduced per (post, ``keys``) with ``aggs``, then given
+    their post's community (NULL for unknown posts if ``keep_unknown_posts``).
 
-    Comments on posts absent from the post feed are dropped unless
-    ``keep_unknown_posts``, in which case their community is NULL.
+    ``columns`` names the comment feed columns the keys and aggregates read.
+    Reducing before the join is what keeps a megathread from reaching the
+    join as millions of rows.
     """
-    comments = latest_comments(comment_feed, ["submission_id", "author", "created_utc"]).select(
-        "id", "submission_id", F.col("author.name").alias("author"), "created_utc"
-    )
+    comments = latest_comments(comment_feed, ["submission_id", *columns])
+    reduced = comments.groupBy("submission_id", *keys).agg(*aggs)
     how = "left" if keep_unknown_posts else "inner"
-    joined = comments.join(post_communities(post_feed), "submission_id", how)
-    return joined.select(F.lit("comment").alias("kind"), "id", "community", "author", "created_utc", "submission_id")
+    return reduced.join(post_communities(post_feed), "submission_id", how)
 
 
 def daily_counts(post_feed: DataFrame, comment_feed: DataFrame) -> DataFrame:
     """Posts, comments and distinct active authors per (community, day)."""
-    posts = posts_activity(post_feed)
-    comments = comments_activity(post_feed, comment_feed).drop("submission_id")
-    rows = posts.unionByName(comments).withColumn("day", utc_day(_created()))
-    return rows.groupBy("community", "day").agg(
-        F.count_if(F.col("kind") == "post").cast("long").alias("n_posts"),
-        F.count_if(F.col("kind") == "comment").cast("long").alias("n_comments"),
+    posts = posts_activity(post_feed).select(
+        "community", utc_day(_created()).alias("day"), "author", F.lit(1).alias("n_posts"), F.lit(0).alias("n_comments")
+    )
+    comments = comments_per_post_key(
+        post_feed,
+        comment_feed,
+        ["author", "created_utc"],
+        [utc_day(_created()).alias("day"), F.col("author.name").alias("author")],
+        [F.count(F.lit(1)).alias("n_comments")],
+    ).select("community", "day", "author", F.lit(0).alias("n_posts"), "n_comments")
+    return posts.unionByName(comments).groupBy("community", "day").agg(
+        F.sum("n_posts").cast("long").alias("n_posts"),
+        F.sum("n_comments").cast("long").alias("n_comments"),
         F.count_distinct("author").cast("long").alias("n_active_authors"),
     )
 
@@ -103,25 +120,38 @@ def rolling_7d_activity(post_feed: DataFrame, comment_feed: DataFrame) -> DataFr
 
 def hourly_activity_pattern(post_feed: DataFrame, comment_feed: DataFrame) -> DataFrame:
     """Comment counts per community, ISO weekday and UTC hour."""
-    c = comments_activity(post_feed, comment_feed)
     ts = _created()
-    return c.groupBy(
-        "community", iso_weekday(ts).alias("weekday"), F.hour(ts).cast("int").alias("hour")
-    ).agg(F.count(F.lit(1)).cast("long").alias("n_comments"))
+    per_post = comments_per_post_key(
+        post_feed,
+        comment_feed,
+        ["created_utc"],
+        [iso_weekday(ts).alias("weekday"), F.hour(ts).cast("int").alias("hour")],
+        [F.count(F.lit(1)).alias("n")],
+    )
+    return per_post.groupBy("community", "weekday", "hour").agg(F.sum("n").cast("long").alias("n_comments"))
 
 
 def author_activity(post_feed: DataFrame, comment_feed: DataFrame) -> DataFrame:
     """Per author: posts, comments, communities touched, first and last activity."""
-    posts = posts_activity(post_feed)
-    comments = comments_activity(post_feed, comment_feed, keep_unknown_posts=True).drop("submission_id")
+    posts = posts_activity(post_feed).select(
+        "author", "community", F.lit(1).alias("n_posts"), F.lit(0).alias("n_comments"),
+        F.col("created_utc").alias("first_utc"), F.col("created_utc").alias("last_utc"),
+    )
+    comments = comments_per_post_key(
+        post_feed,
+        comment_feed,
+        ["author", "created_utc"],
+        [F.col("author.name").alias("author")],
+        [F.count(F.lit(1)).alias("n_comments"), F.min("created_utc").alias("first_utc"), F.max("created_utc").alias("last_utc")],
+        keep_unknown_posts=True,
+    ).select("author", "community", F.lit(0).alias("n_posts"), "n_comments", "first_utc", "last_utc")
     rows = posts.unionByName(comments).where(F.col("author").isNotNull())
-    ts = _created()
     return rows.groupBy("author").agg(
-        F.count_if(F.col("kind") == "post").cast("long").alias("n_posts"),
-        F.count_if(F.col("kind") == "comment").cast("long").alias("n_comments"),
+        F.sum("n_posts").cast("long").alias("n_posts"),
+        F.sum("n_comments").cast("long").alias("n_comments"),
         F.count_distinct("community").cast("long").alias("n_communities"),
-        F.min(ts).alias("first_seen"),
-        F.max(ts).alias("last_seen"),
+        epoch_to_timestamp(F.min("first_utc")).alias("first_seen"),
+        epoch_to_timestamp(F.max("last_utc")).alias("last_seen"),
     )
 
 
@@ -185,16 +215,26 @@ def late_comments(post_feed: DataFrame, comment_feed: DataFrame, days: int = 7)
 
 def deleted_content_share(post_feed: DataFrame, comment_feed: DataFrame) -> DataFrame:
     """Deleted authors and removed bodies among comments per community and day."""
-    c = latest_comments(comment_feed, ["submission_id", "author", "body", "created_utc"]).join(
-        post_communities(post_feed), "submission_id", "left"
-    )
     deleted_author = F.col("author").isNull()
-    removed = F.col("body").isin(*REMOVED_BODIES)
-    agg = c.groupBy("community", utc_day(_created()).alias("day")).agg(
-        F.count(F.lit(1)).cast("long").alias("n_comments"),
-        F.count_if(deleted_author).cast("long").alias("n_deleted_author"),
-        F.count_if(F.coalesce(removed, F.lit(False))).cast("long").alias("n_removed_body"),
-        F.count_if(deleted_author | F.coalesce(removed, F.lit(False))).alias("n_either"),
+    removed = F.coalesce(F.col("body").isin(*REMOVED_BODIES), F.lit(False))
+    per_post = comments_per_post_key(
+        post_feed,
+        comment_feed,
+        ["author", "body", "created_utc"],
+        [utc_day(_created()).alias("day")],
+        [
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(deleted_author).alias("n_deleted"),
+            F.count_if(removed).alias("n_removed"),
+            F.count_if(deleted_author | removed).alias("n_either_post"),
+        ],
+        keep_unknown_posts=True,
+    )
+    agg = per_post.groupBy("community", "day").agg(
+        F.sum("n").cast("long").alias("n_comments"),
+        F.sum("n_deleted").cast("long").alias("n_deleted_author"),
+        F.sum("n_removed").cast("long").alias("n_removed_body"),
+        F.sum("n_either_post").alias("n_either"),
     )
     return agg.select(
         "community",
@@ -239,7 +279,9 @@ def weekly_top_posters(post_feed: DataFrame, k: int = 5) -> DataFrame:
 
 def _author_communities(post_feed: DataFrame, comment_feed: DataFrame) -> DataFrame:
     posts = posts_activity(post_feed).select("author", "community")
-    comments = comments_activity(post_feed, comment_feed).select("author", "community")
+    comments = comments_per_post_key(
+        post_feed, comment_feed, ["author"], [F.col("author.name").alias("author")], [F.count(F.lit(1)).alias("n")]
+    ).select("author", "community")
     return posts.unionByName(comments).where(F.col("author").isNotNull()).distinct()
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.time import epoch_to_timestamp, utc_day
-from threadlens.operators.activity import comments_activity
+from threadlens.operators.activity import comments_per_post_key
 from threadlens.operators.feed_state import latest_posts
 
 # Relative standard deviation asked of the distinct-count sketch.
@@ -23,9 +23,15 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_authors_by_day(post_feed: DataFrame, comment_feed: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Exact comments and estimated distinct commenting authors per community and day."""
-    c = comments_activity(post_feed, comment_feed)
-    return c.groupBy("community", utc_day(epoch_to_timestamp(F.col("created_utc"))).alias("day")).agg(
-        F.count(F.lit(1)).cast("long").alias("n_comments"),
+    per_post = comments_per_post_key(
+        post_feed,
+        comment_feed,
+        ["author", "created_utc"],
+        [utc_day(epoch_to_timestamp(F.col("created_utc"))).alias("day"), F.col("author.name").alias("author")],
+        [F.count(F.lit(1)).alias("n")],
+    )
+    return per_post.groupBy("community", "day").agg(
+        F.sum("n").cast("long").alias("n_comments"),
         F.approx_count_distinct("author", rsd).cast("long").alias("approx_authors"),
     )
 

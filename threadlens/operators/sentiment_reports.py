@@ -86,12 +86,30 @@ def sentiment_by_community_week(post_feed: DataFrame, comment_feed: DataFrame, l
         F.col("id").alias("comment_id"), "submission_id", "created_utc", "body"
     )
     scores = score_texts(comments.select("comment_id", "body"), ["comment_id"], "body", lexicon)
-    rows = comments.drop("body").join(scores, "comment_id").join(post_communities(post_feed), "submission_id")
-    return rows.groupBy("community", iso_week_monday(epoch_to_timestamp(F.col("created_utc"))).alias("week")).agg(
-        F.count(F.lit(1)).cast("long").alias("n_comments"),
-        F.avg("sentiment_score").alias("avg_score"),
-        (F.count_if(F.col("sentiment_label") == POSITIVE) / F.count(F.lit(1))).alias("positive_share"),
-        (F.count_if(F.col("sentiment_label") == NEGATIVE) / F.count(F.lit(1))).alias("negative_share"),
+    week = iso_week_monday(epoch_to_timestamp(F.col("created_utc"))).alias("week")
+    # Reduce per (post, week) before meeting the post communities.
+    per_post = (
+        comments.drop("body")
+        .join(scores, "comment_id")
+        .groupBy("submission_id", week)
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("sentiment_score").alias("total"),
+            F.count_if(F.col("sentiment_label") == POSITIVE).alias("n_pos"),
+            F.count_if(F.col("sentiment_label") == NEGATIVE).alias("n_neg"),
+        )
+    )
+    rows = per_post.join(post_communities(post_feed), "submission_id")
+    agg = rows.groupBy("community", "week").agg(
+        F.sum("n").alias("n"), F.sum("total").alias("total"), F.sum("n_pos").alias("n_pos"), F.sum("n_neg").alias("n_neg")
+    )
+    return agg.select(
+        "community",
+        "week",
+        F.col("n").cast("long").alias("n_comments"),
+        (F.col("total") / F.col("n")).alias("avg_score"),
+        (F.col("n_pos") / F.col("n")).alias("positive_share"),
+        (F.col("n_neg") / F.col("n")).alias("negative_share"),
     )
 
 

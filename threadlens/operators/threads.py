@@ -122,11 +122,15 @@ def author_reply_edges(comment_feed: DataFrame) -> DataFrame:
     c = latest_comments(comment_feed, ["parent_comment_id", "author"]).select(
         "id", "parent_comment_id", F.col("author.name").alias("author")
     )
-    replies = c.where(F.col("parent_comment_id").isNotNull() & F.col("author").isNotNull())
+    # Replies are counted per (parent, replier) before the join, so a comment
+    # with a huge number of replies reaches the join as one row per replier.
+    replies = (
+        c.where(F.col("parent_comment_id").isNotNull() & F.col("author").isNotNull())
+        .groupBy("parent_comment_id", F.col("author").alias("replier"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     parents = c.where(F.col("author").isNotNull()).select(
         F.col("id").alias("parent_comment_id"), F.col("author").alias("replied_to")
     )
     edges = replies.join(parents, "parent_comment_id")
-    return edges.groupBy(F.col("author").alias("replier"), "replied_to").agg(
-        F.count(F.lit(1)).cast("long").alias("n_replies")
-    )
+    return edges.groupBy("replier", "replied_to").agg(F.sum("n").cast("long").alias("n_replies"))
