@@ -19,6 +19,7 @@ JOBS = {
     "author_sentiment_profile": reports.author_sentiment_profile,
     "sentiment_label_mix_by_community": reports.sentiment_label_mix_by_community,
     "approx_heavy_commented_posts": reports.approx_heavy_commented_posts,
+    "comment_sentiment_by_post_day": reports.comment_sentiment_by_post_day,
 }
 
 

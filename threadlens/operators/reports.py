@@ -174,3 +174,21 @@ def sentiment_label_mix_by_community(raw_sentiments: DataFrame) -> DataFrame:
     return counts.select(
         "community", "reddit_obj_type", "sentiment_label", "n", (F.col("n") / F.sum("n").over(w)).alias("share")
     )
+
+
+def comment_sentiment_by_post_day(fact_comment: DataFrame) -> DataFrame:
+    """How each thread's tone moves: per (post, UTC day) the comments, the
+    scored comments and their mean score (NULL when none is scored)."""
+    rows = fact_comment.select("submission_id", F.to_date("comment_created_time").alias("day"), "sentiment_score")
+    agg = rows.groupBy("submission_id", "day").agg(
+        F.count(F.lit(1)).cast("long").alias("n_comments"),
+        F.count("sentiment_score").cast("long").alias("n_scored"),
+        F.sum("sentiment_score").alias("total"),
+    )
+    return agg.select(
+        "submission_id",
+        "day",
+        "n_comments",
+        "n_scored",
+        F.try_divide(F.col("total").cast("double"), F.col("n_scored").cast("double")).alias("avg_score"),
+    )

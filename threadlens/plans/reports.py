@@ -99,3 +99,10 @@ def approx_upvote_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_heavy_commented_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts holding at least 1% of all comment feed rows."""
     return estimates.heavy_commented_posts(tables.comment_feed(spark, tables_dir))
+
+
+def comment_sentiment_by_post_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily comment sentiment of each thread, from the comment fact."""
+    return reports.comment_sentiment_by_post_day(
+        _fact_comment(spark, tables_dir, ["submission_id", "comment_created_time", "sentiment_score"])
+    )
