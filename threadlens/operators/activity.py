@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from threadlens.functions.text import REMOVED_BODIES, normalize_body, url_host
 from threadlens.functions.time import epoch_to_timestamp, iso_weekday, iso_week_monday, month_start, utc_day
 from threadlens.operators.feed_state import latest_by, latest_comments, latest_posts, post_communities
-from threadlens.operators.joins import bounded_broadcast
 
 SESSION_GAP_SECONDS = 1800
 
@@ -311,7 +310,9 @@ def community_author_overlap(post_feed: DataFrame, comment_feed: DataFrame) -> D
     shared = pairs.groupBy("community_a", "community_b").agg(F.count(F.lit(1)).cast("long").alias("shared_authors"))
     sa = sizes.select(F.col("community").alias("community_a"), F.col("n_authors").alias("na"))
     sb = sizes.select(F.col("community").alias("community_b"), F.col("n_authors").alias("nb"))
-    out = shared.join(bounded_broadcast(sa), "community_a").join(bounded_broadcast(sb), "community_b")
+    # The per-community sizes are an aggregate with one row per community;
+    # adaptive execution broadcasts them once their measured size is known.
+    out = shared.join(sa, "community_a").join(sb, "community_b")
     return out.select(
         "community_a",
         "community_b",

@@ -68,12 +68,13 @@ def _candidates(texts: DataFrame, keys: list[str], text_col: str, lexicon: DataF
     without phrases.
     """
     toks = tokens(F.col(text_col))
+    n = F.size(toks)
     none = F.lit(None).cast("string")
-    zipped = F.arrays_zip(
-        toks.alias("tok"), F.concat(F.array(none), toks).alias("prev1"), F.concat(F.array(none, none), toks).alias("prev2")
-    )
-    # arrays_zip pads the shorter arrays with NULL: drop the padding rows.
-    elements = F.filter(zipped, lambda e: e["tok"].isNotNull())
+    # The same tokens shifted right by one and by two, cut to the same length,
+    # so zipping them gives (token, previous, one before) without padding.
+    prev1 = F.slice(F.concat(F.array(none), toks), 1, n)
+    prev2 = F.slice(F.concat(F.array(none, none), toks), 1, n)
+    elements = F.arrays_zip(toks.alias("tok"), prev1.alias("prev1"), prev2.alias("prev2"))
     if anchors:
         anchor = F.struct(none.alias("tok"), none.alias("prev1"), none.alias("prev2"))
         elements = F.concat(elements, F.array(anchor))

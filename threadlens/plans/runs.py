@@ -27,7 +27,6 @@ from pyspark.sql import types as T
 from threadlens.functions.time import as_utc, run_id_of
 from threadlens.operators import facts as fact_ops
 from threadlens.operators import quality
-from threadlens.operators.joins import bounded_broadcast
 from threadlens.operators.latest import latest_by
 from threadlens.operators.runs import select_run_comments, select_run_posts, tag_run
 from threadlens.operators.sentiment_reports import score_run_texts
@@ -321,7 +320,8 @@ def merge_run_into_fact_submission(
     ).withColumn("created_date", F.to_date("submission_created_time"))
 
     old_days = stored.join(touched, "submission_id", "left_semi").select("created_date")
-    days = bounded_broadcast(old_days.unionByName(changed.select("created_date")).distinct())
+    # One row per affected day; adaptive execution broadcasts it at run time.
+    days = old_days.unionByName(changed.select("created_date")).distinct()
     kept = stored.join(days, "created_date", "left_semi").join(touched, "submission_id", "left_anti")
     rewrite = kept.select(*cols, "created_date").unionByName(changed.select(*cols, "created_date")).checkpoint()
     laid_out = rewrite.repartitionByRange("created_date", "sentiment_label", "post_id").sortWithinPartitions(
