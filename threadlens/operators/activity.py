@@ -155,12 +155,19 @@ def author_activity(post_feed: DataFrame, comment_feed: DataFrame) -> DataFrame:
 
 
 def _comment_post_pairs(post_feed: DataFrame, comment_feed: DataFrame) -> DataFrame:
-    """Latest comments joined to their post's latest fetch (unknown posts dropped)."""
+    """Latest comments counted per (post, creation second), joined to their
+    post's latest fetch (unknown posts dropped).
+
+    Counting per creation second first bounds what a megathread sends to the
+    join by the seconds in the data rather than by its comments.
+    """
     posts = latest_posts(post_feed, ["created_utc"]).select(
         F.col("id").alias("submission_id"), "community", F.col("created_utc").alias("post_created_utc")
     )
-    comments = latest_comments(comment_feed, ["submission_id", "created_utc"]).select(
-        F.col("id").alias("comment_id"), "submission_id", F.col("created_utc").alias("comment_created_utc")
+    comments = (
+        latest_comments(comment_feed, ["submission_id", "created_utc"])
+        .groupBy("submission_id", F.col("created_utc").alias("comment_created_utc"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     return comments.join(posts, "submission_id")
 
@@ -193,7 +200,7 @@ def comment_age_profile(post_feed: DataFrame, comment_feed: DataFrame) -> DataFr
     for bound, name in AGE_BUCKETS[1:]:
         bucket = bucket.when(delay < bound, F.lit(name))
     bucket = bucket.otherwise(F.lit(">7d"))
-    counts = pairs.groupBy("community", bucket.alias("bucket")).agg(F.count(F.lit(1)).cast("long").alias("n_comments"))
+    counts = pairs.groupBy("community", bucket.alias("bucket")).agg(F.sum("n").cast("long").alias("n_comments"))
     w = Window.partitionBy("community")
     return counts.select(
         "community", "bucket", "n_comments", (F.col("n_comments") / F.sum("n_comments").over(w)).alias("share")
@@ -205,8 +212,8 @@ def late_comments(post_feed: DataFrame, comment_feed: DataFrame, days: int = 7)
     pairs = _comment_post_pairs(post_feed, comment_feed)
     delay = F.col("comment_created_utc") - F.col("post_created_utc")
     per_post = pairs.groupBy("submission_id").agg(
-        F.count(F.lit(1)).cast("long").alias("n_comments"),
-        F.count_if(delay > F.lit(days * 86400)).cast("long").alias("n_late"),
+        F.sum("n").cast("long").alias("n_comments"),
+        F.sum(F.when(delay > F.lit(days * 86400), F.col("n")).otherwise(F.lit(0))).cast("long").alias("n_late"),
         (F.max(delay) / F.lit(86400.0)).alias("max_delay_days"),
     )
     return per_post.where(F.col("n_late") > 0)
