@@ -41,3 +41,13 @@ def test_state_merge_keeps_latest_and_ignores_replays(spark, odd_dir, tmp_out):
         again = rows_of_spark(job(spark, odd_dir, state_dir=folder))
         expect = rows_of_spark(batch(tables.read_table(spark, odd_dir, table)))
         assert sorted(first, key=str) == sorted(again, key=str) == sorted(expect, key=str)
+
+
+def test_compacted_comment_state_reads_the_same(spark, odd_dir, tmp_out):
+    from tests.oracle import rows_of_spark
+    from threadlens.streaming import jobs
+
+    folder = f"{tmp_out}/comment_state"
+    before = sorted(rows_of_spark(feeds.comment_state_latest(spark, odd_dir, state_dir=folder)), key=str)
+    assert jobs.compact_comment_state(spark, folder) == 0
+    assert sorted(rows_of_spark(jobs.comment_state_table(spark, folder)), key=str) == before

@@ -15,11 +15,6 @@ def epoch_to_timestamp(c: Column) -> Column:
     return F.timestamp_seconds(c)
 
 
-def epoch_seconds(ts: Column) -> Column:
-    """A timestamp as fractional epoch seconds."""
-    return F.unix_micros(ts) / F.lit(1_000_000.0)
-
-
 def utc_day(ts: Column) -> Column:
     return F.to_date(ts)
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlens.functions.text import REMOVED_BODIES, normalize_body, url_host
+from threadlens.functions.text import REMOVED_BODIES, is_removed_body, normalize_body, url_host
 from threadlens.functions.time import epoch_to_timestamp, iso_weekday, iso_week_monday, month_start, utc_day
 from threadlens.operators.feed_state import latest_by, latest_comments, latest_posts, post_communities
 
@@ -222,7 +222,7 @@ def late_comments(post_feed: DataFrame, comment_feed: DataFrame, days: int = 7)
 def deleted_content_share(post_feed: DataFrame, comment_feed: DataFrame) -> DataFrame:
     """Deleted authors and removed bodies among comments per community and day."""
     deleted_author = F.col("author").isNull()
-    removed = F.coalesce(F.col("body").isin(*REMOVED_BODIES), F.lit(False))
+    removed = F.coalesce(is_removed_body(F.col("body")), F.lit(False))
     per_post = comments_per_post_key(
         post_feed,
         comment_feed,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.text import strip_commas
-from threadlens.functions.time import SECONDS_PER_DAY, epoch_to_timestamp, run_id_of
+from threadlens.functions.time import age_in_days, epoch_to_timestamp, run_id_of
 from threadlens.operators.feed_state import latest_fetch, visible_at
 from threadlens.operators.joins import bounded_broadcast
 
@@ -26,8 +26,7 @@ def select_run_posts(
     """The run's post snapshot rows (submissions schema)."""
     visible = visible_at(post_feed, as_of).where(F.lower(F.col("subreddit")) == F.lit(community.lower()))
     newest = latest_fetch(visible).orderBy(F.col("created_utc").desc(), F.col("id").asc()).limit(cap)
-    age_days = (F.lit(as_of.timestamp()) - F.col("created_utc")) / F.lit(float(SECONDS_PER_DAY))
-    kept = newest.where(age_days <= F.lit(float(num_days)))
+    kept = newest.where(age_in_days(F.col("created_utc"), as_of) <= F.lit(float(num_days)))
     return kept.select(
         F.col("id").alias("submission_id"),
         F.col("author.name").alias("submission_author"),

@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threadlens.session import ensure_utc
-
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -65,13 +63,6 @@ def coalesce_text(df: DataFrame) -> DataFrame:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV written by :func:`write_csv` (or by the pandas defaults) with a
-    fixed schema; partition columns in the path are read as strings."""
-    ensure_utc(spark)
-    return coalesce_text(spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path))
-
-
 # Characters escaped in partition folder names (key=value), as %XX.
 _PATH_SPECIAL = set('"#%\'*/:=?\\\x7f{[]^')
 

@@ -111,12 +111,6 @@ SNAPSHOT_SCHEMAS = {
     "sentiments": SENTIMENTS,
 }
 
-RAW_FOR_SNAPSHOT = {
-    "submissions": "raw_submissions",
-    "comments": "raw_comments",
-    "sentiments": "raw_sentiments",
-}
-
 SCORE = T.DecimalType(38, 9)
 _SENTIMENT_FACT_FIELDS = [
     T.StructField("sentiment_score", SCORE),
