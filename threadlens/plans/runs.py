@@ -10,9 +10,10 @@ Storage layout below a *lake* folder (run files) and a *warehouse* folder
 * ``<warehouse>/fact_{submission,comment}/created_date=/`` and
   ``<warehouse>/fact_engagement/`` Parquet facts.
 
-Rewriting a run replaces exactly its partitions (dynamic partition
-overwrite), so a same-day rerun replaces rather than appends and running a
-job twice gives the tables of running it once.
+Rewriting a run overwrites exactly that run's partition folders (even with
+no rows, which dynamic partition overwrite would skip), so a same-day rerun
+replaces rather than appends and running a job twice gives the tables of
+running it once.  Loading landed files (``load_run``) appends, as loads do.
 """
 
 from __future__ import annotations
