@@ -20,6 +20,7 @@ JOBS = {
     "sentiment_label_mix_by_community": reports.sentiment_label_mix_by_community,
     "approx_heavy_commented_posts": reports.approx_heavy_commented_posts,
     "comment_sentiment_by_post_day": reports.comment_sentiment_by_post_day,
+    "author_first_post_engagement": reports.author_first_post_engagement,
 }
 
 

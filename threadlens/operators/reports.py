@@ -192,3 +192,34 @@ def comment_sentiment_by_post_day(fact_comment: DataFrame) -> DataFrame:
         "n_scored",
         F.try_divide(F.col("total").cast("double"), F.col("n_scored").cast("double")).alias("avg_score"),
     )
+
+
+def author_first_post_engagement(fact_engagement: DataFrame) -> DataFrame:
+    """Engagement of each author's first post against their later posts.
+
+    One aggregation per author (the first post is the least by creation
+    time, then id), so a prolific author is reduced map-side like any
+    other; later-post averages are the totals minus the first post.
+    """
+    posts = fact_engagement.where(F.col("submission_author").isNotNull())
+    first = F.min(F.struct("submission_created_time", "submission_id", "submission_upvotes", "num_comments"))
+    agg = posts.groupBy("submission_author").agg(
+        F.count(F.lit(1)).cast("long").alias("n_posts"),
+        first.alias("first"),
+        F.sum("submission_upvotes").alias("upvotes"),
+        F.sum("num_comments").alias("comments"),
+    )
+    later = (F.col("n_posts") - 1).cast("double")
+    return agg.select(
+        "submission_author",
+        "n_posts",
+        F.col("first.submission_id").alias("first_submission_id"),
+        F.col("first.submission_upvotes").alias("first_upvotes"),
+        F.col("first.num_comments").alias("first_num_comments"),
+        F.try_divide((F.col("upvotes") - F.col("first.submission_upvotes")).cast("double"), later).alias(
+            "later_avg_upvotes"
+        ),
+        F.try_divide((F.col("comments") - F.col("first.num_comments")).cast("double"), later).alias(
+            "later_avg_num_comments"
+        ),
+    )

@@ -106,3 +106,8 @@ def comment_sentiment_by_post_day(spark: SparkSession, tables_dir: str) -> DataF
     return reports.comment_sentiment_by_post_day(
         _fact_comment(spark, tables_dir, ["submission_id", "comment_created_time", "sentiment_score"])
     )
+
+
+def author_first_post_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each author's first post's engagement against the average of their later posts."""
+    return reports.author_first_post_engagement(_fact_engagement(spark, tables_dir))
