@@ -4,10 +4,12 @@ Feeds land the same post or comment many times (one row per fetch, plus
 verbatim repeats), and each daily run reloads every object it still sees.
 Both reduce to "per key, the row that is greatest by an ordering".  We
 express that as an aggregation of ``max(struct(ordering..., rest...))`` rather
-than a ``row_number`` window: the aggregate combines map-side before the
-shuffle (repeated fetches that share a partition collapse early), it never
-sorts a whole key group in one task, and appending the remaining columns to
-the struct makes the choice deterministic when the ordering ties.
+than a ``row_number`` window: the aggregate is partial, so each task reduces
+its rows to one per key before the shuffle (repeated fetches that share a
+task collapse early) instead of shuffling every fetch, and appending the
+remaining columns to the struct makes the choice deterministic when the
+ordering ties.  Callers pass only the columns they need, which keeps the
+struct, and therefore the Parquet scan, narrow.
 """
 
 from __future__ import annotations
