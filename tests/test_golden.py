@@ -218,3 +218,24 @@ def test_empty_feeds_give_empty_facts(spark, lexicon, tmp_out):
 
 def rows_of(df):
     return [tuple(r) for r in df.collect()]
+
+
+def test_null_key_stops_only_dependent_facts(spark, lexicon, tmp_out):
+    import os
+
+    run = runs.Run(community="demo", as_of=AS_OF)
+    runs.daily_run(spark, post_feed(spark), comment_feed(spark), lexicon, tmp_out, run)
+    subs = runs.read_raw(spark, tmp_out, "raw_submissions")
+    staged = {
+        "stg_submissions": stg_submissions(subs),
+        "stg_comments": stg_comments(runs.read_raw(spark, tmp_out, "raw_comments")).withColumn(
+            "reply_id", F.lit(None).cast("string")
+        ),
+        "stg_sentiments": stg_sentiments(runs.read_raw(spark, tmp_out, "raw_sentiments")),
+    }
+    stamp = {n: os.path.getmtime(f"{tmp_out}/{n}") for n in ["fact_submission", "fact_comment", "fact_engagement"]}
+    with pytest.raises(runs.StagingKeyTestFailed, match="stg_comments"):
+        runs.build_facts(spark, tmp_out, staged=staged)
+    assert os.path.getmtime(f"{tmp_out}/fact_submission") > stamp["fact_submission"]
+    assert os.path.getmtime(f"{tmp_out}/fact_comment") == stamp["fact_comment"]
+    assert os.path.getmtime(f"{tmp_out}/fact_engagement") == stamp["fact_engagement"]

@@ -221,25 +221,50 @@ class StagingKeyTestFailed(RuntimeError):
     pass
 
 
-def build_facts(spark: SparkSession, warehouse_dir: str, dedupe: bool = True) -> DataFrame:
-    """Test the staging keys, then rebuild the three facts from the warehouse raw tables.
+# The staging views each fact is built from.
+FACT_DEPENDENCIES = {
+    "fact_submission": ("stg_submissions", "stg_sentiments"),
+    "fact_comment": ("stg_comments", "stg_sentiments"),
+    "fact_engagement": ("stg_submissions", "stg_comments"),
+}
 
-    A NULL staging key stops the fact builds.  Returns the engagement fact.
+
+def build_facts(spark: SparkSession, warehouse_dir: str, dedupe: bool = True, staged=None) -> DataFrame:
+    """Test the staging keys, then rebuild the facts from the warehouse raw tables.
+
+    A NULL staging key stops the facts built from that view; the other facts
+    are still rebuilt, then the failure is raised.  Returns the engagement
+    fact.  ``staged`` may supply the three staged views to test (by model
+    name); by default they are staged from the raw tables.
     """
     subs = read_raw(spark, warehouse_dir, "raw_submissions")
     comms = read_raw(spark, warehouse_dir, "raw_comments")
     sents = read_raw(spark, warehouse_dir, "raw_sentiments")
-    failures = quality.key_null_failures(stg_submissions(subs), stg_comments(comms), stg_sentiments(sents))
-    failed = failures.where(F.col("failures") > 0).collect()
+    views = staged or {
+        "stg_submissions": stg_submissions(subs),
+        "stg_comments": stg_comments(comms),
+        "stg_sentiments": stg_sentiments(sents),
+    }
+    failures = quality.key_null_failures(views["stg_submissions"], views["stg_comments"], views["stg_sentiments"])
+    failed = {r["model"]: r["failures"] for r in failures.where(F.col("failures") > 0).collect()}
+    builds = {
+        "fact_submission": lambda: lake.write_day_partitioned(
+            fact_ops.fact_submission(subs, sents, dedupe), f"{warehouse_dir}/fact_submission",
+            "submission_created_time", "sentiment_label",
+        ),
+        "fact_comment": lambda: lake.write_day_partitioned(
+            fact_ops.fact_comment(comms, sents, dedupe), f"{warehouse_dir}/fact_comment",
+            "comment_created_time", "sentiment_label",
+        ),
+        "fact_engagement": lambda: lake.write_parquet(
+            fact_ops.fact_engagement(subs, comms, dedupe), f"{warehouse_dir}/fact_engagement"
+        ),
+    }
+    for fact, build in builds.items():
+        if not any(view in failed for view in FACT_DEPENDENCIES[fact]):
+            build()
     if failed:
-        raise StagingKeyTestFailed(", ".join(f"{r['model']}.{r['column_name']}: {r['failures']}" for r in failed))
-    lake.write_day_partitioned(
-        fact_ops.fact_submission(subs, sents, dedupe), f"{warehouse_dir}/fact_submission", "submission_created_time", "sentiment_label"
-    )
-    lake.write_day_partitioned(
-        fact_ops.fact_comment(comms, sents, dedupe), f"{warehouse_dir}/fact_comment", "comment_created_time", "sentiment_label"
-    )
-    lake.write_parquet(fact_ops.fact_engagement(subs, comms, dedupe), f"{warehouse_dir}/fact_engagement")
+        raise StagingKeyTestFailed(", ".join(f"{model}: {n} NULL keys" for model, n in sorted(failed.items())))
     return spark.read.schema(schemas.FACT_ENGAGEMENT).parquet(f"{warehouse_dir}/fact_engagement")
 
 
