@@ -32,3 +32,17 @@ def test_replace_partition_empties_it_for_an_empty_run(spark, tmp_out):
     lake.replace_partition(df, f"{tmp_out}/t", {"community": "c/x", "run_id": "20260101"})
     got = spark.read.schema("k string, v int, community string, run_id string").parquet(f"{tmp_out}/t").collect()
     assert [(r["k"], r["community"], r["run_id"]) for r in got] == [("a", "c/x", "20260101")]
+
+
+def test_day_partitioned_fact_prunes_days(spark, small_dir, tmp_out):
+    from threadlens.plans import warehouse
+
+    warehouse.fact_submission(spark, small_dir, output_dir=tmp_out)
+    fs = lake.read_day_partitioned(spark, f"{tmp_out}/fact_submission", schemas.FACT_SUBMISSION, keep_day=True)
+    day = fs.select("created_date").orderBy("created_date").first()[0]
+    pruned = fs.where(F.col("created_date") == F.lit(day))
+    files = pruned.inputFiles()
+    assert files and all(f"created_date={day}" in f for f in files)
+    assert len(files) < len(fs.inputFiles())
+    expect = fs.where(F.to_date("submission_created_time") == F.lit(day)).count()
+    assert pruned.count() == expect > 0

@@ -121,7 +121,12 @@ def write_day_partitioned(df: DataFrame, path: str, time_column: str, cluster_co
     laid_out.write.mode("overwrite").partitionBy("created_date").parquet(path)
 
 
-def read_day_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a day-partitioned fact with its fixed schema (an empty fact reads as empty)."""
+def read_day_partitioned(spark: SparkSession, path: str, schema: T.StructType, keep_day: bool = False) -> DataFrame:
+    """Read a day-partitioned fact with its fixed schema (an empty fact reads as empty).
+
+    With ``keep_day`` the ``created_date`` partition column is kept, so
+    filters on it prune whole days from the scan.
+    """
     full = T.StructType(schema.fields + [T.StructField("created_date", T.DateType())])
-    return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
+    df = spark.read.schema(full).parquet(path)
+    return df if keep_day else df.select(*schema.fieldNames())
