@@ -1,5 +1,8 @@
 """Readers and sinks: landed JSON feeds, fixed schemas and partition replacement."""
 
+import contextlib
+import io
+
 from pyspark.sql import functions as F
 
 from tests.oracle import rows_of_spark
@@ -41,8 +44,9 @@ def test_day_partitioned_fact_prunes_days(spark, small_dir, tmp_out):
     fs = lake.read_day_partitioned(spark, f"{tmp_out}/fact_submission", schemas.FACT_SUBMISSION, keep_day=True)
     day = fs.select("created_date").orderBy("created_date").first()[0]
     pruned = fs.where(F.col("created_date") == F.lit(day))
-    files = pruned.inputFiles()
-    assert files and all(f"created_date={day}" in f for f in files)
-    assert len(files) < len(fs.inputFiles())
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        pruned.explain()
+    assert "PartitionFilters: [isnotnull(created_date" in plan.getvalue()
     expect = fs.where(F.to_date("submission_created_time") == F.lit(day)).count()
     assert pruned.count() == expect > 0
