@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.keys import row_digest
+from threadlens.operators.joins import bounded_broadcast
 
 
 def _key_nulls(df: DataFrame, model: str, key: str) -> DataFrame:
@@ -68,18 +69,22 @@ def comment_feed_rules(comment_feed: DataFrame, post_feed: DataFrame) -> DataFra
     Rule columns: missing_post, created_after_fetch, self_parent,
     missing_parent, parent_other_post, null_body.
     """
-    post_ids = post_feed.select(F.col("id").alias("known_post")).distinct()
+    # Unknown posts are found on distinct post ids first; that set is usually
+    # small, so it is broadcast (after a bounded count) and the comment rows
+    # never shuffle by post id, the key a megathread skews.
+    named = comment_feed.select(F.col("submission_id").alias("unknown_post")).distinct()
+    unknown = named.join(post_feed.select(F.col("id").alias("unknown_post")), "unknown_post", "left_anti")
     parents = comment_feed.groupBy(F.col("id").alias("parent_id")).agg(
         F.min("submission_id").alias("parent_min_post"), F.max("submission_id").alias("parent_max_post")
     )
-    rows = comment_feed.join(post_ids, comment_feed["submission_id"] == post_ids["known_post"], "left").join(
-        parents, comment_feed["parent_comment_id"] == parents["parent_id"], "left"
-    )
+    rows = comment_feed.join(
+        bounded_broadcast(unknown), comment_feed["submission_id"].eqNullSafe(F.col("unknown_post")), "left"
+    ).join(parents, comment_feed["parent_comment_id"] == parents["parent_id"], "left")
     has_parent = F.col("parent_comment_id").isNotNull()
     parent_found = F.col("parent_id").isNotNull()
     return rows.select(
         *comment_feed.columns,
-        F.col("known_post").isNull().alias("missing_post"),
+        (F.col("unknown_post").isNotNull() | F.col("submission_id").isNull()).alias("missing_post"),
         F.coalesce(_created_after_fetch(), F.lit(False)).alias("created_after_fetch"),
         F.coalesce(F.col("parent_comment_id") == F.col("id"), F.lit(False)).alias("self_parent"),
         (has_parent & ~parent_found).alias("missing_parent"),
