@@ -64,7 +64,8 @@ def default_run(post_feed: DataFrame, community: str | None = None, as_of: dt.da
             .orderBy(F.col("n").desc(), F.col("c").asc())
             .first()["c"]
         )
-    return Run(community=community, as_of=as_utc(as_of))
+    # Communities compare case-insensitively and are stored lower-cased.
+    return Run(community=community.lower(), as_of=as_utc(as_of))
 
 
 def _with_partitions(schema: T.StructType) -> T.StructType:
