@@ -45,3 +45,35 @@ def test_snapshot_for_a_named_community_and_time(spark, odd_dir, tmp_out):
     assert got.count() > 0
     stored = spark.read.options(header="true").csv(f"{tmp_out}/submissions")
     assert [r[0] for r in stored.select("community").distinct().collect()] == ["defi_corner"]
+
+
+def test_late_comments_with_three_days(spark, odd_dir):
+    from threadlens.plans import activity
+
+    got = activity.late_comments(spark, odd_dir, days=3)
+    sql = """WITH p AS (SELECT * FROM post_feed QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, ups DESC) = 1),
+    c AS (SELECT * FROM comment_feed QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, ups DESC) = 1)
+    SELECT p.id, count(*), count(*) FILTER (WHERE c.created_utc - p.created_utc > 3 * 86400),
+           max(c.created_utc - p.created_utc) / 86400.0
+    FROM c JOIN p ON c.submission_id = p.id GROUP BY p.id
+    HAVING count(*) FILTER (WHERE c.created_utc - p.created_utc > 3 * 86400) > 0"""
+    check(got, odd_dir, sql)
+
+
+def test_score_a_named_run(spark, sf_dir, tmp_out):
+    from pyspark.sql import functions as F
+
+    from threadlens.oracle import reference_sql
+    from threadlens.sources import tables
+
+    raw = tables.raw_submissions(spark, sf_dir).where(F.col("community") == "validator_ops")
+    run_id = sorted(r[0] for r in raw.select("run_id").distinct().collect())[0]
+    sql = reference_sql("score_run_sentiments").replace(
+        "WITH comm AS (SELECT community AS c FROM raw_submissions GROUP BY 1 ORDER BY count(DISTINCT submission_id) DESC, 1 LIMIT 1),\n"
+        "run AS (SELECT comm.c, (SELECT max(run_id) FROM raw_submissions WHERE community = comm.c) AS r FROM comm),",
+        f"WITH run AS (SELECT 'validator_ops' AS c, '{run_id}' AS r),",
+    )
+    assert "validator_ops" in sql
+    got = runs.score_run_sentiments(spark, sf_dir, community="validator_ops", run_id=run_id, lake_dir=tmp_out)
+    check(got, sf_dir, sql)
+    assert got.count() > 0
