@@ -37,6 +37,7 @@ MIN_BYTES = 100
 GRAM = 32
 MAX_STARTS = MIN_BYTES - GRAM + 1
 GROUPS_PER_PARTITION = 4
+ARRAY_STRETCHES = 2000
 
 # doc and crc (of the text) name a document; starts is the number of start places.
 STRETCH = np.dtype(
@@ -161,7 +162,7 @@ def maximal_repeats(data: np.ndarray, first: np.ndarray, starts: np.ndarray, ord
     before = np.where(inner > 0, data[at - 1].astype(np.int64), -1)
     place = order[of] * 256 + inner
     width = MIN_BYTES + MAX_STARTS
-    text = np.append(data, np.zeros(width, np.uint8))[at[:, None] + np.arange(width)] if len(at) else np.zeros((0, width), np.uint8)
+    text = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(width, np.uint8)), width)[at]
     text[np.arange(width) >= left[:, None]] = 0
     suffixes = np.argsort(text.view(f"S{width}").ravel(), kind="stable")
     text, left, before, place = text[suffixes], left[suffixes], before[suffixes], place[suffixes]
@@ -192,6 +193,33 @@ def maximal_repeats(data: np.ndarray, first: np.ndarray, starts: np.ndarray, ord
     return at[suffixes][found], longest[found]
 
 
+def _by_key(found: np.ndarray, data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Split stretches and their bytes into parts of about ARRAY_STRETCHES; a hash stays in one part."""
+    size = found["starts"].astype(np.int64) + MIN_BYTES - 1
+    first = np.cumsum(size) - size
+    order = np.argsort(found["key"], kind="stable")
+    key, low = found["key"][order], 0
+    while low < len(order):
+        high = int(np.searchsorted(key, key[min(low + ARRAY_STRETCHES, len(order)) - 1], "right"))
+        some = order[low:high]
+        inner = np.arange(size[some].sum()) - np.repeat(np.cumsum(size[some]) - size[some], size[some])
+        yield found[some], data[np.repeat(first[some], size[some]) + inner]
+        low = high
+
+
+def _repeats_among(found: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """The SPAN records of later copies among stretches whose bytes follow each other in ``data``."""
+    starts = found["starts"].astype(np.int64)
+    first = np.cumsum(starts + MIN_BYTES - 1) - (starts + MIN_BYTES - 1)
+    order = np.empty(len(found), np.int64)
+    order[np.lexsort((found["start"], found["crc"], found["doc"]))] = np.arange(len(found))
+    at, size = maximal_repeats(data, first, starts, order)
+    of = np.searchsorted(first, at, "right") - 1
+    gone = found[of]
+    gone["start"] += (at - first[of]).astype(np.int32)
+    return _spans(gone, size.astype(np.int32))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, text, spans, kept`` for every row of ``docs`` (``doc_id, text``).
 
@@ -258,15 +286,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         for parts in held.values():
             found = np.concatenate([np.frombuffer(some, STRETCH) for some, _ in parts])
             data = np.frombuffer(b"".join(text for _, text in parts), np.uint8)
-            starts = found["starts"].astype(np.int64)
-            first = np.cumsum(starts + MIN_BYTES - 1) - (starts + MIN_BYTES - 1)
-            order = np.empty(len(found), np.int64)
-            order[np.lexsort((found["start"], found["crc"], found["doc"]))] = np.arange(len(found))
-            at, size = maximal_repeats(data, first, starts, order)
-            of = np.searchsorted(first, at, "right") - 1
-            gone = found[of]
-            gone["start"] += (at - first[of]).astype(np.int32)
-            gone = _spans(gone, size.astype(np.int32))
+            gone = [np.zeros(0, SPAN), *(_repeats_among(*some) for some in _by_key(found, data))]
+            gone = np.concatenate(gone)
             yield _rows(_packed(gone["doc"] % groups, gone), "group", "spans")
 
     def remove(texts: pa.Table, gone: pa.Table) -> pa.Table:
