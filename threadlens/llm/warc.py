@@ -157,8 +157,10 @@ def read_archives(index: DataFrame) -> DataFrame:
                 found = [parse_record(gzip.decompress(data[a - start : a - start + n])) for a, n in records]
                 yield _batch([tuple(r.values()) for r in found], RECORD)
 
+    # The index is tiny beside what it points at, so the number of tasks must not follow its size.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     places = index.select("archive", "offset", "length")
-    return places.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset").mapInArrow(read, RECORD)
+    return places.repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset").mapInArrow(read, RECORD)
 
 
 def archive_pages(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
