@@ -262,21 +262,20 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             yield _rows(_packed(gone["doc"] % groups, gone), "group", "spans", "asked")
             yield _rows(_packed(found["doc"][open_] % groups, found[open_]), "group", "asked", "spans")
 
-    def fetch(texts: pa.Table, asked: pa.Table) -> pa.Table:
-        wanted = _records(asked["asked"], STRETCH)
-        out = []
-        if len(wanted) and len(texts):
-            rows = {(d, zlib.crc32(t)): t for d, t in zip(texts["doc"].to_pylist(), texts["text"].to_pylist(), strict=True)}
-            wanted = np.unique(wanted)
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in _beside(batches, STRETCH):
+            found, cut = [np.zeros(0, STRETCH)], []
+            for _, text, wanted in texts:
+                for start, starts in zip(wanted["start"].tolist(), wanted["starts"].tolist(), strict=True):
+                    cut.append(text[start : start + starts + MIN_BYTES - 1])
+                found.append(wanted)
+            wanted = np.concatenate(found)
             bucket = (wanted["key"] % np.uint64(partitions)).astype(np.int64)
-            for b in np.unique(bucket):
-                some = wanted[bucket == b]
-                ends = (some["start"] + some["starts"].astype(np.int32) + MIN_BYTES - 1).tolist()
-                keys = zip(some["doc"].tolist(), some["crc"].tolist(), some["start"].tolist(), ends, strict=True)
-                out.append((int(b), some.tobytes(), b"".join(rows[d, c][s:e] for d, c, s, e in keys)))
-        columns = list(zip(*out, strict=True)) or [(), (), ()]
-        kinds = (pa.int64(), pa.binary(), pa.binary())
-        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["bucket", "stretches", "bytes"])
+            places = _packed(bucket, np.arange(len(wanted)))
+            rows = [(b, np.frombuffer(at, np.int64)) for b, at in places]
+            columns = [[b for b, _ in rows], [wanted[at].tobytes() for _, at in rows], [b"".join(cut[k] for k in at) for _, at in rows]]
+            kinds = (pa.int64(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["bucket", "stretches", "bytes"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[tuple[bytes, bytes]]] = {}
@@ -290,32 +289,64 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             gone = np.concatenate(gone)
             yield _rows(_packed(gone["doc"] % groups, gone), "group", "spans")
 
-    def remove(texts: pa.Table, gone: pa.Table) -> pa.Table:
-        spans = _records(gone["spans"], SPAN)
-        spans = spans[np.lexsort((spans["start"], spans["crc"], spans["doc"]))]
-        name = np.stack([spans["doc"], spans["crc"].astype(np.int64)], 1)
-        heads = np.flatnonzero(np.append(True, (name[1:] != name[:-1]).any(1))) if len(spans) else np.zeros(0, np.int64)
-        places = {tuple(name[a]): (a, b) for a, b in zip(heads.tolist(), [*heads[1:].tolist(), len(spans)], strict=False)}
-        removed, kept = [], []
-        for doc, text in zip(texts["doc"].to_pylist(), texts["text"].to_pylist(), strict=True):
-            a, b = places.get((doc, zlib.crc32(text)), (0, 0))
-            start, end = spans["start"][a:b], np.maximum.accumulate(spans["end"][a:b])
-            new = np.append(True, start[1:] > end[:-1])[: b - a]
-            start, end = start[new].tolist(), end[np.append(new[1:], True)[: b - a]].tolist()
-            removed.append([{"start": s, "end": e} for s, e in zip(start, end, strict=True)])
-            kept.append(b"".join(text[e:s] for e, s in zip([0, *end], [*start, len(text)], strict=True)))
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-        columns = [texts["doc_id"].cast(pa.int64()), texts["text"], pa.array(removed, pa.list_(span)), pa.array(kept, pa.binary())]
-        return pa.table(columns, names=["doc_id", "text", "spans", "kept"])
+        kinds = (pa.int64(), pa.binary(), pa.list_(span), pa.binary())
+        for texts in _beside(batches, SPAN):
+            rows = []
+            for doc_id, text, gone in texts:
+                gone = gone[np.argsort(gone["start"], kind="stable")]
+                start, end = gone["start"], np.maximum.accumulate(gone["end"])
+                new = np.append(True, start[1:] > end[:-1])[: len(gone)]
+                start, end = start[new].tolist(), end[np.append(new[1:], True)[: len(gone)]].tolist()
+                kept = b"".join(text[e:s] for e, s in zip([0, *end], [*start, len(text)], strict=True))
+                rows.append((doc_id, text, [{"start": s, "end": e} for s, e in zip(start, end, strict=True)], kept))
+            columns = list(zip(*rows, strict=True)) or [()] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["doc_id", "text", "spans", "kept"])
 
     found = docs.select("doc", "text").mapInArrow(find, "bucket long, stretches binary")
     settled = stored(found.repartition(partitions, "bucket").mapInArrow(settle, "group long, spans binary, asked binary"), "repeats")
-    texts = docs.withColumn("group", F.pmod("doc", F.lit(groups))).groupBy("group")
-    asked = settled.where("asked IS NOT NULL").select("group", "asked").groupBy("group")
-    snippets = texts.cogroup(asked).applyInArrow(fetch, "bucket long, stretches binary, bytes binary")
+    texts = docs.select(F.pmod("doc", F.lit(groups)).alias("group"), F.lit(1).alias("turn"), F.col("doc_id").cast("long"), "doc", "text")
+
+    def beside(records: DataFrame) -> DataFrame:
+        """Documents, each group of them after the packed records about it."""
+        nothing = F.lit(None).cast("long")
+        first = records.select("group", F.lit(0).alias("turn"), nothing.alias("doc_id"), nothing.alias("doc"), "records")
+        return texts.union(first).repartition(partitions, "group").sortWithinPartitions("group", "turn")
+
+    asked = settled.where("asked IS NOT NULL").select("group", F.col("asked").alias("records"))
+    snippets = beside(asked).mapInArrow(fetch, "bucket long, stretches binary, bytes binary")
     compared = snippets.repartition(partitions, "bucket").mapInArrow(compare, "group long, spans binary")
-    gone = settled.where("spans IS NOT NULL").select("group", "spans").union(compared).groupBy("group")
-    return texts.cogroup(gone).applyInArrow(remove, "doc_id long, text binary, spans array<struct<start:int,end:int>>, kept binary")
+    gone = settled.where("spans IS NOT NULL").select("group", "spans").union(compared).withColumnRenamed("spans", "records")
+    return beside(gone).mapInArrow(remove, "doc_id long, text binary, spans array<struct<start:int,end:int>>, kept binary")
+
+
+def _beside(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[Iterator[tuple[int, bytes, np.ndarray]]]:
+    """For each batch its documents as id, text and the records about them.
+
+    Only the records of one group of documents are held at a time.
+    """
+    group, packed, places, none = None, [], {}, np.zeros(0, kind)
+
+    def texts(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, np.ndarray]]:
+        nonlocal group, packed, places
+        for of, turn, doc_id, doc, text in zip(*batch.columns, strict=True):
+            if of.as_py() != group:
+                group, packed, places = of.as_py(), [], {}
+            if turn.as_py() == 0:
+                packed.append(text.as_py())
+                continue
+            if packed:
+                found = np.unique(np.concatenate([np.frombuffer(x, kind) for x in packed]))
+                found = found[np.lexsort((found["crc"], found["doc"]))]
+                heads = np.flatnonzero(np.append(True, (found["doc"][1:] != found["doc"][:-1]) | (found["crc"][1:] != found["crc"][:-1])))
+                names = zip(found["doc"][heads].tolist(), found["crc"][heads].tolist(), strict=True)
+                places, packed = dict(zip(names, np.split(found, heads[1:]), strict=True)), []
+            data = text.as_py()
+            yield doc_id.as_py(), data, places.get((doc.as_py(), zlib.crc32(data)), none)
+
+    for batch in batches:
+        yield texts(batch)
 
 
 def _rows(packed: Iterator[tuple[int, bytes]], number: str, name: str, *empty: str) -> pa.RecordBatch:
