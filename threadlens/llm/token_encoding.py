@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,7 +35,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 CHUNK_MASK = np.uint64((1 << 10) - 1)
-KEPT_BYTES = 32 << 20
+KEPT_BYTES = 8 << 20
 _SAFE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -48,7 +49,7 @@ class Encoder:
         self.bpe = tiktoken.Encoding(
             "ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)}
         )
-        self.chunks: dict[str, tuple[str, list[int] | None, str]] = {}
+        self.chunks: dict[str, tuple[str, array | None, str]] = {}
         self.kept = 0
 
     def plain(self, text: str) -> list[int]:
@@ -57,7 +58,7 @@ class Encoder:
             return self.bpe.encode(text, allowed_special="all")
         return self.bpe.encode_ordinary(text)
 
-    def chunk(self, chunk: str) -> tuple[str, list[int] | None, str]:
+    def chunk(self, chunk: str) -> tuple[str, array | None, str]:
         """Loose start, tokens and loose end of a chunk; no tokens if no place in it is safe."""
         known = self.chunks.get(chunk)
         if known is None:
@@ -68,27 +69,28 @@ class Encoder:
                 last = chunk.rfind(" ")
                 while not _SAFE.match(chunk, last):
                     last = chunk.rfind(" ", 0, last)
-                known = (chunk[: first.start()], self.plain(chunk[first.start() : last]), chunk[last:])
+                known = (chunk[: first.start()], array("i", self.plain(chunk[first.start() : last])), chunk[last:])
             self.kept += len(chunk)
             if self.kept > KEPT_BYTES:
                 self.chunks, self.kept = {}, len(chunk)
             self.chunks[chunk] = known
         return known
 
-    def encode(self, chunks: list[str]) -> list[int]:
+    def encode(self, chunks: list[str]) -> array:
         """The tokens of the chunks' joined text."""
-        out: list[int] = []
+        out = array("i")
         loose = ""
         for chunk in chunks:
             start, tokens, end = self.chunk(chunk)
             loose += start
             if tokens is not None:
-                out += self.plain(loose)
-                out += tokens
+                out.extend(self.plain(loose))
+                out.extend(tokens)
                 loose = end
-        return out + self.plain(loose)
+        out.extend(self.plain(loose))
+        return out
 
-    def encode_block(self, block: Block) -> list[list[int]]:
+    def encode_block(self, block: Block) -> list[array]:
         cuts = chunk_cuts(block)
         bounds = np.searchsorted(cuts, block.offsets)
         rows = []
@@ -129,8 +131,7 @@ def encode(docs: DataFrame, ranks: str, text: str = "text") -> DataFrame:
     def run(block: Block) -> list:
         rows = encoder(ranks).encode_block(block)
         ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-        flat = np.fromiter((t for row in rows for t in row), np.int32, int(ends[-1]))
-        return [pa.ListArray.from_arrays(ends, flat)]
+        return [pa.ListArray.from_arrays(ends, np.concatenate([np.frombuffer(row, np.int32) for row in rows]))]
 
     return with_text_results(docs, text, result, run)
 
