@@ -132,6 +132,8 @@ def _spans(found: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 def _packed(by: np.ndarray, records: np.ndarray) -> Iterator[tuple[int, bytes]]:
     """The records of each number in ``by`` as bytes."""
+    if not len(by):
+        return
     order = np.argsort(by, kind="stable")
     by, records = by[order], records[order]
     heads = np.flatnonzero(np.diff(by, prepend=-1))
