@@ -91,7 +91,7 @@ def test_benchmark_windows_match_brute_force(spark, docs, texts, none):
     items = [("a", " ".join(passage.split()[5:30])), ("b", "short LINE"), ("c", None), ("d", ""), ("b", "short line"), (None, "spaces and")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-    lowered = lambda t: word.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), t or ""))
+    lowered = lambda t: word.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), t or ""))
     for slices in (1 << 20, 40):
         for row in decontamination.find_contamination(docs, benchmark, slice_bytes=slices).collect():
             words, hit, ids = lowered(row.text), set(), set()
@@ -245,7 +245,7 @@ def test_reads_unite_near_ranges():
     places = [("a", 0, 10), ("a", 10, 5), ("a", 10_000_000, 5), ("b", 3, 4)]
     assert [(n, s, e, len(x)) for n, s, e, x in warc.byte_ranges(places)] == [
         ("a", 0, 15, 2), ("a", 10_000_000, 10_000_005, 1), ("b", 3, 7, 1),
-    ]
+    ]
 
 
 ARTICLE = [prose(40, k).capitalize() + "." for k in range(4)]

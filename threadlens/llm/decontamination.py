@@ -124,7 +124,7 @@ def find_contamination(
     for k in range(slices):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == k) if slices > 1 else items
         known = context.broadcast(WindowSet([tuple(r) for r in part.collect()], window))
-        scan = lambda block, known=known: known.value.scan(block)
+        scan = lambda block, known=known: known.value.scan(block)
         if k == 0:
             docs = with_text_results(docs, text, CONTAMINATION, scan)
             continue

@@ -40,7 +40,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
     "th": {"td", "th"}, "option": {"option"}, "tbody": {"thead", "tbody", "tr", "td", "th"},
-}
+}
 # Words in a class or id that name a part outside the article.
 PARTS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|"
@@ -133,7 +133,7 @@ def path_scores(blocks: list[tuple[_Element, str, int]]) -> dict[str, float]:
         sums[element.path] += (1, len(text), len(_MARKS.findall(text)), links)
     text_ratio = np.array([sums[e.path][1] / sums[e.path][0] for e, _, _ in blocks])
     mark_ratio = np.array([1 + sums[e.path][2] / sums[e.path][0] for e, _, _ in blocks])
-    smooth = lambda x: np.convolve(np.pad(x, 1, "edge"), [0.25, 0.5, 0.25], "valid")
+    smooth = lambda x: np.convolve(np.pad(x, 1, "edge"), [0.25, 0.5, 0.25], "valid")
     fused = smooth(text_ratio) * smooth(mark_ratio)
     scores: dict[str, list[float]] = defaultdict(list)
     for (element, _, _), score in zip(blocks, fused, strict=True):

@@ -53,7 +53,7 @@ def with_signatures(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
 
     def hashes(k: int, _: str) -> Column:
         words = F.col(f"_words_{k}")
-        run = lambda i: F.xxhash64(*[F.get(words, i + j) for j in range(SHINGLE_WORDS)])
+        run = lambda i: F.xxhash64(*[F.get(words, i + j) for j in range(SHINGLE_WORDS)])
         last = F.greatest(F.size(words) - SHINGLE_WORDS, F.lit(0))
         found = F.transform(F.sequence(F.lit(0), last), run)
         return F.when(F.size(words) > 0, F.sort_array(found)).otherwise(F.array().cast("array<long>"))
@@ -113,8 +113,8 @@ def in_ranges(docs: DataFrame, ranges: int) -> DataFrame:
     # Two levels, so that a row is compared with about twice the root of the number of cuts.
     width = max(1, int(len(cuts) ** 0.5))
     groups = [cuts[k : k + width] for k in range(0, len(cuts), width)] or [[]]
-    below = lambda values: F.size(F.filter(values, lambda c: c <= F.col("doc_id")))
-    literal = lambda values: f"array({','.join(f'{v}L' for v in values)})"
+    below = lambda values: F.size(F.filter(values, lambda c: c <= F.col("doc_id")))
+    literal = lambda values: f"array({','.join(f'{v}L' for v in values)})"
     group = F.greatest(below(F.expr(literal([g[0] for g in groups if g])).cast("array<long>")) - 1, F.lit(0))
     inner = F.get(F.expr(f"array({','.join(map(literal, groups))})").cast("array<array<long>>"), group)
     placed = F.coalesce(group * width + below(inner), F.lit(0))

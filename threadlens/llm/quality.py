@@ -31,7 +31,7 @@ FEATURES = (
     "log_words", "word_length", "upper_share", "digit_share", "symbol_share", "stop_share", "non_ascii_share",
     "symbol_word_share", "bare_symbol_share", "repeated_next_share", "distinct_share", "repeated_line_share",
     "log_line_words", "shouted_word_share", "worst_symbol_line", "worst_repeat_line",
-)
+)
 
 _ANY = np.ones(256, bool)
 _ANY[[9, 10, 11, 12, 13, 32]] = False
@@ -54,7 +54,7 @@ def features(block: Block) -> np.ndarray:
     counts = np.bincount(of_byte * 8 + classes, minlength=n * 8).reshape(n, 8)
     start, end, row = word_bounds(block, _ANY)
     words = np.bincount(row, minlength=n)
-    per_word = lambda flags, rows=row, total=words: np.bincount(rows, flags, len(total)) / np.maximum(total, 1)
+    per_word = lambda flags, rows=row, total=words: np.bincount(rows, flags, len(total)) / np.maximum(total, 1)
     hashes = RangeHashes(BYTE_VALUES[block.data])
     word = hashes(start, end)
     last = classes[end - 1] if len(end) else np.zeros(0, np.uint8)

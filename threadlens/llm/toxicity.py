@@ -46,13 +46,13 @@ NEAR_WORDS = 5
 SECOND_PERSON = (
     "you", "your", "yours", "yourself", "du", "dich", "dir", "dein", "deine", "ihr", "euch",
     "tu", "toi", "te", "ton", "ta", "vous", "votre", "tú", "ti", "usted", "ustedes", "vosotros",
-)
+)
 
 FEATURES = (
     "log_words", "strongest", "second_strongest", "weight_density", "hit_density", "strong_density", "log_strong",
     "distinct_strong", "second_person_near", "second_person_density", "capital_share", "shout_share",
     "exclamation_share", "symbol_share", "obfuscated_share",
-)
+)
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(ord("a"), ord("z") + 1), *range(128, 256)]] = True
@@ -135,13 +135,13 @@ def features(block: Block, lexicon: Lexicon, folds: np.ndarray | None = None) ->
     near = seen[np.minimum(at + NEAR_WORDS + 1, len(row))] - seen[np.maximum(at - NEAR_WORDS, 0)] > 0
     size = np.diff(block.offsets)
     of_byte, chars = np.repeat(np.arange(n), size), np.maximum(size, 1)
-    share = lambda flags: np.bincount(of_byte[flags], minlength=n) / chars
+    share = lambda flags: np.bincount(of_byte[flags], minlength=n) / chars
     capital, symbol = _CAPITAL[block.data], _SYMBOL[block.data]
     # A word is obfuscated where one symbol or digit stands between two letters.
     inside = np.zeros(len(row), bool)
     inside[:-1] = (start[1:] - end[:-1] == 1) & (row[1:] == row[:-1])
     inside[:-1] &= (low.data[np.minimum(end[:-1], len(low.data) - 1)] > 32) if len(row) else True
-    total = lambda x: np.bincount(row, x, n)
+    total = lambda x: np.bincount(row, x, n)
     return np.stack(
         [
             np.log1p(many),

@@ -67,7 +67,7 @@ def parse_record(record: bytes) -> dict:
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     block = rest[: int(fields["Content-Length"])]
     http, _, payload = block.partition(b"\r\n\r\n")
-    number = lambda name: int(fields[name][len("<urn:page:") : -1]) if fields.get(name, "None>")[-5:] != "None>" else None
+    number = lambda name: int(fields[name][len("<urn:page:") : -1]) if fields.get(name, "None>")[-5:] != "None>" else None
     revisit = fields["WARC-Type"] == "revisit"
     return {
         "page_id": number("WARC-Record-ID"),
