@@ -26,7 +26,12 @@ def timestamp_key_text(ts: Column) -> Column:
 
 def decimal_key_text(dec: Column) -> Column:
     """Plain text of a decimal(38,9) with exactly nine decimals, e.g. 0.630000000."""
-    return dec.cast("decimal(38,9)").cast("string")
+    exact = F.abs(dec.cast("decimal(38,9)"))
+    whole = F.floor(exact)
+    billionths = ((exact % 1).cast("decimal(10,9)") * 1_000_000_000).cast("long").cast("string")
+    sign = F.when(dec.cast("decimal(38,9)") < 0, F.lit("-")).otherwise(F.lit(""))
+    # Casting a small decimal to a string gives an exponent in some sessions.
+    return F.concat(sign, whole.cast("string"), F.lit("."), F.lpad(billionths, 9, "0"))
 
 
 def surrogate_key(*parts: Column) -> Column:
@@ -39,4 +44,5 @@ def row_digest(*cols: Column) -> Column:
     structs compared whole) get equal digests.  Grouping or de-duplicating on
     the 64-character digest instead of the full row keeps long text out of
     shuffles and state."""
-    return F.sha2(F.to_json(F.struct(*cols)), 256)
+    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}  # JSON keeps milliseconds by default
+    return F.sha2(F.to_json(F.struct(*cols), exact), 256)

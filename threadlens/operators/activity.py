@@ -301,19 +301,10 @@ def community_author_overlap(post_feed: DataFrame, comment_feed: DataFrame) -> D
     ac = _author_communities(post_feed, comment_feed)
     sizes = ac.groupBy("community").agg(F.count(F.lit(1)).alias("n_authors"))
     lists = ac.groupBy("author").agg(F.array_sort(F.collect_list("community")).alias("cs"))
-    pairs = lists.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "cs",
-                    lambda a, i: F.transform(
-                        F.slice("cs", i + 2, F.greatest(F.size("cs") - i - 1, F.lit(0))),
-                        lambda b: F.struct(a.alias("community_a"), b.alias("community_b")),
-                    ),
-                )
-            )
-        ).alias("p")
-    ).select("p.community_a", "p.community_b")
+    # Two explodes, so that pairs stream out row by row and no row holds them all.
+    firsts = lists.select("cs", F.posexplode("cs").alias("i", "community_a"))
+    rest = F.slice("cs", F.col("i") + 2, F.size("cs"))
+    pairs = firsts.select("community_a", F.explode(rest).alias("community_b"))
     shared = pairs.groupBy("community_a", "community_b").agg(F.count(F.lit(1)).cast("long").alias("shared_authors"))
     sa = sizes.select(F.col("community").alias("community_a"), F.col("n_authors").alias("na"))
     sb = sizes.select(F.col("community").alias("community_b"), F.col("n_authors").alias("nb"))

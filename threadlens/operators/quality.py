@@ -79,7 +79,11 @@ def comment_feed_rules(comment_feed: DataFrame, post_feed: DataFrame) -> DataFra
     )
     rows = comment_feed.join(
         bounded_broadcast(unknown), comment_feed["submission_id"].eqNullSafe(F.col("unknown_post")), "left"
-    ).join(parents, comment_feed["parent_comment_id"] == parents["parent_id"], "left")
+    )
+    # Top-level comments have no parent.  A key made from their own id, which no
+    # comment has, spreads them over all tasks instead of sending them to one.
+    parent_key = F.coalesce(comment_feed["parent_comment_id"], F.concat(F.lit("\u0000"), comment_feed["id"]))
+    rows = rows.join(parents, parent_key == parents["parent_id"], "left")
     has_parent = F.col("parent_comment_id").isNotNull()
     parent_found = F.col("parent_id").isNotNull()
     return rows.select(

@@ -115,8 +115,8 @@ def controversial_posts(
     per_post = _comment_scores_per_post(fact_comment).select(
         "submission_id",
         "n_labeled",
-        (F.col("n_pos") / F.col("n_labeled")).alias("positive_share"),
-        (F.col("n_neg") / F.col("n_labeled")).alias("negative_share"),
+        F.try_divide("n_pos", "n_labeled").alias("positive_share"),
+        F.try_divide("n_neg", "n_labeled").alias("negative_share"),
     )
     kept = per_post.where(
         (F.col("n_labeled") >= min_labeled)

@@ -48,10 +48,14 @@ def select_run_comments(
     post's URL, as the snapshot format defines it.  The selected posts (at
     most ``cap``) are broadcast after a bounded count proves them small.
     """
-    comments = latest_fetch(visible_at(comment_feed, as_of))
+    posts = bounded_broadcast(run_posts.select("submission_id", F.col("submission_url").alias("comment_url")))
+    # Only comments that some fetch places under a selected post are reduced to
+    # their latest fetch; that fetch then decides where the comment belongs.
+    visible = visible_at(comment_feed, as_of)
+    candidates = visible.join(posts, "submission_id", "left_semi").select("id").distinct()
+    comments = latest_fetch(visible.join(candidates, "id", "left_semi"))
     if not include_replies:
         comments = comments.where(F.col("parent_comment_id").isNull())
-    posts = bounded_broadcast(run_posts.select("submission_id", F.col("submission_url").alias("comment_url")))
     joined = comments.join(posts, "submission_id")
     return joined.select(
         "submission_id",

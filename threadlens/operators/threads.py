@@ -64,21 +64,18 @@ def _jump(state: DataFrame, payload: list[str]) -> DataFrame:
     return finished.unionByName(stepped)
 
 
-def resolve_depths(nodes: DataFrame, payload: list[str] | None = None, max_rounds: int = 64) -> DataFrame:
+def resolve_depths(nodes: DataFrame, payload: list[str] | None = None) -> DataFrame:
     """(payload..., id, depth, root_comment_id) for nodes ``(id, parent_comment_id, payload...)``
     with unique ids.  Payload columns ride along unchanged, so callers need
     not join the result back to the nodes.
 
-    ``max_rounds`` only bounds runaway input: 64 doubling rounds reach chains
-    far longer than any table can hold.
+    Rounds end when nothing is open or a round settles no comment.
     """
     payload = list(payload or [])
     ensure_checkpoint_dir(nodes.sparkSession)
     state = _initial_state(nodes, payload).checkpoint()
     open_count = state.where(~F.col("done")).count()
-    for _ in range(max_rounds):
-        if open_count == 0:
-            break
+    while open_count:
         state = _jump(state, payload).checkpoint()
         still_open = state.where(~F.col("done")).count()
         if still_open == open_count:

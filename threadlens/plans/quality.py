@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadlens.operators import quality
 from threadlens.session import new_run_dir
@@ -25,12 +26,16 @@ def _validate(
         lake.write_parquet(quality.quarantine_rows(flagged, rules, columns), f"{out}/quarantine")
     finally:
         flagged.unpersist()
-    return spark.read.parquet(f"{out}/quarantine").select(*keep, "rule").distinct()
+    found = spark.read.parquet(f"{out}/quarantine")
+    others = [F.min(c).alias(c) for c in keep if c not in ("id", "fetched_at")]
+    found = found.groupBy("id", "fetched_at", "rule").agg(*others) if others else found.select(*keep, "rule").distinct()
+    return found.select(*keep, "rule")
 
 
 def comment_feed_validation(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split comment feed rows into a clean table and a quarantine table with the
-    broken rule; returns the quarantined (id, fetched_at, submission_id, rule)."""
+    broken rule; returns one row per quarantined (id, fetched_at, rule), with the smallest
+    submission_id if rows differ in it."""
     feed = tables.comment_feed(spark, tables_dir)
     flagged = quality.comment_feed_rules(feed, tables.post_feed(spark, tables_dir))
     return _validate(

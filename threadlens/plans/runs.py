@@ -31,7 +31,7 @@ from threadlens.operators import quality
 from threadlens.operators.latest import latest_by
 from threadlens.operators.runs import select_run_comments, select_run_posts, tag_run
 from threadlens.operators.sentiment_reports import score_run_texts
-from threadlens.operators.staging import stg_comments, stg_sentiments, stg_submissions
+from threadlens.operators.staging import publish_view, stg_comments, stg_sentiments, stg_submissions
 from threadlens.session import ensure_checkpoint_dir, new_run_dir
 from threadlens.sources import lake, schemas, tables
 
@@ -231,7 +231,7 @@ FACT_DEPENDENCIES = {
 
 
 def build_facts(spark: SparkSession, warehouse_dir: str, dedupe: bool = True, staged=None) -> DataFrame:
-    """Test the staging keys, then rebuild the facts from the warehouse raw tables.
+    """Publish the staging views, test their keys, then rebuild the facts from the warehouse raw tables.
 
     A NULL staging key stops the facts built from that view; the other facts
     are still rebuilt, then the failure is raised.  Returns the engagement
@@ -246,6 +246,8 @@ def build_facts(spark: SparkSession, warehouse_dir: str, dedupe: bool = True, st
         "stg_comments": stg_comments(comms),
         "stg_sentiments": stg_sentiments(sents),
     }
+    for model, view in views.items():
+        publish_view(view, model)
     failures = quality.key_null_failures(views["stg_submissions"], views["stg_comments"], views["stg_sentiments"])
     failed = {r["model"]: r["failures"] for r in failures.where(F.col("failures") > 0).collect()}
     builds = {
@@ -302,13 +304,19 @@ def daily_run(
 
 
 def merge_run_into_fact_submission(
-    spark: SparkSession, fact_dir: str, run_submissions: DataFrame, run_sentiments: DataFrame
+    spark: SparkSession,
+    fact_dir: str,
+    run_submissions: DataFrame,
+    run_sentiments: DataFrame,
+    earlier_sentiments: DataFrame | None = None,
 ) -> DataFrame:
     """Merge one newly loaded run into the stored post fact, keyed by submission_id.
 
     Posts of the run replace their stored rows and new posts are inserted;
     the run's post sentiment replaces the stored sentiment of its post
-    (whether or not the post itself is in the run).  Only the creation-day
+    (whether or not the post itself is in the run).  A post that is new to the
+    fact may have been scored in an earlier run; ``earlier_sentiments`` (the raw
+    sentiment rows of those runs) supplies that score.  Only the creation-day
     partitions that hold a changed post are rewritten; the merged rows are
     checkpointed first, so the rewrite never reads the files it replaces.
     Merging the same run twice gives the same fact.
@@ -321,6 +329,12 @@ def merge_run_into_fact_submission(
         T.StructType(schemas.FACT_SUBMISSION.fields + [schemas.DAY_PARTITION])
     ).parquet(fact_dir)
     new_posts = stg_submissions(latest_by(run_submissions, ["submission_id"], ["run_id"]))
+    if earlier_sentiments is not None:
+        first_seen = new_posts.select("submission_id").join(stored.select("submission_id"), "submission_id", "left_anti")
+        scored_before = earlier_sentiments.join(
+            first_seen, earlier_sentiments["reddit_obj_id"] == first_seen["submission_id"], "left_semi"
+        )
+        run_sentiments = run_sentiments.unionByName(scored_before)
     new_sents = fact_ops.sentiments_of_type(run_sentiments, "submission", dedupe=True)
     touched = new_posts.select("submission_id").unionByName(
         new_sents.select(F.col("reddit_obj_id").alias("submission_id"))
@@ -351,10 +365,14 @@ def merge_run_into_fact_submission(
     days = old_days.unionByName(changed.select("created_date")).distinct()
     kept = stored.join(days, "created_date", "left_semi").join(touched, "submission_id", "left_anti")
     rewrite = kept.select(*cols, "created_date").unionByName(changed.select(*cols, "created_date")).checkpoint()
+    # Days whose last post moved to another day; a merge touches few days.
+    emptied = [d[0] for d in old_days.distinct().join(rewrite, "created_date", "left_anti").collect() if d[0] is not None]
     laid_out = rewrite.repartitionByRange("created_date", "sentiment_label", "post_id").sortWithinPartitions(
         "created_date", "sentiment_label"
     )
     laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("created_date").parquet(
         fact_dir
     )
+    for day in emptied:
+        lake.replace_partition(rewrite.select(*cols).limit(0), fact_dir, {"created_date": day.isoformat()})
     return lake.read_day_partitioned(spark, fact_dir, schemas.FACT_SUBMISSION)

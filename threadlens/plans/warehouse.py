@@ -11,7 +11,8 @@ from threadlens.functions.time import as_utc
 from threadlens.operators import facts as fact_ops
 from threadlens.operators import quality
 from threadlens.operators.latest import latest_snapshot
-from threadlens.operators.staging import publish_view, stg_comments, stg_sentiments, stg_submissions
+from threadlens.operators.staging import STAGING, publish_view, stg_comments, stg_sentiments, stg_submissions
+from threadlens.plans.runs import FACT_DEPENDENCIES, StagingKeyTestFailed
 from threadlens.session import new_run_dir
 from threadlens.sources import lake, schemas, tables
 
@@ -49,6 +50,16 @@ def staging_key_uniqueness(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _test_keys(spark: SparkSession, tables_dir: str, fact: str) -> None:
+    """Raise an error if a staging view that ``fact`` is built from has a NULL key."""
+    views = {"stg_submissions": stg_submissions_view, "stg_comments": stg_comments_view, "stg_sentiments": stg_sentiments_view}
+    for model in FACT_DEPENDENCIES[fact]:
+        key = F.col(STAGING[model][1])
+        nulls = views[model](spark, tables_dir).where(key.isNull()).count()
+        if nulls:
+            raise StagingKeyTestFailed(f"{model}: {nulls} NULL keys")
+
+
 def _fact_dir(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{output_dir.rstrip('/')}/{name}" if output_dir else new_run_dir(spark, name)
 
@@ -56,7 +67,8 @@ def _fact_dir(spark: SparkSession, output_dir: str | None, name: str) -> str:
 def fact_submission(
     spark: SparkSession, tables_dir: str, dedupe: bool = True, output_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the post fact, partitioned by creation day and clustered by label."""
+    """Test its keys, then rebuild the post fact, partitioned by creation day and clustered by label."""
+    _test_keys(spark, tables_dir, "fact_submission")
     df = fact_ops.fact_submission(
         tables.raw_submissions(spark, tables_dir), tables.raw_sentiments(spark, tables_dir), dedupe
     )
@@ -68,7 +80,8 @@ def fact_submission(
 def fact_comment(
     spark: SparkSession, tables_dir: str, dedupe: bool = True, output_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the comment fact, partitioned by creation day and clustered by label."""
+    """Test its keys, then rebuild the comment fact, partitioned by creation day and clustered by label."""
+    _test_keys(spark, tables_dir, "fact_comment")
     df = fact_ops.fact_comment(tables.raw_comments(spark, tables_dir), tables.raw_sentiments(spark, tables_dir), dedupe)
     path = _fact_dir(spark, output_dir, "fact_comment")
     lake.write_day_partitioned(df, path, "comment_created_time", "sentiment_label")
@@ -78,7 +91,8 @@ def fact_comment(
 def fact_engagement(
     spark: SparkSession, tables_dir: str, dedupe: bool = True, output_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the engagement fact in full; readers order by submission_id."""
+    """Test its keys, then rebuild the engagement fact in full; readers order by submission_id."""
+    _test_keys(spark, tables_dir, "fact_engagement")
     df = fact_ops.fact_engagement(tables.raw_submissions(spark, tables_dir), tables.raw_comments(spark, tables_dir), dedupe)
     path = _fact_dir(spark, output_dir, "fact_engagement")
     lake.write_parquet(df, path)

@@ -5,7 +5,7 @@ can reach.  On a cluster that is the folder named by ``spark.checkpoint.dir``;
 we read it from the session and never invent a machine-local folder when it
 is set.  Only when it is unset (a local session, a test) do we fall back to a
 folder under the session's warehouse directory, which is the location Spark
-itself uses for managed tables.
+itself uses for managed tables.  On any other master an unset folder is an error.
 """
 
 from __future__ import annotations
@@ -41,6 +41,8 @@ def scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
     if root:
         return root.rstrip("/")
+    if not spark.conf.get("spark.master", "local").startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/")
     root = f"{warehouse}/{_FALLBACK_SUBDIR}"
     try:

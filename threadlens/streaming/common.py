@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,8 +16,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep large operator state on local disk (RocksDB) rather than in the JVM
     heap, unless the session already chose a state store."""
     key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+    if key not in spark.conf.getAll:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
@@ -39,13 +36,16 @@ def file_stream(
 def table_stream(
     spark: SparkSession, tables_dir: str, name: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream a table of a tables folder: its dataset folder, or its single
-    ``<name>.parquet`` file picked out of the folder by a glob filter."""
-    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    local = "://" not in path or path.startswith("file:")
-    if local and not os.path.isdir(path.removeprefix("file:")):
-        return file_stream(spark, tables_dir, schema, glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger)
-    return file_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
+    """Stream a table of a tables folder, whether it is a dataset folder or a single file.
+
+    A file stream accepts a single file only through a path pattern, so the
+    last letter of the name is written as one.  A missing table is an error.
+    """
+    ensure_utc(spark)
+    root = tables_dir.rstrip("/")
+    spark.read.schema(schema).parquet(f"{root}/{name}.parquet")
+    pattern = f"{root}/{name[:-1]}[{name[-1]}].parquet"
+    return file_stream(spark, pattern, schema, max_files_per_trigger=max_files_per_trigger)
 
 
 def run_available(writer: DataStreamWriter, checkpoint_dir: str) -> None:

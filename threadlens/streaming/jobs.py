@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from threadlens.functions.keys import row_digest
 from threadlens.functions.labels import NEGATIVE, POSITIVE
 from threadlens.functions.time import epoch_to_timestamp
 from threadlens.operators.feed_state import community_of
@@ -75,7 +76,7 @@ def dedup_feed(stream: DataFrame, sink_dir: str, checkpoint_dir: str) -> None:
     """
     use_rocksdb_state(stream.sparkSession)
     cols = stream.columns
-    keyed = stream.withColumn(ROW_KEY, F.sha2(F.to_json(F.struct(*cols)), 256))
+    keyed = stream.withColumn(ROW_KEY, row_digest(*cols))
     distinct_rows = keyed.dropDuplicates([ROW_KEY]).select(*cols)
     run_available(distinct_rows.writeStream.format("parquet").option("path", sink_dir), checkpoint_dir)
 
