@@ -208,12 +208,13 @@ def learn_lexicon(rows: DataFrame) -> Lexicon:
     common = toxic.groupBy("stem").agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("fold", "n"))).alias("by"))
     common = common.where(F.col("n") >= LEAST_TOXIC_DOCUMENTS)
     common = common.select("stem", *[F.coalesce(F.col("by")[F.lit(f).cast("long")], F.lit(0)).alias(str(f)) for f in range(labelled.FOLDS)])
-    table = common.toPandas().sort_values("stem")
-    stem, hits = table["stem"].to_numpy(np.int64), table.drop(columns="stem").to_numpy(float)
+    table = common.toArrow().sort_by("stem")
+    stem = table["stem"].to_numpy()
+    hits = np.stack([table[str(f)].to_numpy() for f in range(labelled.FOLDS)], 1).astype(float)
     others = _stem_counts(rows.where("label = 0"), stem).groupBy("stem", "fold").agg(F.sum("documents").alias("n"))
     clean = np.zeros_like(hits)
-    found = others.toPandas()
-    clean[np.searchsorted(stem, found["stem"]), found["fold"]] = found["n"]
+    found = others.toArrow()  # compact: rows as Python objects would take many times the memory
+    clean[np.searchsorted(stem, found["stem"].to_numpy()), found["fold"].to_numpy()] = found["n"].to_numpy()
     weights = np.zeros((labelled.FOLDS, len(stem)))
     for out in range(labelled.FOLDS):  # fold 0 holds no training document, so row 0 leaves nothing out
         used = [f for f in range(labelled.FOLDS) if f != out]
@@ -287,10 +288,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAININ
                     names=["doc_id", "label", "fold", "values"],
                 )
 
-    table = rows.mapInArrow(measure, "doc_id string, label int, fold int, values array<double>").toPandas()
-    table = table.sort_values("doc_id")
-    values = np.array(table["values"].tolist()).reshape(-1, len(FEATURES))
-    label, fold = table["label"].to_numpy(float), table["fold"].to_numpy()
+    table = rows.mapInArrow(measure, "doc_id string, label int, fold int, values array<double>").toArrow()
+    table = table.sort_by("doc_id")
+    values = pc.list_flatten(table["values"]).to_numpy().reshape(-1, len(FEATURES))
+    label, fold = table["label"].to_numpy().astype(float), table["fold"].to_numpy()
     edges = boosting.bin_edges(values)
     bins = boosting.to_bins(values, edges)
     share = (label.sum() + 0.5) / (len(label) + 1)
