@@ -51,3 +51,14 @@ def test_compacted_comment_state_reads_the_same(spark, odd_dir, tmp_out):
     before = sorted(rows_of_spark(feeds.comment_state_latest(spark, odd_dir, state_dir=folder)), key=str)
     assert jobs.compact_comment_state(spark, folder) == 0
     assert sorted(rows_of_spark(jobs.comment_state_table(spark, folder)), key=str) == before
+
+
+def test_state_tables_hold_one_row_per_id_however_often_they_are_updated(spark, odd_dir, tmp_out):
+    from threadlens.streaming import jobs
+    from threadlens.streaming.common import read_current
+
+    for _ in range(3):
+        posts = feeds.post_state_latest(spark, odd_dir, state_dir=f"{tmp_out}/posts")
+    stored = read_current(spark, f"{tmp_out}/posts", jobs.POST_STATE)
+    assert stored.count() == stored.select("id").distinct().count() == posts.count()
+    check(posts, odd_dir, reference_sql("post_state_latest"))

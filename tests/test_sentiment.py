@@ -13,6 +13,8 @@ JOBS = {
     "top_sentiment_words": sentiment.top_sentiment_words,
     "scorer_agreement": sentiment.scorer_agreement,
     "sentiment_by_community_week": sentiment.sentiment_by_community_week,
+    "mood_shift_alerts": sentiment.mood_shift_alerts,
+    "trending_terms": sentiment.trending_terms,
 }
 
 # A small lexicon for worked examples; odd entries stand for common fragments.

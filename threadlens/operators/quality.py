@@ -57,12 +57,6 @@ def _created_after_fetch() -> Column:
     return F.col("created_utc") > F.unix_micros(F.col("fetched_at")) / F.lit(1_000_000.0)
 
 
-def _failed_rules(rows: DataFrame, rules: dict[str, Column], keep: list[str]) -> DataFrame:
-    """One row per (row, failing rule): ``keep`` columns plus ``rule``."""
-    flagged = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules.items()])
-    return rows.select(*keep, F.explode(F.array_compact(flagged)).alias("rule"))
-
-
 def comment_feed_rules(comment_feed: DataFrame, post_feed: DataFrame) -> DataFrame:
     """Every comment feed row with one boolean column per feed rule it breaks.
 
@@ -107,17 +101,12 @@ COMMENT_RULES = ["missing_post", "created_after_fetch", "self_parent", "missing_
 POST_RULES = ["created_after_fetch", "blank_title", "negative_votes", "bad_url", "id_conflict"]
 
 
-def quarantine_rows(flagged: DataFrame, rules: list[str], keep: list[str]) -> DataFrame:
-    """Distinct (keep..., rule) for every broken rule of every flagged row."""
-    return _failed_rules(flagged, {r: F.col(r) for r in rules}, keep).distinct()
-
-
-def clean_rows(flagged: DataFrame, rules: list[str], columns: list[str]) -> DataFrame:
-    """Rows that break no rule, with their original columns."""
-    ok = F.lit(True)
-    for r in rules:
-        ok = ok & ~F.col(r)
-    return flagged.where(ok).select(*columns)
+def by_outcome(flagged: DataFrame, rules: list[str], columns: list[str]) -> DataFrame:
+    """``columns`` with ``rule`` and ``outcome``: a row that breaks no rule once, as
+    ``clean``; any other once for each rule it breaks, as ``quarantine``."""
+    broken = F.array_compact(F.array(*[F.when(F.col(r), F.lit(r)) for r in rules]))
+    outcome = F.when(F.col("rule").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    return flagged.select(*columns, F.explode_outer(broken).alias("rule")).withColumn("outcome", outcome)
 
 
 def post_feed_rules(post_feed: DataFrame) -> DataFrame:

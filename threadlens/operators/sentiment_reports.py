@@ -80,18 +80,21 @@ def scorer_agreement(
     )
 
 
+def scored_comments(comment_feed: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Every comment's latest fetch (comment_id, submission_id, created_utc) with its lexicon score."""
+    keys = ["comment_id", "submission_id", "created_utc"]
+    comments = latest_comments(comment_feed, ["submission_id", "created_utc", "body"]).withColumnRenamed("id", "comment_id")
+    # All columns ride along as keys, so the scores need no join back to their comments.
+    return score_texts(comments.select(*keys, "body"), keys, "body", lexicon)
+
+
 def sentiment_by_community_week(post_feed: DataFrame, comment_feed: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Weekly comment sentiment per community from the lexicon scores."""
-    comments = latest_comments(comment_feed, ["submission_id", "created_utc", "body"]).select(
-        F.col("id").alias("comment_id"), "submission_id", "created_utc", "body"
-    )
-    scores = score_texts(comments.select("comment_id", "body"), ["comment_id"], "body", lexicon)
+    scored = scored_comments(comment_feed, lexicon)
     week = iso_week_monday(epoch_to_timestamp(F.col("created_utc"))).alias("week")
     # Reduce per (post, week) before meeting the post communities.
     per_post = (
-        comments.drop("body")
-        .join(scores, "comment_id")
-        .groupBy("submission_id", week)
+        scored.groupBy("submission_id", week)
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.sum("sentiment_score").alias("total"),

@@ -26,6 +26,7 @@ def post_state_latest(spark: SparkSession, tables_dir: str, state_dir: str | Non
     state = state_dir.rstrip("/") if state_dir else new_run_dir(spark, "post_state")
     delta = state_jobs.post_state_delta(tables.post_feed(spark, tables_dir))
     write_batch(delta, state, state_jobs.next_batch_id(spark, state))
+    state_jobs.compact_post_state(spark, state)
     return state_jobs.post_state_table(spark, state)
 
 
@@ -38,6 +39,7 @@ def comment_state_latest(spark: SparkSession, tables_dir: str, state_dir: str |
     state = state_dir.rstrip("/") if state_dir else new_run_dir(spark, "comment_state")
     delta = state_jobs.comment_state_delta(tables.comment_feed(spark, tables_dir))
     write_batch(delta, state, state_jobs.next_batch_id(spark, state))
+    state_jobs.compact_comment_state(spark, state)
     return state_jobs.comment_state_table(spark, state)
 
 

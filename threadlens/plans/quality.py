@@ -4,10 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from threadlens.operators import quality
 from threadlens.session import new_run_dir
-from threadlens.sources import lake, tables
+from threadlens.sources import lake, schemas, tables
+
+
+def _outcome(spark: SparkSession, folder: str, outcome: str, feed_schema: T.StructType) -> DataFrame:
+    added = [T.StructField("rule", T.StringType()), T.StructField("outcome", T.StringType())]
+    rows = spark.read.schema(T.StructType(feed_schema.fields + added)).parquet(folder)
+    return rows.where(F.col("outcome") == outcome).drop("outcome")
 
 
 def _validate(
@@ -20,13 +27,9 @@ def _validate(
     output_dir: str | None,
 ) -> DataFrame:
     out = output_dir.rstrip("/") if output_dir else new_run_dir(spark, name)
-    flagged = flagged.persist()
-    try:
-        lake.write_parquet(quality.clean_rows(flagged, rules, columns), f"{out}/clean")
-        lake.write_parquet(quality.quarantine_rows(flagged, rules, columns), f"{out}/quarantine")
-    finally:
-        flagged.unpersist()
-    found = spark.read.parquet(f"{out}/quarantine")
+    # One pass over the feed writes both outcomes, each to its own partition.
+    lake.write_parquet(quality.by_outcome(flagged, rules, columns), out, partition_by=["outcome"])
+    found = _outcome(spark, out, "quarantine", flagged.select(*columns).schema)
     others = [F.min(c).alias(c) for c in keep if c not in ("id", "fetched_at")]
     found = found.groupBy("id", "fetched_at", "rule").agg(*others) if others else found.select(*keep, "rule").distinct()
     return found.select(*keep, "rule")
@@ -74,6 +77,8 @@ def feed_raw_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.feed_raw_reconciliation(tables.raw_submissions(spark, tables_dir), tables.post_feed(spark, tables_dir))
 
 
-def clean_feed_rows(spark: SparkSession, validation_dir: str) -> DataFrame:
+def clean_feed_rows(
+    spark: SparkSession, validation_dir: str, feed_schema: T.StructType = schemas.COMMENT_FEED
+) -> DataFrame:
     """The clean rows a validation job wrote."""
-    return spark.read.parquet(f"{validation_dir.rstrip('/')}/clean")
+    return _outcome(spark, validation_dir.rstrip("/"), "clean", feed_schema).drop("rule")

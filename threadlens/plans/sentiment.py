@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.operators import sentiment_reports as reports
+from threadlens.operators import trends
 from threadlens.sources import tables
 
 
@@ -42,3 +43,24 @@ def sentiment_by_community_week(spark: SparkSession, tables_dir: str) -> DataFra
         tables.comment_feed(spark, tables_dir),
         tables.sentiment_lexicon(spark, tables_dir),
     )
+
+
+def mood_shift_alerts(
+    spark: SparkSession, tables_dir: str, window_days: int = 28, min_days: int = 14, threshold: float = 3.0
+) -> DataFrame:
+    """Days on which a community's mood breaks from the preceding four weeks."""
+    return trends.mood_shift_alerts(
+        tables.post_feed(spark, tables_dir),
+        tables.comment_feed(spark, tables_dir),
+        tables.sentiment_lexicon(spark, tables_dir),
+        window_days,
+        min_days,
+        threshold,
+    )
+
+
+def trending_terms(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """Words that gained most in each community from one week to the next, and the mood around them."""
+    return trends.trending_terms(
+        tables.post_feed(spark, tables_dir), tables.comment_feed(spark, tables_dir), tables.sentiment_lexicon(spark, tables_dir), k
+    )

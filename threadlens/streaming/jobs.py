@@ -118,111 +118,99 @@ def comment_counts_table(spark: SparkSession, changelog_dir: str) -> DataFrame:
     )
 
 
-# Post state upserts -------------------------------------------------------------
+# Post and comment state -----------------------------------------------------------
+#
+# A state table holds one row per id: ``version``, the greatest fetch, and
+# ``fetch_times``, the distinct times it was fetched.  A row is replaced only by
+# a later fetch, and fetches that are already in the table change nothing.
 
 POST_ORDER = ["ups", "num_comments", "subreddit", "author", "title", "selftext", "downs", "created_utc", "url"]
+COMMENT_STATE_ORDER = ["ups", "body", "submission_id", "parent_comment_id", "author", "downs", "created_utc"]
 
 
-def _post_delta_schema() -> T.StructType:
-    feed = {f.name: f.dataType for f in schemas.POST_FEED.fields}
-    row = T.StructType([T.StructField(c, feed[c]) for c in POST_ORDER])
+def _state_schema(feed_schema: T.StructType, order: list[str]) -> T.StructType:
     return T.StructType(
         [
             T.StructField("id", T.StringType()),
-            T.StructField("fetched_at", T.TimestampType()),
-            T.StructField("row", row),
+            T.StructField("version", T.StructType([feed_schema[c] for c in ["fetched_at", *order]])),
+            T.StructField("fetch_times", T.ArrayType(T.TimestampType())),
             T.StructField("batch_id", T.LongType()),
         ]
     )
 
 
-def upsert_post_state(stream: DataFrame, changelog_dir: str, checkpoint_dir: str) -> None:
-    """Merge each micro-batch of post fetches into the post state changelog.
-
-    A batch contributes its greatest row per (id, fetch time); no operator
-    state is kept, so the state store never holds post bodies.  Folding the
-    changelog keeps, per id, the row that is greatest by (fetched_at, ups,
-    num_comments, ...), the number of distinct fetch times and the first one,
-    so an arriving row replaces the stored one only when it is later, and
-    verbatim repeats change nothing.
-    """
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        write_batch(post_state_delta(batch), changelog_dir, batch_id)
-
-    run_available(stream.writeStream.foreachBatch(fold), checkpoint_dir)
+POST_STATE = _state_schema(schemas.POST_FEED, POST_ORDER)
+COMMENT_STATE = _state_schema(schemas.COMMENT_FEED, COMMENT_STATE_ORDER)
 
 
-def post_state_table(spark: SparkSession, changelog_dir: str) -> DataFrame:
-    """Current post state, equal to the batch post state over all fetches."""
-    deltas = read_current(spark, changelog_dir, _post_delta_schema())
-    best = F.struct(F.col("fetched_at"), *[F.col(f"row.{c}").alias(c) for c in POST_ORDER])
-    state = deltas.groupBy("id").agg(
-        F.max(best).alias("s"),
-        F.count_distinct("fetched_at").cast("long").alias("n_fetches"),
-        F.min("fetched_at").alias("first_fetched_at"),
-    )
-    return state.select(
-        "id",
-        community_of(F.col("s.subreddit")).alias("community"),
-        F.col("s.author.name").alias("author_name"),
-        F.col("s.title").alias("title"),
-        F.col("s.selftext").alias("selftext"),
-        F.col("s.ups").alias("ups"),
-        F.col("s.downs").alias("downs"),
-        F.col("s.num_comments").alias("num_comments"),
-        epoch_to_timestamp(F.col("s.created_utc")).alias("created_time"),
-        F.col("s.url").alias("url"),
-        F.col("s.fetched_at").alias("fetched_at"),
-        "first_fetched_at",
-        "n_fetches",
+def _state_of(fetches: DataFrame, order: list[str]) -> DataFrame:
+    return fetches.groupBy("id").agg(
+        F.max(F.struct("fetched_at", *order)).alias("version"), F.collect_set("fetched_at").alias("fetch_times")
     )
 
 
 def post_state_delta(fetches: DataFrame) -> DataFrame:
-    """A batch of post fetches reduced to its greatest row per (id, fetch time)."""
-    return fetches.groupBy("id", "fetched_at").agg(F.max(F.struct(*POST_ORDER)).alias("row"))
-
+    """A batch of post fetches reduced to one state row per post."""
+    return _state_of(fetches, POST_ORDER)
 
-# Comment state -------------------------------------------------------------------
 
-COMMENT_STATE_ORDER = ["ups", "body", "submission_id", "parent_comment_id", "author", "downs", "created_utc"]
+def comment_state_delta(fetches: DataFrame) -> DataFrame:
+    """A batch of comment fetches reduced to one state row per comment."""
+    return _state_of(fetches, COMMENT_STATE_ORDER)
 
 
-def _comment_state_delta_schema() -> T.StructType:
-    feed = {f.name: f.dataType for f in schemas.COMMENT_FEED.fields}
-    row = T.StructType([T.StructField(c, feed[c]) for c in COMMENT_STATE_ORDER])
-    return T.StructType(
-        [
-            T.StructField("id", T.StringType()),
-            T.StructField("fetched_at", T.TimestampType()),
-            T.StructField("row", row),
-            T.StructField("batch_id", T.LongType()),
-        ]
+def _fold_state(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id").agg(
+        F.max("version").alias("version"),
+        F.array_distinct(F.flatten(F.collect_list("fetch_times"))).alias("fetch_times"),
     )
 
 
-def comment_state_delta(fetches: DataFrame) -> DataFrame:
-    """A batch of comment fetches reduced to its greatest row per (id, fetch time)."""
-    return fetches.groupBy("id", "fetched_at").agg(F.max(F.struct(*COMMENT_STATE_ORDER)).alias("row"))
+def upsert_post_state(stream: DataFrame, changelog_dir: str, checkpoint_dir: str) -> None:
+    """Merge each micro-batch of post fetches into the post state table.
+
+    No operator state is kept, so the state store never holds post bodies.
+    """
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        write_batch(post_state_delta(batch), changelog_dir, batch_id)
+
+    run_available(stream.writeStream.foreachBatch(fold), checkpoint_dir)
+    compact_post_state(stream.sparkSession, changelog_dir)
+
+
+def post_state_table(spark: SparkSession, changelog_dir: str) -> DataFrame:
+    """Current post state, equal to the batch post state over all fetches."""
+    return _fold_state(read_current(spark, changelog_dir, POST_STATE)).select(
+        "id",
+        community_of(F.col("version.subreddit")).alias("community"),
+        F.col("version.author.name").alias("author_name"),
+        "version.title",
+        "version.selftext",
+        "version.ups",
+        "version.downs",
+        "version.num_comments",
+        epoch_to_timestamp(F.col("version.created_utc")).alias("created_time"),
+        "version.url",
+        "version.fetched_at",
+        F.array_min("fetch_times").alias("first_fetched_at"),
+        F.size("fetch_times").cast("long").alias("n_fetches"),
+    )
 
 
 def comment_state_table(spark: SparkSession, changelog_dir: str) -> DataFrame:
     """Current comment state: latest fetch by (fetched_at, ups, body, ...) and distinct fetch times."""
-    deltas = read_current(spark, changelog_dir, _comment_state_delta_schema())
-    best = F.struct(F.col("fetched_at"), *[F.col(f"row.{c}").alias(c) for c in COMMENT_STATE_ORDER])
-    state = deltas.groupBy("id").agg(F.max(best).alias("s"), F.count_distinct("fetched_at").cast("long").alias("n_fetches"))
-    return state.select(
+    return _fold_state(read_current(spark, changelog_dir, COMMENT_STATE)).select(
         "id",
-        F.col("s.submission_id").alias("submission_id"),
-        F.col("s.parent_comment_id").alias("parent_comment_id"),
-        F.col("s.author.name").alias("author_name"),
-        F.col("s.body").alias("body"),
-        F.col("s.ups").alias("ups"),
-        F.col("s.downs").alias("downs"),
-        epoch_to_timestamp(F.col("s.created_utc")).alias("created_time"),
-        F.col("s.fetched_at").alias("fetched_at"),
-        "n_fetches",
+        "version.submission_id",
+        "version.parent_comment_id",
+        F.col("version.author.name").alias("author_name"),
+        "version.body",
+        "version.ups",
+        "version.downs",
+        epoch_to_timestamp(F.col("version.created_utc")).alias("created_time"),
+        "version.fetched_at",
+        F.size("fetch_times").cast("long").alias("n_fetches"),
     )
 
 
@@ -315,15 +303,13 @@ def compact_comment_counts(spark: SparkSession, changelog_dir: str) -> int | Non
 
 
 def compact_post_state(spark: SparkSession, changelog_dir: str) -> int | None:
-    """Fold post-state deltas into one row per (post, fetch time)."""
-    return compact(spark, changelog_dir, _post_delta_schema(), lambda rows: rows.groupBy("id", "fetched_at").agg(F.max("row").alias("row")))
+    """Fold post state into one row per post."""
+    return compact(spark, changelog_dir, POST_STATE, _fold_state)
 
 
 def compact_comment_state(spark: SparkSession, changelog_dir: str) -> int | None:
-    """Fold comment-state deltas into one row per (comment, fetch time)."""
-    return compact(
-        spark, changelog_dir, _comment_state_delta_schema(), lambda rows: rows.groupBy("id", "fetched_at").agg(F.max("row").alias("row"))
-    )
+    """Fold comment state into one row per comment."""
+    return compact(spark, changelog_dir, COMMENT_STATE, _fold_state)
 
 
 def compact_scored_comments(spark: SparkSession, changelog_dir: str) -> int | None:
