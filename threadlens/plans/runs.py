@@ -27,11 +27,10 @@ from pyspark.sql import types as T
 
 from threadlens.functions.time import as_utc, run_id_of
 from threadlens.operators import facts as fact_ops
-from threadlens.operators import quality
 from threadlens.operators.latest import latest_by
 from threadlens.operators.runs import select_run_comments, select_run_posts, tag_run
 from threadlens.operators.sentiment_reports import score_run_texts
-from threadlens.operators.staging import publish_view, stg_comments, stg_sentiments, stg_submissions
+from threadlens.operators.staging import STAGING, publish_view, stg_comments, stg_sentiments, stg_submissions
 from threadlens.session import ensure_checkpoint_dir, new_run_dir
 from threadlens.sources import lake, schemas, tables
 
@@ -230,42 +229,54 @@ FACT_DEPENDENCIES = {
 }
 
 
-def build_facts(spark: SparkSession, warehouse_dir: str, dedupe: bool = True, staged=None) -> DataFrame:
-    """Publish the staging views, test their keys, then rebuild the facts from the warehouse raw tables.
+def build_models(
+    raw: dict[str, DataFrame], output_dir: str, dedupe: bool = True, staged: dict[str, DataFrame] | None = None
+) -> dict[str, tuple[int | None, int]]:
+    """Publish the staging views, test their keys, then rebuild the facts below ``output_dir``.
 
-    A NULL staging key stops the facts built from that view; the other facts
-    are still rebuilt, then the failure is raised.  Returns the engagement
-    fact.  ``staged`` may supply the three staged views to test (by model
-    name); by default they are staged from the raw tables.
+    Returns for each view and fact its rows and the NULL keys found (for a
+    fact, in the two views it is built from).  A NULL key skips the facts built
+    from that view: their stored tables stay as they were and their rows are
+    None.  ``staged`` may supply the three staged views by model name; by
+    default they are staged from the raw tables.
     """
-    subs = read_raw(spark, warehouse_dir, "raw_submissions")
-    comms = read_raw(spark, warehouse_dir, "raw_comments")
-    sents = read_raw(spark, warehouse_dir, "raw_sentiments")
+    subs, comms, sents = (raw[t] for t in RAW_KINDS.values())
     views = staged or {
         "stg_submissions": stg_submissions(subs),
         "stg_comments": stg_comments(comms),
         "stg_sentiments": stg_sentiments(sents),
     }
+    built: dict[str, tuple[int | None, int]] = {}
     for model, view in views.items():
         publish_view(view, model)
-    failures = quality.key_null_failures(views["stg_submissions"], views["stg_comments"], views["stg_sentiments"])
-    failed = {r["model"]: r["failures"] for r in failures.where(F.col("failures") > 0).collect()}
+        built[model] = tuple(view.agg(F.count(F.lit(1)), F.count_if(F.col(STAGING[model][1]).isNull())).first())
     builds = {
-        "fact_submission": lambda: lake.write_day_partitioned(
-            fact_ops.fact_submission(subs, sents, dedupe), f"{warehouse_dir}/fact_submission",
-            "submission_created_time", "sentiment_label",
-        ),
-        "fact_comment": lambda: lake.write_day_partitioned(
-            fact_ops.fact_comment(comms, sents, dedupe), f"{warehouse_dir}/fact_comment",
-            "comment_created_time", "sentiment_label",
+        "fact_submission": lambda path: lake.write_day_partitioned(
+            fact_ops.fact_submission(subs, sents, dedupe), path, "submission_created_time", "sentiment_label"
         ),
-        "fact_engagement": lambda: lake.write_parquet(
-            fact_ops.fact_engagement(subs, comms, dedupe), f"{warehouse_dir}/fact_engagement"
+        "fact_comment": lambda path: lake.write_day_partitioned(
+            fact_ops.fact_comment(comms, sents, dedupe), path, "comment_created_time", "sentiment_label"
         ),
+        "fact_engagement": lambda path: lake.write_parquet(fact_ops.fact_engagement(subs, comms, dedupe), path),
     }
     for fact, build in builds.items():
-        if not any(view in failed for view in FACT_DEPENDENCIES[fact]):
-            build()
+        failures, path = sum(built[view][1] for view in FACT_DEPENDENCIES[fact]), f"{output_dir}/{fact}"
+        if not failures:
+            build(path)
+        rows = None if failures else subs.sparkSession.read.schema(schemas.FACTS[fact]).parquet(path).count()
+        built[fact] = (rows, failures)
+    return built
+
+
+def build_facts(spark: SparkSession, warehouse_dir: str, dedupe: bool = True, staged=None) -> DataFrame:
+    """Rebuild the views and facts of a warehouse from its raw tables; returns the engagement fact.
+
+    A NULL staging key stops the facts built from that view; the other facts
+    are still rebuilt, then the failure is raised.
+    """
+    raw = {table: read_raw(spark, warehouse_dir, table) for table in RAW_KINDS.values()}
+    built = build_models(raw, warehouse_dir, dedupe, staged)
+    failed = {model: n for model, (_, n) in built.items() if n and model in STAGING}
     if failed:
         raise StagingKeyTestFailed(", ".join(f"{model}: {n} NULL keys" for model, n in sorted(failed.items())))
     return spark.read.schema(schemas.FACT_ENGAGEMENT).parquet(f"{warehouse_dir}/fact_engagement")

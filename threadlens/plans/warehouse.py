@@ -12,7 +12,8 @@ from threadlens.operators import facts as fact_ops
 from threadlens.operators import quality
 from threadlens.operators.latest import latest_snapshot
 from threadlens.operators.staging import STAGING, publish_view, stg_comments, stg_sentiments, stg_submissions
-from threadlens.plans.runs import FACT_DEPENDENCIES, StagingKeyTestFailed
+from threadlens.plans import history
+from threadlens.plans.runs import FACT_DEPENDENCIES, RAW_KINDS, StagingKeyTestFailed, build_models
 from threadlens.session import new_run_dir
 from threadlens.sources import lake, schemas, tables
 
@@ -99,6 +100,40 @@ def fact_engagement(
     return spark.read.schema(schemas.FACT_ENGAGEMENT).parquet(path)
 
 
+def warehouse_build(
+    spark: SparkSession,
+    tables_dir: str,
+    dedupe: bool = True,
+    output_dir: str | None = None,
+    staged: dict[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Build the staging views and the facts in one job and report on each model.
+
+    One row per view and fact: rows after the build, NULL keys found, and
+    whether it was built.  A fact is skipped if a view it reads has a NULL key.
+    """
+    raw = {table: tables.read_table(spark, tables_dir, table) for table in RAW_KINDS.values()}
+    built = build_models(raw, output_dir.rstrip("/") if output_dir else new_run_dir(spark, "warehouse_build"), dedupe, staged)
+    rows = [(model, n, failures, "skipped" if n is None else "built") for model, (n, failures) in built.items()]
+    return spark.createDataFrame(rows, "model string, n_rows bigint, failures bigint, status string")
+
+
+def post_history(spark: SparkSession, tables_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Add the newest loaded run to the stored history of posts and return every version.
+
+    A history that is new or empty first takes all earlier runs.
+    """
+    raw = tables.raw_submissions(spark, tables_dir)
+    path = history_dir.rstrip("/") if history_dir else new_run_dir(spark, "post_history")
+    newest = raw.agg(F.max("run_id")).first()[0]
+    history.create(spark, path)
+    if newest is not None:
+        if history.stored(spark, path).isEmpty():
+            history.add_runs(spark, path, raw.where(F.col("run_id") < newest))
+        history.add_runs(spark, path, raw.where(F.col("run_id") == newest))
+    return history.versions(spark, path)
+
+
 def engagement_report(spark: SparkSession, tables_dir: str, dedupe: bool = True) -> DataFrame:
     """fact_engagement as a lazy frame (no write), ordered by submission_id."""
     df = fact_ops.fact_engagement(tables.raw_submissions(spark, tables_dir), tables.raw_comments(spark, tables_dir), dedupe)

@@ -146,3 +146,5 @@ FACT_ENGAGEMENT = T.StructType(
 )
 
 DAY_PARTITION = T.StructField("created_date", T.DateType())
+
+FACTS = {"fact_submission": FACT_SUBMISSION, "fact_comment": FACT_COMMENT, "fact_engagement": FACT_ENGAGEMENT}
