@@ -27,7 +27,12 @@ def select_run_posts(
     visible = visible_at(post_feed, as_of).where(F.lower(F.col("subreddit")) == F.lit(community.lower()))
     newest = latest_fetch(visible).orderBy(F.col("created_utc").desc(), F.col("id").asc()).limit(cap)
     kept = newest.where(age_in_days(F.col("created_utc"), as_of) <= F.lit(float(num_days)))
-    return kept.select(
+    return post_rows(kept)
+
+
+def post_rows(posts: DataFrame, *others: str) -> DataFrame:
+    """Feed posts as snapshot rows (submissions schema), followed by ``others``."""
+    return posts.select(
         F.col("id").alias("submission_id"),
         F.col("author.name").alias("submission_author"),
         F.col("title").alias("submission_title"),
@@ -36,6 +41,7 @@ def select_run_posts(
         F.col("downs").alias("submission_downvotes"),
         epoch_to_timestamp(F.col("created_utc")).alias("submission_created_time"),
         F.col("url").alias("submission_url"),
+        *others,
     )
 
 
@@ -57,7 +63,12 @@ def select_run_comments(
     if not include_replies:
         comments = comments.where(F.col("parent_comment_id").isNull())
     joined = comments.join(posts, "submission_id")
-    return joined.select(
+    return comment_rows(joined)
+
+
+def comment_rows(comments: DataFrame, *others: str) -> DataFrame:
+    """Feed comments with their ``comment_url`` as snapshot rows (comments schema), followed by ``others``."""
+    return comments.select(
         "submission_id",
         F.col("id").alias("comment_id"),
         F.col("author.name").alias("comment_author"),
@@ -66,6 +77,7 @@ def select_run_comments(
         F.col("downs").alias("comment_downvotes"),
         epoch_to_timestamp(F.col("created_utc")).alias("comment_created_time"),
         "comment_url",
+        *others,
     )
 
 
