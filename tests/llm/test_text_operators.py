@@ -104,8 +104,7 @@ def test_benchmark_windows_match_brute_force(spark, docs, texts, none):
                     ids |= {item} if at else set()
             assert row.word_count == len(words)
             assert row.hit_items == sorted(ids - {None})
-            if slices > 40:
-                assert row.hit_words == len(hit)
+            assert row.hit_words == len(hit)
             covered = b" ".join((row.text or "").encode()[s.start : s.end] for s in row.hit_spans).decode()
             assert len(lowered(covered)) == len(hit)
     cleaned = decontamination.remove_contamination(decontamination.find_contamination(docs, benchmark))
@@ -113,6 +112,18 @@ def test_benchmark_windows_match_brute_force(spark, docs, texts, none):
     assert decontamination.find_contamination(none, benchmark).count() == 0
 
 
+def test_contamination_is_the_same_for_every_slicing(spark):
+    # Made-up items that touch, overlap or stand apart in the texts.
+    words = prose(60, 9).split()
+    items = [(str(k), " ".join(words[k : k + 12])) for k in (0, 12, 18, 40)]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    rows = [(1, " ".join(words)), (2, "x, " + " -- ".join(words[12:24]) + "."), (3, " ".join(words[40:52])), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = sorted(decontamination.find_contamination(docs, benchmark).collect())
+    assert [r.hit_words for r in whole] == [42, 12, 12, 0]
+    assert sorted(decontamination.find_contamination(docs, benchmark, slice_bytes=60).collect()) == whole
+
+
 def test_simhash_components_match_brute_force(docs, texts, none):
     def print_of(text):
         words = SPACE.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))

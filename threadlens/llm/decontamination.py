@@ -27,6 +27,7 @@ SLICE_BYTES = 16 << 20
 
 _WORD = np.zeros(256, bool)
 _WORD[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
+_WORD_PATTERN = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"  # the same words in decoded text
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
 
@@ -129,34 +130,37 @@ def find_contamination(
             docs = with_text_results(docs, text, CONTAMINATION, scan)
             continue
         found = T.StructType([T.StructField(f"{f.name}_{k}", f.dataType) for f in CONTAMINATION])
-        docs = _merged(with_text_results(docs, text, found, scan), k)
+        docs = _merged(with_text_results(docs, text, found, scan), text, k)
     return docs
 
 
-def _merged(docs: DataFrame, k: int) -> DataFrame:
-    """Unite the hits of slice ``k`` with those before it.  A word's hits are
-    counted from the united spans, in which no two spans overlap."""
-    spans = F.array_sort(F.concat("hit_spans", f"hit_spans_{k}"))
+def _merged(docs: DataFrame, text: str, k: int) -> DataFrame:
+    """Unite the hits of slice ``k`` with those before it.
+
+    Spans that overlap or have no word between them become one, as in a single
+    scan.  The words hit are counted in the united spans.
+    """
+    data = F.col(text).cast("binary")
+    between = lambda start, end: F.substring(data, start + 1, end - start).cast("string")
+    last = lambda done: F.element_at(done, -1)
     united = F.aggregate(
-        spans,
+        F.array_sort(F.concat("hit_spans", f"hit_spans_{k}")),
         F.array().cast(T.ArrayType(SPAN)),
         lambda done, x: F.when(
-            (F.size(done) > 0) & (F.element_at(done, -1)["end"] >= x["start"]),
+            (F.size(done) > 0)
+            & ((last(done)["end"] >= x["start"]) | ~between(last(done)["end"], x["start"]).rlike(_WORD_PATTERN)),
             F.concat(
                 F.slice(done, 1, F.size(done) - 1),
-                F.array(
-                    F.struct(
-                        F.element_at(done, -1)["start"].alias("start"),
-                        F.greatest(F.element_at(done, -1)["end"], x["end"]).alias("end"),
-                    )
-                ),
+                F.array(F.struct(last(done)["start"].alias("start"), F.greatest(last(done)["end"], x["end"]).alias("end"))),
             ),
         ).otherwise(F.concat(done, F.array(x))),
     )
     docs = docs.withColumns(
         {"hit_spans": united, "hit_items": F.array_sort(F.array_union("hit_items", f"hit_items_{k}"))}
     )
-    return docs.drop(*[f"{n}_{k}" for n in CONTAMINATION.names])
+    words = lambda x: F.regexp_count(between(x["start"], x["end"]), F.lit(_WORD_PATTERN)).cast("long")
+    counted = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda n, x: n + words(x))
+    return docs.withColumn("hit_words", counted).drop(*[f"{n}_{k}" for n in CONTAMINATION.names])
 
 
 def remove_contamination(found: DataFrame, text: str = "text") -> DataFrame:
