@@ -6,6 +6,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from threadlens.llm import (
     warc,
 )
 from threadlens.llm.components import connected_components
+from threadlens.llm.text_blocks import blocks
 
 SPACE = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -180,6 +182,20 @@ def test_repeated_bytes_match_brute_force(docs, texts, none):
     assert repeats.repeated_spans(none).count() == 0
 
 
+def test_surroundings_of_a_common_passage_are_told_apart():
+    # Made-up texts: one passage after 400,000 different numbers.
+    passage, n = prose(40, 8).encode()[:100], 400_000
+    found = []
+    for low in range(0, n, 20_000):
+        texts = pa.array([b"%08d" % k + passage for k in range(low, low + 20_000)], pa.binary())
+        for block in blocks(texts):
+            some = repeats.stretches(block, low + np.arange(block.first, block.first + block.rows))
+            found.append(some[some["start"] == 0])
+    found, later = repeats._later_copies(np.concatenate(found))
+    assert len(found) == n
+    assert not later.any()
+
+
 def test_repeated_line_runs_match_brute_force(docs, texts, none):
     def runs(lines, least=20):
         for a in range(len(lines)):

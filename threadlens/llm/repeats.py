@@ -8,7 +8,7 @@ Two equal strings of that size hold the same smallest hash among their runs of
 so a text has about one stretch for every 35 bytes, and only stretches with the
 same hash can match.
 
-1. Each stretch sends its hash, a digest of its bytes and its place.  Of equal
+1. Each stretch sends its hash, a 64-bit digest of its bytes and its place.  Of equal
    stretches all but the first are repeats.  Stretches whose hash occurs nowhere
    else are settled too.
 2. The rest, around the edges of copied passages, fetch their bytes.  A suffix
@@ -41,7 +41,7 @@ ARRAY_STRETCHES = 2000
 
 # doc and crc (of the text) name a document; starts is the number of start places.
 STRETCH = np.dtype(
-    [("key", "u8"), ("digest", "u4"), ("doc", "i8"), ("crc", "u4"), ("start", "i4"), ("starts", "u1"), ("sure", "?")]
+    [("key", "u8"), ("digest", "u8"), ("doc", "i8"), ("crc", "u4"), ("start", "i4"), ("starts", "u1"), ("sure", "?")]
 )
 SPAN = np.dtype([("doc", "i8"), ("crc", "u4"), ("start", "i4"), ("end", "i4")])
 
@@ -101,7 +101,7 @@ def stretches(block: Block, doc: np.ndarray) -> np.ndarray:
     crc = np.array([zlib.crc32(block.text(r)) for r in range(block.rows)], np.uint32)
     out = np.zeros(len(first), STRETCH)
     of = row[first]
-    out["key"], out["digest"] = least[first], hashes(first, stop + MIN_BYTES - 1) >> np.uint64(32)
+    out["key"], out["digest"] = least[first], hashes(first, stop + MIN_BYTES - 1)
     out["doc"], out["crc"], out["start"] = doc[of], crc[of], first - block.offsets[of]
     out["starts"], out["sure"] = stop - first, again[first]
     return out
