@@ -162,7 +162,8 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert {r.node: r.component for r in found} == {**dict.fromkeys(range(61), 0), **dict.fromkeys(range(100, 140), 100)}
 
 
-def test_repeated_bytes_match_brute_force(docs, texts, none):
+def kept_bytes(texts):
+    """What remains of each text when strings of 100 bytes that start earlier are removed."""
     import zlib
 
     rows = {(i, zlib.crc32((t or "").encode()), (t or "").encode()) for i, t in texts}
@@ -174,6 +175,11 @@ def test_repeated_bytes_match_brute_force(docs, texts, none):
                 gone[k : k + 100] = True
             seen.add(data[k : k + 100])
         want[doc, data] = np.frombuffer(data, np.uint8)[~gone].tobytes()
+    return want
+
+
+def test_repeated_bytes_match_brute_force(docs, texts, none):
+    want = kept_bytes(texts)
     found = repeats.repeated_spans(docs).collect()
     assert len(found) == len(texts)
     for row in found:
@@ -182,6 +188,27 @@ def test_repeated_bytes_match_brute_force(docs, texts, none):
     assert repeats.repeated_spans(none).count() == 0
 
 
+@pytest.mark.parametrize("partitions", [2, 40])
+def test_a_passage_in_most_documents_is_cut_from_all_but_the_first(spark, monkeypatch, partitions):
+    among = repeats._repeats_among
+
+    def bounded(found, data):
+        assert np.unique(found["key"], return_counts=True)[1].max() <= 2000, "one suffix array holds all surroundings"
+        return among(found, data)
+
+    monkeypatch.setattr(repeats, "_repeats_among", bounded)
+    # Made-up texts around one passage: common within a batch, or only in all batches together.
+    passage = prose(30, 8)
+    around = np.random.default_rng(3).integers(0, 40, (3000, 2))
+    texts = [(k, f"{a * 7919} {k % 900} {a}{passage}{b} {k % 700} {b * 7907}") for k, (a, b) in enumerate(around.tolist())]
+    texts += [(3000, prose(50, 10)), (3000, prose(50, 10))]  # a repeated row
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(partitions)
+    want = kept_bytes(texts)
+    found = repeats.repeated_spans(docs).collect()
+    assert len(found) == len(texts)
+    assert all(bytes(r.kept) == want[r.doc_id, bytes(r.text)] for r in found)
+
+
 def test_surroundings_of_a_common_passage_are_told_apart():
     # Made-up texts: one passage after 400,000 different numbers.
     passage, n = prose(40, 8).encode()[:100], 400_000

@@ -15,9 +15,15 @@ same hash can match.
    array over them is scanned with a stack for common-prefix intervals.
    Intervals whose members differ in the byte before them are the maximal
    repeats; all their occurrences but the first are removed.
-
-Equal stretches within one batch are settled there, so a passage in very many
-documents reaches a task once per batch.  Records travel as packed arrays.
+3. A hash with very many different stretches, as around a passage in a large
+   part of the documents, is *common*.  Its stretches would not fit one suffix
+   array, so each of their strings of ``MIN_BYTES`` bytes goes by its own hash,
+   and all but the first of equal ones are removed.
+
+Equal stretches and strings within one batch, or part of a large one, are settled
+there, so one in very many documents reaches a task once per batch or part.  Different stretches that are
+common within a batch are spread by their digests; one of them goes where the
+hash is settled, and makes it common there.  Records travel as packed arrays.
 """
 
 from __future__ import annotations
@@ -38,11 +44,14 @@ GRAM = 32
 MAX_STARTS = MIN_BYTES - GRAM + 1
 GROUPS_PER_PARTITION = 4
 ARRAY_STRETCHES = 2000
+BATCH_STRETCHES = 100
 
 # doc and crc (of the text) name a document; starts is the number of start places.
 STRETCH = np.dtype(
-    [("key", "u8"), ("digest", "u8"), ("doc", "i8"), ("crc", "u4"), ("start", "i4"), ("starts", "u1"), ("sure", "?")]
+    [("key", "u8"), ("digest", "u8"), ("doc", "i8"), ("crc", "u4"), ("start", "i4"), ("starts", "u1"), ("sure", "?"), ("common", "?")]
 )
+# A string of MIN_BYTES bytes, by two hashes.
+STRING = np.dtype([("hash", "u8"), ("check", "u8"), ("doc", "i8"), ("crc", "u4"), ("start", "i4")])
 SPAN = np.dtype([("doc", "i8"), ("crc", "u4"), ("start", "i4"), ("end", "i4")])
 
 
@@ -130,6 +139,34 @@ def _spans(found: np.ndarray, size: np.ndarray) -> np.ndarray:
     return out
 
 
+def _strings(found: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """The STRING records of stretches whose bytes follow each other in ``data``."""
+    starts = found["starts"].astype(np.int64)
+    first = np.cumsum(starts + MIN_BYTES - 1) - (starts + MIN_BYTES - 1)
+    of = np.repeat(np.arange(len(found)), starts)
+    inner = np.arange(len(of)) - np.repeat(np.cumsum(starts) - starts, starts)
+    at, values = first[of] + inner, BYTE_VALUES[data]
+    out = np.zeros(len(of), STRING)
+    out["hash"], out["check"] = (RangeHashes(x)(at, at + MIN_BYTES) for x in (values, mixed(values)))
+    out["doc"], out["crc"], out["start"] = found["doc"][of], found["crc"][of], found["start"][of] + inner
+    return out
+
+
+def _first_strings(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first of each group of equal strings, and the SPAN records that the later ones cover."""
+    found = found[np.lexsort((found["start"], found["crc"], found["doc"], found["check"], found["hash"]))]
+    head = np.ones(len(found), bool)
+    head[1:] = (found["hash"][1:] != found["hash"][:-1]) | (found["check"][1:] != found["check"][:-1])
+    first = found[np.flatnonzero(head)[np.cumsum(head) - 1]] if len(found) else found
+    later = found[(found["doc"] != first["doc"]) | (found["crc"] != first["crc"]) | (found["start"] != first["start"])]
+    later = later[np.lexsort((later["start"], later["crc"], later["doc"]))]
+    opens = np.ones(len(later), bool)
+    opens[1:] = (later["doc"][1:] != later["doc"][:-1]) | (later["crc"][1:] != later["crc"][:-1])
+    opens[1:] |= later["start"][1:] > later["start"][:-1] + MIN_BYTES
+    closes = np.append(opens[1:], True)[: len(later)]
+    return found[head], _spans(later[opens], later["start"][closes] - later["start"][opens] + MIN_BYTES)
+
+
 def _packed(by: np.ndarray, records: np.ndarray) -> Iterator[tuple[int, bytes]]:
     """The records of each number in ``by`` as bytes."""
     if not len(by):
@@ -196,10 +233,15 @@ def maximal_repeats(data: np.ndarray, first: np.ndarray, starts: np.ndarray, ord
 
 
 def _by_key(found: np.ndarray, data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Split stretches and their bytes into parts of about ARRAY_STRETCHES; a hash stays in one part."""
+    """Split stretches and their bytes into parts of about ARRAY_STRETCHES; a hash stays in one part.
+
+    A stretch that came twice, from repeated rows, is taken once."""
     size = found["starts"].astype(np.int64) + MIN_BYTES - 1
     first = np.cumsum(size) - size
-    order = np.argsort(found["key"], kind="stable")
+    order = np.lexsort((found["start"], found["crc"], found["doc"], found["key"]))
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([found[n][order[1:]] != found[n][order[:-1]] for n in ("start", "crc", "doc", "key")], axis=0)
+    order = order[new]
     key, low = found["key"][order], 0
     while low < len(order):
         high = int(np.searchsorted(key, key[min(low + ARRAY_STRETCHES, len(order)) - 1], "right"))
@@ -243,6 +285,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             found["sure"] |= later
             # Sure repeats need no partner, so they go anywhere.
             spread = np.where(found["sure"], found["start"].astype(np.uint64) + found["doc"].astype(np.uint64), found["key"])
+            rest = np.flatnonzero(~found["sure"])
+            _, one, of, count = np.unique(found["key"][rest], return_index=True, return_inverse=True, return_counts=True)
+            found["common"][rest] = count[of] > BATCH_STRETCHES
+            apart = found["common"].copy()
+            apart[rest[one]] = False
+            spread[apart] = found["digest"][apart]
             yield _rows(_packed((spread % np.uint64(partitions)).astype(np.int64), found), "bucket", "stretches")
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,12 +302,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             found = _records(pa.chunked_array([pa.array([p.as_py() for p in packed], pa.binary())]), STRETCH)
             sure, found = found[found["sure"]], found[~found["sure"]]
             found, later = _later_copies(found)
+            _, of = np.unique(found["key"], return_inverse=True)
+            count = np.bincount(of[~later], minlength=1)
+            common = (np.bincount(of[found["common"]], minlength=len(count)) > 0) | (count > ARRAY_STRETCHES)
+            found["common"] = common[of]
+            open_ = (found["common"] | (count[of] > 1))[~later]
             gone = np.concatenate([sure, found[later]])
             found = found[~later]
-            content = found["key"]
-            open_ = np.zeros(len(found), bool)
-            open_[1:] = content[1:] == content[:-1]
-            open_[:-1] |= open_[1:]
             gone = _spans(gone, gone["starts"].astype(np.int32) + MIN_BYTES - 1)
             yield _rows(_packed(gone["doc"] % groups, gone), "group", "spans", "asked")
             yield _rows(_packed(found["doc"][open_] % groups, found[open_]), "group", "asked", "spans")
@@ -272,22 +321,33 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                     cut.append(text[start : start + starts + MIN_BYTES - 1])
                 found.append(wanted)
             wanted = np.concatenate(found)
-            bucket = (wanted["key"] % np.uint64(partitions)).astype(np.int64)
-            places = _packed(bucket, np.arange(len(wanted)))
-            rows = [(b, np.frombuffer(at, np.int64)) for b, at in places]
-            columns = [[b for b, _ in rows], [wanted[at].tobytes() for _, at in rows], [b"".join(cut[k] for k in at) for _, at in rows]]
-            kinds = (pa.int64(), pa.binary(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["bucket", "stretches", "bytes"])
+            near, common = np.flatnonzero(~wanted["common"]), np.flatnonzero(wanted["common"])
+            bucket = (wanted["key"][near] % np.uint64(partitions)).astype(np.int64)
+            places = [(b, np.frombuffer(at, np.int64)) for b, at in _packed(bucket, near)]
+            rows = [(b, wanted[at].tobytes(), b"".join(cut[k] for k in at), None, None) for b, at in places]
+            for low in range(0, len(common), ARRAY_STRETCHES):
+                some = common[low : low + ARRAY_STRETCHES]
+                strings, gone = _first_strings(_strings(wanted[some], np.frombuffer(b"".join(cut[k] for k in some), np.uint8)))
+                bucket = (strings["hash"] % np.uint64(partitions)).astype(np.int64)
+                rows += [(b, None, None, packed, None) for b, packed in _packed(bucket, strings)]
+                rows += [(b, None, None, None, packed) for b, packed in _packed(gone["doc"] % partitions, gone)]
+            columns = list(zip(*rows, strict=True)) or [()] * 5
+            kinds = (pa.int64(), *[pa.binary()] * 4)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["bucket", "stretches", "bytes", "strings", "gone"]
+            )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[tuple[bytes, bytes]]] = {}
+        held: dict[int, list[tuple[bytes | None, ...]]] = {}
         for batch in batches:
-            for bucket, some, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                held.setdefault(bucket, []).append((some, text))
+            for bucket, *parts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                held.setdefault(bucket, []).append(tuple(parts))
         for parts in held.values():
-            found = np.concatenate([np.frombuffer(some, STRETCH) for some, _ in parts])
-            data = np.frombuffer(b"".join(text for _, text in parts), np.uint8)
-            gone = [np.zeros(0, SPAN), *(_repeats_among(*some) for some in _by_key(found, data))]
+            some, text, strings, gone = zip(*parts, strict=True)
+            found = _records(pa.array(some, pa.binary()), STRETCH)
+            data = np.frombuffer(b"".join(filter(None, text)), np.uint8)
+            gone = [_records(pa.array(gone, pa.binary()), SPAN), *(_repeats_among(*some) for some in _by_key(found, data))]
+            gone.append(_first_strings(_records(pa.array(strings, pa.binary()), STRING))[1])
             gone = np.concatenate(gone)
             yield _rows(_packed(gone["doc"] % groups, gone), "group", "spans")
 
@@ -317,7 +377,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         return texts.union(first).repartition(partitions, "group").sortWithinPartitions("group", "turn")
 
     asked = settled.where("asked IS NOT NULL").select("group", F.col("asked").alias("records"))
-    snippets = beside(asked).mapInArrow(fetch, "bucket long, stretches binary, bytes binary")
+    snippets = beside(asked).mapInArrow(fetch, "bucket long, stretches binary, bytes binary, strings binary, gone binary")
     compared = snippets.repartition(partitions, "bucket").mapInArrow(compare, "group long, spans binary")
     gone = settled.where("spans IS NOT NULL").select("group", "spans").union(compared).withColumnRenamed("spans", "records")
     return beside(gone).mapInArrow(remove, "doc_id long, text binary, spans array<struct<start:int,end:int>>, kept binary")
