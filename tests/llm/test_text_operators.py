@@ -319,6 +319,13 @@ ARTICLE = [prose(40, k).capitalize() + "." for k in range(4)]
             "<div class='cookie-notice'>We use cookies.</div><form>Name <input></form></div>",
             ARTICLE,
         ),
+        # One container holds nearly all text; the title and the last part stand beside it.
+        (f"<article><h1>Title</h1><div>{' '.join(ARTICLE * 4)}</div><div>Short last part.</div></article>",
+         ["Title", " ".join(ARTICLE * 4), "Short last part."]),
+        (f"<div><a href=1>Home</a></div><div><h1>Title</h1><div><p>{'<p>'.join(ARTICLE * 4)}</div><div><p>Short last part.</div></div>",
+         ["Title", *ARTICLE * 4, "Short last part."]),
+        (f"<main><h1>Title</h1><div><p>{'<p>'.join(ARTICLE * 4)}</div></main><div><a href=1>Home</a> <a href=2>News</a></div>",
+         ["Title", *ARTICLE * 4]),
         ("<script>var a = '<p>no</p>'</script><p>Only  <b>this</b>&nbsp;text.", ["Only this text."]),
         ("", []),
         ("<nav>menu</nav>", []),

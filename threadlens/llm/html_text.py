@@ -4,8 +4,12 @@ A page is cut into text blocks, each under its path of tags from the root.
 Content repeats: paragraphs of an article share a path, and that path holds
 much text and punctuation per block and few links.  For every path these
 ratios are computed, smoothed over neighbouring blocks and multiplied; paths
-above a threshold are content.  The smallest element that holds nearly all of
-their text is the article, and all its blocks are kept in page order.
+above a threshold are content, and all their blocks are kept in page order.
+
+So is what stands among them, such as titles and short last parts: all blocks of
+the ``article`` or ``main`` element around nearly all content.  A page without
+one gives all blocks of the smallest element that holds all content, but outside
+the part with nearly all of it no menus, which are blocks that are mostly links.
 
 Elements that never hold the article (menus, headers, footers, sidebars, forms,
 scripts) and elements whose class or id names such a part (adverts, notices,
@@ -58,6 +62,7 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 _MARKS = re.compile(r"[.,;:!?…。，！？]")
 SHARE_OF_BEST = 0.15
 HELD_SHARE = 0.9
+CONTAINERS = frozenset("article main div section td body".split())
 
 
 class _Element:
@@ -141,6 +146,19 @@ def path_scores(blocks: list[tuple[_Element, str, int]]) -> dict[str, float]:
     return {path: float(np.mean(x)) for path, x in scores.items()}
 
 
+def _holder(element: _Element, size: float) -> _Element:
+    """The smallest container around ``element`` that holds ``size`` characters of content."""
+    while element.parent and (element.held < size or element.tag not in CONTAINERS):
+        element = element.parent
+    return element
+
+
+def _within(element: _Element | None, outer: _Element | None) -> bool:
+    while element and element is not outer:
+        element = element.parent
+    return element is not None
+
+
 def main_text(html: str) -> str:
     """The article's blocks, joined by line feeds; empty if the page has none."""
     blocks = text_blocks(html)
@@ -154,18 +172,18 @@ def main_text(html: str) -> str:
         while element:
             element.held += size
             element = element.parent
-    # The smallest element that holds nearly all content; a single paragraph is taken with its siblings.
     best = max(content, key=lambda x: x[1])[0]
-    while best.parent and (best.held < HELD_SHARE * total or best.tag not in ("article", "main", "div", "section", "td", "body")):
-        best = best.parent
-    best.held = -1
+    most, every = _holder(best, HELD_SHARE * total), _holder(best, total)
+    article = most
+    while article and article.tag not in ("article", "main"):
+        article = article.parent
 
-    def inside(element: _Element | None) -> bool:
-        while element and element.held != -1:
-            element = element.parent
-        return element is not None
+    def kept(element: _Element, text: str, links: int) -> bool:
+        if scores[element.path] >= least or _within(element, article or most):
+            return True
+        return article is None and 2 * links <= len(text) and _within(element, every)
 
-    return "\n".join(text for element, text, _ in blocks if inside(element))
+    return "\n".join(text for element, text, links in blocks if kept(element, text, links))
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
