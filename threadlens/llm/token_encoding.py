@@ -37,6 +37,9 @@ END_OF_TEXT = "<|endoftext|>"
 CHUNK_MASK = np.uint64((1 << 10) - 1)
 KEPT_BYTES = 8 << 20
 _SAFE = re.compile(r"(?<=\S) (?=\S)")
+# White space as the pattern's engine sees it.  Runs of this length exhaust that engine.
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_SPACE = re.compile(f"[{_SPACE}]{{10000,}}")
 
 
 class Encoder:
@@ -49,14 +52,35 @@ class Encoder:
         self.bpe = tiktoken.Encoding(
             "ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)}
         )
+        self.one_piece = tiktoken.Encoding("piece", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
         self.chunks: dict[str, tuple[str, array | None, str]] = {}
         self.kept = 0
 
     def plain(self, text: str) -> list[int]:
-        """Encode a text as one piece."""
+        """Encode a text at once."""
         if END_OF_TEXT in text:
-            return self.bpe.encode(text, allowed_special="all")
-        return self.bpe.encode_ordinary(text)
+            first, *others = text.split(END_OF_TEXT)
+            tokens = self.ordinary(first)
+            for other in others:
+                tokens += [len(self.tokens) - 1, *self.ordinary(other)]
+            return tokens
+        return self.ordinary(text)
+
+    def ordinary(self, text: str) -> list[int]:
+        """Encode a text at once; special tokens in it are plain text.
+
+        The pattern takes a run of white space as one piece, without its last
+        character if a word follows.  Very long runs are cut off by that rule.
+        """
+        if len(text) < 10000 or not _LONG_SPACE.search(text):
+            return self.bpe.encode_ordinary(text)
+        tokens, at = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            tokens += self.bpe.encode_ordinary(text[at : run.start()])
+            tokens += self.one_piece.encode_ordinary(text[run.start() : end])
+            at = end
+        return tokens + self.bpe.encode_ordinary(text[at:])
 
     def chunk(self, chunk: str) -> tuple[str, array | None, str]:
         """Loose start, tokens and loose end of a chunk; no tokens if no place in it is safe."""
