@@ -9,9 +9,13 @@ all 32 bands less than once in three million times.
 
 A bucket gives a star, not all pairs: each member is compared with one hub, which is
 the member that meets most others over all bands, as an original meets its edited
-copies.  Links are confirmed on the full sets.  Only members that the stars leave
-outside their hub's component are then compared with the others of their buckets, so
-that no link which joins two components is lost.
+copies.  Links are confirmed on the full sets.
+
+Two members can also be linked with each other while one is not linked with the hub.
+Then they agree in something that sets them apart from the hub: they add a run that the
+hub lacks, or one is shorter than the hub and both lack the same run.  Edits are seldom
+shared by chance, so only members that meet there, in different components, are compared.
+No link that joins two components is lost.
 """
 
 from __future__ import annotations
@@ -112,16 +116,56 @@ def _sets(block: Block) -> list:
     return [pa.ListArray.from_arrays(ends, found.view(np.int64))]
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, min_share: int) -> DataFrame:
-    """The pairs ``a, b`` of document ids whose full sets are alike enough."""
+def _compared(pairs: DataFrame, docs: DataFrame, min_share: int) -> DataFrame:
+    """Compare the full sets of the document ids ``a, b``: appends both sets as ``of_a`` and ``of_b``, and ``alike``."""
     asked = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     kind = T.StructType([T.StructField("shingles", T.ArrayType(T.LongType()))])
     sets = with_text_results(docs.join(asked, "doc_id", "left_semi"), "text", kind, _sets).select("doc_id", "shingles")
     both = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
     both = both.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
-    both = both.withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    both = both.withColumn("common", common)
     alike = 100 * F.col("common") >= min_share * (F.size("of_a") + F.size("of_b") - F.col("common"))
-    return both.where(alike).select("a", "b")
+    return both.withColumn("alike", alike).drop("common")
+
+
+def _other_pairs(stars: DataFrame, named: DataFrame, min_share: int) -> DataFrame:
+    """``a, b``: members of one star, in different components, that share a difference from its hub.
+
+    Sets x and y are linked if at most ``part * (|x| + |y|)`` runs are in only one of them.
+    So of the runs that x adds to the hub, y adds all but ``most``, and among any
+    ``most + 1`` of them there is a common one.  If they add nothing in common, y must be
+    shorter than the hub by what x differs from it beyond that bound.
+    """
+    part = (100 - min_share) / (100 + min_share)
+    most = F.floor(part * (1 + 100 / min_share) * F.col("size") + 1e-6)
+    placed = stars.join(named.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
+    shorter = F.col("hub_size") - F.col("size")
+    differing = F.size("added") + F.size("missing")
+    outside = ~F.col("alike") & (differing - most <= F.col("hub_size") - min_share / 100 * F.col("size"))
+    marks = placed.select(
+        "a", "b", "size", "component", "alike", shorter.alias("shorter"), differing.alias("differing"),
+        F.explode(
+            F.concat(
+                F.transform(F.slice(F.array_sort("added"), F.lit(1), (most + 1).cast("int")), lambda e: F.struct(e.alias("run"), F.lit(True).alias("adds"))),
+                F.when(outside | (shorter > 0), F.transform("missing", lambda e: F.struct(e.alias("run"), F.lit(False).alias("adds")))).otherwise(F.array()),
+            )
+        ).alias("mark"),
+    ).select("*", "mark.run", "mark.adds").drop("mark")
+    # Runs in which only one component differs from the hub join nothing.
+    shared = marks.groupBy("b", "run").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    marks = stored(marks.join(shared.select("b", "run"), ["b", "run"]), "shared_differences")
+    x, y = marks.alias("x"), marks.alias("y")
+    bound = part * (F.col("x.size") + F.col("y.size")) + 1e-6
+    met = (
+        (F.col("x.b") == F.col("y.b")) & (F.col("x.run") == F.col("y.run")) & (F.col("x.adds") == F.col("y.adds"))
+        & (F.col("x.component") != F.col("y.component")) & ~F.col("x.alike")
+        & (100 * F.least("x.size", "y.size") >= min_share * F.greatest("x.size", "y.size"))
+        & (F.abs(F.col("x.differing") - F.col("y.differing")) <= bound)
+        & (F.col("x.adds") | (F.col("y.shorter") >= F.col("x.differing") - bound))
+    )
+    pairs = x.join(y, met).select(F.greatest("x.a", "y.a").alias("a"), F.least("x.a", "y.a").alias("b"))
+    return pairs.distinct()
 
 
 def near_copies(docs: DataFrame, min_share: int = MIN_SHARE) -> DataFrame:
@@ -150,21 +194,16 @@ def near_copies(docs: DataFrame, min_share: int = MIN_SHARE) -> DataFrame:
     hubs = members.join(central, "node").groupBy("band")
     hubs = hubs.agg(F.min(F.struct(-F.col("rank"), F.col("node"), F.col("size"))).alias("hub"))
     hubs = stored(hubs.select("band", F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size")), "bucket_hubs")
-    fits = lambda a, b: 100 * F.least(a, b) >= min_share * F.greatest(a, b)
-    stars = members.join(hubs, "band").where((F.col("node") != F.col("hub")) & fits("size", "hub_size"))
-    stars = stored(stars.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(), "star_edges")
-    links = stored(_confirmed(stars, docs, min_share), "near_links")
+    stars = members.join(hubs, "band").where(F.col("node") != F.col("hub"))
+    stars = stars.select(F.col("node").alias("a"), F.col("hub").alias("b"), "size", "hub_size").distinct()
+    stars = _compared(stars, docs, min_share)
+    differences = {"added": F.array_except("of_a", "of_b"), "missing": F.array_except("of_b", "of_a")}
+    stars = stored(stars.withColumns(differences).drop("of_a", "of_b"), "bucket_stars")
+    links = stars.where("alike").select("a", "b")
 
     named = stored(connected_components(links), "near_components")
-    placed = members.join(named, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    homes = hubs.join(named, hubs["hub"] == named["node"], "left").select("band", F.coalesce("component", "hub").alias("home"))
-    rest = placed.join(homes, "band").where("component <> home")
-    rest = rest.select("band", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("component").alias("of_a"))
-    pairs = rest.join(placed, "band").where((F.col("of_a") != F.col("component")) & fits("a_size", "size"))
-    pairs = pairs.select(F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b")).distinct()
-    tried = stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"), "other_pairs")
-    links = links.union(_confirmed(pairs, docs, min_share))
+    pairs = stored(_other_pairs(stars, named, min_share), "other_pairs")
+    links = links.union(_compared(pairs, docs, min_share).where("alike").select("a", "b"))
 
     named = stored(connected_components(links), "near_components")
     classes = sets.join(named, "node", "left").select("set_1", "set_2", F.coalesce("component", "node").alias("component"))
