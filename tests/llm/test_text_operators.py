@@ -326,6 +326,19 @@ ARTICLE = [prose(40, k).capitalize() + "." for k in range(4)]
          ["Title", *ARTICLE * 4, "Short last part."]),
         (f"<main><h1>Title</h1><div><p>{'<p>'.join(ARTICLE * 4)}</div></main><div><a href=1>Home</a> <a href=2>News</a></div>",
          ["Title", *ARTICLE * 4]),
+        # Names that tell what a page has, and a form around all of it.
+        *[
+            (f"<nav>Menu</nav><div class='{name}'>{open_}<h1>Title</h1><p>{'<p>'.join(ARTICLE)}{close}<div class='sidebar'>Side, bar.</div></div>",
+             ["Title", *ARTICLE])
+            for name in ("has-sidebar", "comments-open", "no-banner")
+            for open_, close in (("<article>", "</article>"), ("<div>", "</div>"))
+        ],
+        (f"<form><div class='site-header'>Site</div><div><h1>Title</h1><p>{'<p>'.join(ARTICLE)}</div><footer>Foot</footer></form>", ["Title", *ARTICLE]),
+        # Inside the article, headings and paragraphs stay and whole parts go, even with articles in them.
+        (f"<article><h2 class='section-header'>Head</h2><p>{'<p>'.join(ARTICLE)}<p class='share-price'>Up.</p><div class='ad-box'>Buy.</div>"
+         "<ol class='comment-list'><li><article class='comment-body'><p>Nice, thanks.</article></ol></article>"
+         "<section class='related'><article><p>A teaser, short.</article></section>",
+         ["Head", *ARTICLE, "Up."]),
         ("<script>var a = '<p>no</p>'</script><p>Only  <b>this</b>&nbsp;text.", ["Only this text."]),
         ("", []),
         ("<nav>menu</nav>", []),
@@ -336,6 +349,22 @@ def test_main_text_of_pages(page, want):
     assert html_text.main_text(page) == "\n".join(want)
 
 
+@pytest.mark.parametrize("run", [" ", "\n", " \u3000\t"])
+def test_very_long_white_space_is_encoded(run):
+    from tokenizers import Tokenizer
+
+    model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder = token_encoding.encoder(token_encoding.rank_file())
+    space = run * (2_000_000 // len(run))
+    for text in (space, f"a{space}b<|endoftext|>{space}"):
+        found = encoder.encode_block(next(blocks(pa.array([text]))))[0]
+        assert list(found) == model.encode(text, add_special_tokens=False).ids
+
+
+def test_deep_and_broken_pages():
+    assert html_text.main_text("<div>" * 50_000 + "text, here" + "</p></i></td>" * 50_000) == "text, here"
+
+
 def test_null_page_has_empty_text(spark):
     frame = spark.createDataFrame([(1, None, "old")], "page_id long, html string, text string")
     assert html_text.extract_text(frame).select("text").first()[0] == ""

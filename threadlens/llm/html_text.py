@@ -11,9 +11,14 @@ the ``article`` or ``main`` element around nearly all content.  A page without
 one gives all blocks of the smallest element that holds all content, but outside
 the part with nearly all of it no menus, which are blocks that are mostly links.
 
-Elements that never hold the article (menus, headers, footers, sidebars, forms,
-scripts) and elements whose class or id names such a part (adverts, notices,
-comments) are left out before the ratios are taken.
+Scripts and the like are never read.  Menus, headers, footers, sidebars, forms and
+elements whose class or id names such a part (adverts, notices, comments) are left out
+before the ratios are taken, but never an element around the article: a class often
+tells what a page has (``has-sidebar``), and a form may wrap all of it.  Inside the
+article only whole parts go by name, not headings or paragraphs.
+
+Repeated rows are read each on their own.  A page is held whole, with some ten times its
+size for its elements and blocks.
 """
 
 from __future__ import annotations
@@ -29,11 +34,12 @@ from pyspark.sql import types as T
 
 from threadlens.llm.text_blocks import Block, with_text_results
 
-# Elements left out with all they hold.
-OUTSIDE = frozenset(
-    "head nav header footer aside form script style noscript template iframe object svg canvas math button select "
-    "textarea dialog menu audio video".split()
+# Elements that hold no text of the page.
+HIDDEN = frozenset(
+    "head script style noscript template iframe object svg canvas math button select textarea audio video".split()
 )
+# Elements left out with all they hold, unless they are around the article.
+OUTSIDE = frozenset("nav header footer aside form dialog menu".split())
 # Elements that only mark up text inside a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span "
@@ -53,6 +59,17 @@ PARTS = re.compile(
     r"(?=$|[\s_-])",
     re.IGNORECASE,
 )
+# Inside the article a name counts only if all its words are of these: parts, and what they are made of.
+PARTS_INSIDE = frozenset(
+    "ad ads advert advertisement sponsor sponsored promo banner cookie cookies consent popup modal nav navigation breadcrumb "
+    "breadcrumbs sidebar widget widgets related recommended recommendations share sharing social comment comments disqus respond "
+    "replies newsletter subscribe subscription signup login pagination pager toolbar".split()
+)
+MADE_OF = frozenset(
+    "area bar block body box button buttons container content form group icons inner item items link links list post posts "
+    "section slot thread top bottom unit wrap wrapper".split()
+)
+TEXT_LEVEL = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th tr tbody thead blockquote pre figcaption caption".split())
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|iframe|template)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-z][^\s/>]*)([^>]*)>""",
@@ -62,23 +79,74 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 _MARKS = re.compile(r"[.,;:!?…。，！？]")
 SHARE_OF_BEST = 0.15
 HELD_SHARE = 0.9
+LEAST_LEFT = 0.05
 CONTAINERS = frozenset("article main div section td body".split())
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "path", "outside", "held")
-
-    def __init__(self, tag: str, parent: _Element | None, outside: bool):
-        self.tag, self.parent = tag, parent
-        self.path = f"{parent.path}/{tag}" if parent else tag
-        self.outside = outside or bool(parent and parent.outside)
-        self.held = 0
+    __slots__ = ("tag", "parent", "path", "names", "hidden", "part", "inside", "out", "size", "held")
+
+    def __init__(self, tag: str, parent: _Element | None, path: int, names: str = ""):
+        self.tag, self.parent, self.path, self.names = tag, parent, path, names
+        self.hidden = tag in HIDDEN or bool(parent and parent.hidden)
+        self.part = self.inside = self.out = False
+        self.size = self.held = 0
+
+
+def _speaks_of_part(names: str) -> bool:
+    """Whether a class or id names a part outside the article and nothing else."""
+    words = [re.split("[-_]+", name.lower()) for name in names.split()]
+    return any(not PARTS_INSIDE.isdisjoint(name) and all(w in PARTS_INSIDE or w in MADE_OF for w in name) for name in words)
+
+
+def _is_part(element: _Element) -> bool:
+    if element.tag in ("", "html", "body", "main"):
+        return False
+    by_name = _speaks_of_part if element.tag in TEXT_LEVEL else PARTS.search
+    return element.tag in OUTSIDE or bool(element.names and by_name(element.names))
+
+
+def _mark_parts(elements: list[_Element]) -> None:
+    """Set ``out`` on all elements that are in a part outside the article; parents come first."""
+    near: dict[_Element, _Element | None] = {}  # the closest part around each element
+    alone: dict[_Element | None, int] = defaultdict(int)  # characters by closest part
+    own = {e: e.size for e in elements}
+    for e in reversed(elements[1:]):
+        e.parent.size += e.size
+    for e in elements:
+        e.part = _is_part(e)
+        near[e] = e if e.part else near.get(e.parent)
+        alone[near[e]] += own[e]
+
+    articles = [e for e in elements if e.tag in ("article", "main") and not e.part and e.size > LEAST_LEFT * elements[0].size]
+    article = max(articles, key=lambda e: (near[e] is None or not near[e].names, e.tag == "article", e.size), default=None)
+    if article:
+        article.inside = True
+        e = article
+        while e:
+            e.part, e = False, e.parent
+    else:
+        # Without an article, a form or named part stays if hardly anything would be left without it.
+        left = alone[None]
+        doubtful = [e for e in elements if e.part and e.tag not in OUTSIDE - {"form"}]
+        for e in sorted(doubtful, key=lambda e: -e.size):
+            if left >= LEAST_LEFT * e.size:
+                break
+            e.part = False
+            left += alone[e]
+    for e in elements[1:]:
+        if e.parent.inside:
+            e.inside = True
+            e.part = e.tag in OUTSIDE or (e.tag not in TEXT_LEVEL and _speaks_of_part(e.names))
+        e.out = e.parent.out or e.part
 
 
 def text_blocks(html: str) -> list[tuple[_Element, str, int]]:
-    """The blocks of a page outside OUTSIDE and PARTS: element, text and characters in links."""
-    root = here = _Element("", None, False)
-    found: list[tuple[_Element, str, int]] = []
+    """The blocks of a page outside HIDDEN and its parts: element, text and characters in links."""
+    root = here = _Element("", None, 0)
+    elements, found = [root], []
+    paths: dict[tuple[int, str], int] = {}
+    still_open: dict[str, int] = defaultdict(int)
     parts: list[str] = []
     links = link_chars = 0
 
@@ -86,8 +154,9 @@ def text_blocks(html: str) -> list[tuple[_Element, str, int]]:
         nonlocal link_chars
         if parts:
             text = " ".join(unescape("".join(parts)).split())
-            if text and not here.outside:
+            if text and not here.hidden:
                 found.append((here, text, min(link_chars, len(text))))
+                here.size += len(text)
             parts.clear()
         link_chars = 0
 
@@ -112,35 +181,39 @@ def text_blocks(html: str) -> list[tuple[_Element, str, int]]:
         elif closing:
             flush()
             links = 0
-            up = here
-            while up.parent and up.tag != tag:
-                up = up.parent
-            here = up.parent or here
+            while still_open[tag]:
+                still_open[here.tag] -= 1
+                done, here = here, here.parent
+                if done.tag == tag:
+                    break
         else:
             flush()
             links = 0
             ends = ENDS.get(tag, ())
             while here.tag in ends or here.tag == "p":  # a block never stands inside a paragraph
-                here = here.parent or root
+                still_open[here.tag] -= 1
+                here = here.parent
             names = " ".join("".join(m) for m in _NAMES.findall(rest)) if "=" in rest else ""
-            named = tag not in ("body", "html", "article", "main") and bool(PARTS.search(names))
             if not rest.endswith("/") or tag not in ("svg", "iframe"):
-                here = _Element(tag, here, tag in OUTSIDE or named)
+                here = _Element(tag, here, paths.setdefault((here.path, tag), len(paths) + 1), names)
+                elements.append(here)
+                still_open[tag] += 1
     parts.append(html[at:])
     flush()
-    return found
+    _mark_parts(elements)
+    return [block for block in found if not block[0].out]
 
 
-def path_scores(blocks: list[tuple[_Element, str, int]]) -> dict[str, float]:
+def path_scores(blocks: list[tuple[_Element, str, int]]) -> dict[int, float]:
     """For each tag path the product of its smoothed text and punctuation ratios."""
-    sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(4))
+    sums: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(4))
     for element, text, links in blocks:
         sums[element.path] += (1, len(text), len(_MARKS.findall(text)), links)
     text_ratio = np.array([sums[e.path][1] / sums[e.path][0] for e, _, _ in blocks])
     mark_ratio = np.array([1 + sums[e.path][2] / sums[e.path][0] for e, _, _ in blocks])
     smooth = lambda x: np.convolve(np.pad(x, 1, "edge"), [0.25, 0.5, 0.25], "valid")
     fused = smooth(text_ratio) * smooth(mark_ratio)
-    scores: dict[str, list[float]] = defaultdict(list)
+    scores: dict[int, list[float]] = defaultdict(list)
     for (element, _, _), score in zip(blocks, fused, strict=True):
         scores[element.path].append(score * (1 - sums[element.path][3] / sums[element.path][1]))
     return {path: float(np.mean(x)) for path, x in scores.items()}
