@@ -3,9 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.oracle import check
+from tests.oracle import assert_same_rows, check, rows_of_spark
 from threadlens.oracle import reference_sql
 from threadlens.plans import backfill, labelling
+from threadlens.sources import lake, schemas
+
+SCHEMAS = {"submissions": schemas.RAW_SUBMISSIONS, "comments": schemas.RAW_COMMENTS, "sentiments": schemas.RAW_SENTIMENTS}
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "sf_dir", "odd_dir"])
@@ -14,6 +17,28 @@ def test_backfill_matches_runs_replayed_one_by_one(spark, request, folder):
     check(backfill.backfill_daily_runs(spark, tables_dir), tables_dir, reference_sql("backfill_daily_runs"))
 
 
+def test_narrower_repeat_equals_a_fresh_backfill(spark, small_dir, tmp_out):
+    # The first days of the feeds are enough.
+    for table in ("post_feed", "comment_feed"):
+        early = spark.read.parquet(f"{small_dir}/{table}.parquet").where("fetched_at < '2026-01-06'")
+        early.coalesce(1).write.parquet(f"{tmp_out}/{table}.parquet")
+    spark.read.parquet(f"{small_dir}/sentiment_lexicon.parquet").write.parquet(f"{tmp_out}/sentiment_lexicon.parquet")
+    backfill.backfill_daily_runs(spark, tmp_out, lake_dir=f"{tmp_out}/twice")
+    # A run of a community that the feed doesn't hold is none of the replayed ones.
+    other = spark.createDataFrame([("else/where", "20260105", "p", "a", "t", "x", 1, 0, None, "u")], schemas.RAW_SUBMISSIONS)
+    lake.write_parquet(other, f"{tmp_out}/twice/submissions", mode="append", partition_by=["community", "run_id"])
+    again = backfill.backfill_daily_runs(spark, tmp_out, num_days=0.2, lake_dir=f"{tmp_out}/twice").where("community <> 'else/where'")
+    fresh = backfill.backfill_daily_runs(spark, tmp_out, num_days=0.2, lake_dir=f"{tmp_out}/fresh")
+    assert_same_rows(rows_of_spark(again), rows_of_spark(fresh))
+    for table, schema in SCHEMAS.items():
+        stored, wanted = (
+            spark.read.schema(schema).parquet(f"{tmp_out}/{d}/{table}").where("community <> 'else/where'").select(schema.fieldNames())
+            for d in ("twice", "fresh")
+        )
+        assert_same_rows(rows_of_spark(stored), rows_of_spark(wanted))
+    assert spark.read.schema(schemas.RAW_SUBMISSIONS).parquet(f"{tmp_out}/twice/submissions").where("community = 'else/where'").count() == 1
+
+
 def test_learned_labels_beat_the_commonest_label(spark, data_root):
     rows = labelling.learn_upstream_labels(spark, f"{data_root}/sf0.1").where("held_out").cache()
     missed = rows.where("predicted_label <> upstream_label").count()

@@ -68,6 +68,22 @@ def test_history_of_runs_added_one_by_one(spark, tmp_out):
     ]
 
 
+def test_history_keeps_other_communities(spark, tmp_out):
+    # Made-up posts of two communities, whose runs of the same days are added one after the other.
+    rows = [_post(f"2026010{day}", post, f"{post}{day // 2}") for day in (1, 2, 3) for post in "ab"]
+    rows = [("d" if r[2] == "b" else r[0], *r[1:]) for r in rows]
+    raw = spark.createDataFrame(rows, schemas.RAW_SUBMISSIONS)
+    for path, parts in ((f"{tmp_out}/apart", ("c", "d", "c")), (f"{tmp_out}/together", ("c,d",))):
+        history.create(spark, path)
+        for communities in parts:
+            for day in (1, 2, 3):
+                run = raw.where(F.col("community").isin(communities.split(",")) & (F.col("run_id") == f"2026010{day}"))
+                history.add_runs(spark, path, run)
+    apart, together = (rows_of_spark(history.versions(spark, f"{tmp_out}/{p}")) for p in ("apart", "together"))
+    assert len(together) == 4
+    assert_same_rows(apart, together)
+
+
 def test_purge_follows_the_latest_fetch_and_is_repeatable(spark, tmp_out):
     # Made-up comments: removed text, deleted account, a deletion undone, one the feed doesn't hold.
     t1, t2 = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)

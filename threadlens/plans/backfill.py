@@ -8,8 +8,12 @@ which they are young enough to be selected, so no run reads the feeds anew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from threadlens.functions.time import SECONDS_PER_DAY, epoch_to_timestamp
 from threadlens.operators.feed_state import community_of
@@ -21,11 +25,15 @@ from threadlens.session import new_run_dir
 from threadlens.sources import lake, schemas, tables
 
 
+def _midnight() -> Column:
+    """The first midnight at or after the fetch."""
+    return F.date_add(F.to_date(F.col("fetched_at") - F.expr("INTERVAL 0.000001 SECOND")), 1)
+
+
 def _seen_by_runs(feed: DataFrame, keys: list[str]) -> DataFrame:
     """Fetches that some midnight run sees as the latest of their object, from
     day ``seen_from`` until before ``seen_until`` (NULL: still)."""
-    midnight = F.date_add(F.to_date(F.col("fetched_at") - F.expr("INTERVAL 0.000001 SECOND")), 1)
-    latest = latest_by(feed.withColumn("seen_from", midnight), [*keys, "seen_from"], ["fetched_at", "ups"])
+    latest = latest_by(feed.withColumn("seen_from", _midnight()), [*keys, "seen_from"], ["fetched_at", "ups"])
     return latest.withColumn("seen_until", F.lead("seen_from").over(Window.partitionBy(*keys).orderBy("seen_from")))
 
 
@@ -54,10 +62,36 @@ def replayed_comments(comment_feed: DataFrame, posts: DataFrame) -> DataFrame:
     return comment_rows(seen.join(runs, "submission_id").where(visible), "community", "day")
 
 
-def _replace_runs(spark: SparkSession, rows: DataFrame, path: str, schema) -> DataFrame:
-    """Write rows below their community and run, replacing stored runs, and read them back."""
+def _replayed(post_feed: DataFrame, runs: set[tuple[str, str]]) -> list[tuple[str, str]]:
+    """Those of ``runs`` (community and run id) that a backfill from this feed replays."""
+    if not runs:
+        return []
+    days = post_feed.agg(*[F.date_format(f(_midnight()), "yyyyMMdd") for f in (F.min, F.max)]).first()
+    if days[0] is None:
+        return []
+    communities = post_feed.select(community_of(F.col("subreddit")).alias("community")).distinct()
+    known = {r[0] for r in communities.where(F.col("community").isin([c for c, _ in runs])).collect()}
+    return sorted((c, r) for c, r in runs if c in known and days[0] <= r <= days[1])
+
+
+def _replace_runs(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType, post_feed: DataFrame) -> DataFrame:
+    """Write rows below their community and run, replacing stored runs, and read them back.
+
+    Replayed runs that now have no rows are emptied.  They are the ones whose files
+    the write left in place.
+    """
+    empty = spark.createDataFrame([], schema)
+    lake.write_parquet(empty, path, mode="append", partition_by=PARTITIONS)
+    before = set(spark.read.schema(schema).parquet(path).inputFiles())
     rows = rows.select(*schema.fieldNames()).repartitionByRange(*PARTITIONS, schema.fieldNames()[2])
     lake.write_parquet(rows, path, partition_by=PARTITIONS, dynamic=True)
+    left = before.intersection(spark.read.schema(schema).parquet(path).inputFiles())
+    # File addresses escape the partition folder's name, which itself escapes the value.
+    folders = {tuple(unquote(unquote(part)).split("=", 1)[1] for part in file.split("/")[-3:-1]) for file in left}
+    none = empty.drop(*PARTITIONS)
+    clear = lambda run: lake.replace_partition(none, path, dict(zip(PARTITIONS, run, strict=True)))
+    with ThreadPoolExecutor(16) as pool:  # each is a write of its own, and none has data
+        list(pool.map(clear, _replayed(post_feed, folders)))
     return spark.read.schema(schema).parquet(path)
 
 
@@ -67,15 +101,17 @@ def backfill_daily_runs(
     """Rebuild every past run's posts, comments and sentiment; returns one row per run and post.
 
     The rows of each run are stored as Parquet below ``lake_dir`` (a fresh
-    folder by default) and replace those of an earlier backfill.
+    folder by default) and replace those of an earlier backfill, also where a
+    run now selects nothing.
     """
+    post_feed = tables.post_feed(spark, tables_dir)
     out = lake_dir.rstrip("/") if lake_dir else new_run_dir(spark, "backfill")
     run_id = F.date_format("day", "yyyyMMdd")
-    found = replayed_posts(tables.post_feed(spark, tables_dir), cap, num_days).withColumn("run_id", run_id)
-    posts = _replace_runs(spark, found, f"{out}/submissions", schemas.RAW_SUBMISSIONS)
+    found = replayed_posts(post_feed, cap, num_days).withColumn("run_id", run_id)
+    posts = _replace_runs(spark, found, f"{out}/submissions", schemas.RAW_SUBMISSIONS, post_feed)
     selected = posts.withColumn("day", F.to_date("run_id", "yyyyMMdd"))
     found = replayed_comments(tables.comment_feed(spark, tables_dir), selected).withColumn("run_id", run_id)
-    comments = _replace_runs(spark, found, f"{out}/comments", schemas.RAW_COMMENTS)
+    comments = _replace_runs(spark, found, f"{out}/comments", schemas.RAW_COMMENTS, post_feed)
 
     # Runs repeat most texts of the day before; each different text is scored once.
     texts = posts.select(
@@ -91,7 +127,7 @@ def backfill_daily_runs(
     texts = texts.withColumn("digest", F.sha2(F.coalesce("text", F.lit("")), 256))
     different = texts.groupBy(*keys).agg(F.max("text").alias("text"))
     scores = score_texts(different, keys, "text", tables.sentiment_lexicon(spark, tables_dir))
-    scored = _replace_runs(spark, texts.drop("text").join(scores, keys), f"{out}/sentiments", schemas.RAW_SENTIMENTS)
+    scored = _replace_runs(spark, texts.drop("text").join(scores, keys), f"{out}/sentiments", schemas.RAW_SENTIMENTS, post_feed)
 
     score = scored.select(*PARTITIONS, "reddit_obj_type", "reddit_obj_id", "sentiment_score")
     of_posts = score.where("reddit_obj_type = 'submission'").withColumnRenamed("reddit_obj_id", "submission_id")

@@ -1,7 +1,7 @@
 """The stored history of posts: every version with its period of validity.
 
-Only the row that starts a version is stored, in the partition of the run it
-came from.  A version's number and the end of its validity follow from the
+Only the row that starts a version is stored, in the partition of the community
+and run it came from.  A version's number and the end of its validity follow from the
 versions beside it, so they are worked out on reading, and adding a run never
 rewrites what earlier runs stored.
 """
@@ -16,6 +16,7 @@ from threadlens.functions.keys import row_digest
 from threadlens.operators.latest import latest_by
 from threadlens.sources import lake, schemas
 
+PARTITIONS = ["community", "valid_from"]
 VALUES = [f.name for f in schemas.RAW_SUBMISSIONS.fields if f.name not in ("run_id", "submission_id")]
 STORED = T.StructType(
     [f for f in schemas.RAW_SUBMISSIONS.fields if f.name != "run_id"]
@@ -25,7 +26,7 @@ STORED = T.StructType(
 
 def create(spark: SparkSession, history_dir: str) -> None:
     """Make an empty history unless there is one."""
-    lake.write_parquet(spark.createDataFrame([], STORED), history_dir, mode="append", partition_by=["valid_from"])
+    lake.write_parquet(spark.createDataFrame([], STORED), history_dir, mode="append", partition_by=PARTITIONS)
 
 
 def stored(spark: SparkSession, history_dir: str) -> DataFrame:
@@ -39,7 +40,8 @@ def add_runs(spark: SparkSession, history_dir: str, runs: DataFrame) -> None:
 
     Each post's rows are compared with the one before, the first with the
     version stored before these runs.  A run's partition is replaced, so adding
-    the newest run again changes nothing.  Runs must be added in order.
+    the newest run again changes nothing.  A community's runs must be added in
+    order; those of other communities may come before or after.
     """
     first = runs.agg(F.min("run_id")).first()[0]
     if first is None:
@@ -54,8 +56,8 @@ def add_runs(spark: SparkSession, history_dir: str, runs: DataFrame) -> None:
     previous = F.coalesce(F.lag("digest").over(by_post), F.col("stored_digest"))
     starts = seen.withColumn("previous", previous).where(~F.col("digest").eqNullSafe(F.col("previous")))
     lake.write_parquet(
-        starts.select(*STORED.fieldNames()).repartitionByRange("valid_from", "submission_id"),
-        history_dir, partition_by=["valid_from"], dynamic=True,
+        starts.select(*STORED.fieldNames()).repartitionByRange(*PARTITIONS, "submission_id"),
+        history_dir, partition_by=PARTITIONS, dynamic=True,
     )
 
 
