@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from threadlens.session import new_run_dir
+
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -130,3 +132,13 @@ def read_day_partitioned(spark: SparkSession, path: str, schema: T.StructType, k
     full = T.StructType(schema.fields + [T.StructField("created_date", T.DateType())])
     df = spark.read.schema(full).parquet(path)
     return df if keep_day else df.select(*schema.fieldNames())
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the session's shared scratch root and read it back.
+
+    This cuts lineage, so iterative jobs survive lost executors.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
