@@ -82,3 +82,13 @@ def test_merge_run_into_fact(spark, sf_dir, tmp_out):
     assert sorted(rows_of_spark(merged), key=str) == sorted(rows_of_spark(expect), key=str)
     again = runs.merge_run_into_fact_submission(spark, fact_dir, subs.where(this), sents.where(this))
     assert sorted(rows_of_spark(again), key=str) == sorted(rows_of_spark(expect), key=str)
+
+
+def test_reading_a_run_lists_no_other_run(spark, tmp_out):
+    # Awkward names are escaped in folder names.
+    for community in ("a/b=c", "other"):
+        rows = spark.createDataFrame([("p", None, "t", community, 1, 0, None, "u")], schemas.SUBMISSIONS)
+        runs.write_run_file(rows, tmp_out, "submissions", community, "20260102")
+    found = runs.read_run_file(spark, tmp_out, "submissions", "a/b=c", "20260102")
+    assert found.first()["submission_text"] == "a/b=c"
+    assert not any("other" in line for line in found.inputFiles())

@@ -3,6 +3,7 @@
 import pytest
 
 from tests.oracle import check
+from threadlens.operators import sentiment as sentiment_ops
 from threadlens.operators.sentiment import phrases, score_texts
 from threadlens.oracle import reference_sql
 from threadlens.plans import sentiment
@@ -86,3 +87,9 @@ def test_matches_reference_sql(spark, sf_dir, name):
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_odd_tables(spark, odd_dir, name):
     check(JOBS[name](spark, odd_dir), odd_dir, reference_sql(name))
+
+
+def test_large_lexicon_gives_the_same_scores(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(sentiment_ops, "BROADCAST_ROW_LIMIT", 10)
+    scores = sentiment.text_sentiment_scores(spark, small_dir)
+    check(scores, small_dir, reference_sql("text_sentiment_scores"))

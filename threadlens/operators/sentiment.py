@@ -47,16 +47,17 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(strip_commas(F.coalesce(text, F.lit("")))), F.lit(TOKEN_PATTERN), 0)
 
 
-def _lexicon_parts(lexicon: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _lexicon_parts(lexicon: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, bool]:
     """Polar, intensifier and negator lookups, broadcast when the lexicon's
-    size is proven small (one bounded count), shuffle-joined otherwise."""
+    size is proven small (one bounded count), shuffle-joined otherwise; and
+    whether it is small."""
     small = lexicon.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
 
     def part(kind: str, word: str, weight: str) -> DataFrame:
         df = lexicon.where(F.col("kind") == F.lit(kind)).select(F.col("word").alias(word), F.col("weight").alias(weight))
         return F.broadcast(df) if small else df
 
-    return part("polar", "tok", "w"), part("intensifier", "prev1", "iw"), part("negator", "neg_tok", "nw")
+    return part("polar", "tok", "w"), part("intensifier", "prev1", "iw"), part("negator", "neg_tok", "nw"), small
 
 
 def _candidates(texts: DataFrame, keys: list[str], text_col: str, lexicon: DataFrame, anchors: bool) -> DataFrame:
@@ -85,14 +86,23 @@ def _candidates(texts: DataFrame, keys: list[str], text_col: str, lexicon: DataF
         F.col("t.prev1").alias("prev1"),
         F.col("t.prev2").alias("prev2"),
     )
-    polar, intens, negs = _lexicon_parts(lexicon)
+    polar, intens, negs, small = _lexicon_parts(lexicon)
+
+    def look_up(rows: DataFrame, part: DataFrame, word: str) -> DataFrame:
+        if small:
+            return rows.join(part, word, "left")
+        # A shuffle would send all rows without a word to one task, so they are dealt by text.
+        # Tokens have no spaces, so what stands in for them matches nothing.
+        spread = F.coalesce(F.col(word), F.concat(F.lit(" "), F.xxhash64(*keys).cast("string")))
+        return rows.withColumn("sought", spread).join(part.withColumnRenamed(word, "sought"), "sought", "left").drop("sought")
+
     if anchors:
-        found = exploded.join(polar, "tok", "left").where(F.col("w").isNotNull() | F.col("tok").isNull())
+        found = look_up(exploded, polar, "tok").where(F.col("w").isNotNull() | F.col("tok").isNull())
     else:
         found = exploded.join(polar, "tok", "inner")
-    found = found.join(intens, "prev1", "left")
+    found = look_up(found, intens, "prev1")
     found = found.withColumn("neg_tok", F.when(F.col("iw").isNotNull(), F.col("prev2")).otherwise(F.col("prev1")))
-    found = found.join(negs, "neg_tok", "left")
+    found = look_up(found, negs, "neg_tok")
 
     base = F.col("w").cast("long") * F.coalesce(F.col("iw"), F.lit(NEUTRAL_WEIGHT)).cast("long")
     # greatest/least skip NULLs, so anchor rows (no polar word) are guarded.

@@ -77,11 +77,9 @@ def write_run_file(df: DataFrame, lake_dir: str, kind: str, community: str, run_
 
 
 def read_run_file(spark: SparkSession, lake_dir: str, kind: str, community: str, run_id: str) -> DataFrame:
-    """Read one run's file of ``kind`` with its fixed schema (partition-pruned)."""
-    schema = schemas.SNAPSHOT_SCHEMAS[kind]
-    raw = spark.read.schema(_with_partitions(schema)).options(**lake.CSV_READ_OPTIONS).csv(f"{lake_dir}/{kind}")
-    raw = raw.where((F.col("community") == community) & (F.col("run_id") == run_id)).select(*schema.fieldNames())
-    return lake.coalesce_text(raw)
+    """Read one run's file of ``kind`` with its fixed schema, from the run's own folder."""
+    folder = lake.partition_path(f"{lake_dir}/{kind}", {"community": community, "run_id": run_id})
+    return lake.coalesce_text(spark.read.schema(schemas.SNAPSHOT_SCHEMAS[kind]).options(**lake.CSV_READ_OPTIONS).csv(folder))
 
 
 def _lake(spark: SparkSession, lake_dir: str | None, name: str) -> str:
@@ -230,14 +228,15 @@ FACT_DEPENDENCIES = {
 
 
 def build_models(
-    raw: dict[str, DataFrame], output_dir: str, dedupe: bool = True, staged: dict[str, DataFrame] | None = None
+    raw: dict[str, DataFrame], output_dir: str, dedupe: bool = True, staged: dict[str, DataFrame] | None = None,
+    count_rows: bool = True,
 ) -> dict[str, tuple[int | None, int]]:
     """Publish the staging views, test their keys, then rebuild the facts below ``output_dir``.
 
     Returns for each view and fact its rows and the NULL keys found (for a
     fact, in the two views it is built from).  A NULL key skips the facts built
     from that view: their stored tables stay as they were and their rows are
-    None.  ``staged`` may supply the three staged views by model name; by
+    None.  Without ``count_rows`` all rows are None.  ``staged`` may supply the three staged views by model name; by
     default they are staged from the raw tables.
     """
     subs, comms, sents = (raw[t] for t in RAW_KINDS.values())
@@ -249,7 +248,8 @@ def build_models(
     built: dict[str, tuple[int | None, int]] = {}
     for model, view in views.items():
         publish_view(view, model)
-        built[model] = tuple(view.agg(F.count(F.lit(1)), F.count_if(F.col(STAGING[model][1]).isNull())).first())
+        rows = F.count(F.lit(1)) if count_rows else F.lit(None)
+        built[model] = tuple(view.agg(rows, F.count_if(F.col(STAGING[model][1]).isNull())).first())
     builds = {
         "fact_submission": lambda path: lake.write_day_partitioned(
             fact_ops.fact_submission(subs, sents, dedupe), path, "submission_created_time", "sentiment_label"
@@ -263,8 +263,8 @@ def build_models(
         failures, path = sum(built[view][1] for view in FACT_DEPENDENCIES[fact]), f"{output_dir}/{fact}"
         if not failures:
             build(path)
-        rows = None if failures else subs.sparkSession.read.schema(schemas.FACTS[fact]).parquet(path).count()
-        built[fact] = (rows, failures)
+        counted = count_rows and not failures
+        built[fact] = (subs.sparkSession.read.schema(schemas.FACTS[fact]).parquet(path).count() if counted else None, failures)
     return built
 
 
@@ -275,7 +275,7 @@ def build_facts(spark: SparkSession, warehouse_dir: str, dedupe: bool = True, st
     are still rebuilt, then the failure is raised.
     """
     raw = {table: read_raw(spark, warehouse_dir, table) for table in RAW_KINDS.values()}
-    built = build_models(raw, warehouse_dir, dedupe, staged)
+    built = build_models(raw, warehouse_dir, dedupe, staged, count_rows=False)
     failed = {model: n for model, (_, n) in built.items() if n and model in STAGING}
     if failed:
         raise StagingKeyTestFailed(", ".join(f"{model}: {n} NULL keys" for model, n in sorted(failed.items())))
