@@ -94,8 +94,9 @@ def test_benchmark_windows_match_brute_force(spark, docs, texts, none):
     benchmark = spark.createDataFrame(items, "item_id string, text string")
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     lowered = lambda t: word.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), t or ""))
-    for slices in (1 << 20, 40):
-        for row in decontamination.find_contamination(docs, benchmark, slice_bytes=slices).collect():
+    # A filter of 64 places lets all windows through, so that the verification decides alone.
+    for bits in (decontamination.FILTER_BITS, 6):
+        for row in decontamination.find_contamination(docs, benchmark, filter_bits=bits).collect():
             words, hit, ids = lowered(row.text), set(), set()
             for item, text in items:
                 window = lowered(text)
@@ -114,7 +115,7 @@ def test_benchmark_windows_match_brute_force(spark, docs, texts, none):
     assert decontamination.find_contamination(none, benchmark).count() == 0
 
 
-def test_contamination_is_the_same_for_every_slicing(spark):
+def test_contamination_of_items_that_touch(spark):
     # Made-up items that touch, overlap or stand apart in the texts.
     words = prose(60, 9).split()
     items = [(str(k), " ".join(words[k : k + 12])) for k in (0, 12, 18, 40)]
@@ -123,7 +124,7 @@ def test_contamination_is_the_same_for_every_slicing(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     whole = sorted(decontamination.find_contamination(docs, benchmark).collect())
     assert [r.hit_words for r in whole] == [42, 12, 12, 0]
-    assert sorted(decontamination.find_contamination(docs, benchmark, slice_bytes=60).collect()) == whole
+    assert [len(r.hit_spans) for r in whole] == [2, 1, 1, 0]
 
 
 def test_simhash_components_match_brute_force(docs, texts, none):
