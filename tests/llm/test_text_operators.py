@@ -250,6 +250,13 @@ def test_repeated_line_runs_match_brute_force(docs, texts, none):
     assert line_dedup.delete_repeated_lines(none).count() == 0
 
 
+def test_common_line_with_thousands_of_continuations(spark):
+    # Made-up texts: each run appears in two documents, and all start with the same line.
+    rows = [(k, f"shared\nline {k % 3000}\nthen {k % 3000 + 7000}") for k in range(6000)]
+    found = line_dedup.delete_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {k: text if k < 3000 else "" for k, text in rows}
+
+
 def test_minhash_follows_the_share_of_common_word_runs(docs, texts, none):
     rows = minhash.edited_fingerprints(docs, ranges=4).collect()
     assert len(rows) == len(texts)

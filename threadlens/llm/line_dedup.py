@@ -76,12 +76,24 @@ def _runs(suffixes: DataFrame, min_chars: int) -> DataFrame:
     return suffixes
 
 
+def _before(*keys: str, by: str) -> Column:
+    """Sum of ``n`` over the rows of the same keys that come earlier."""
+    earlier = Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum("n").over(earlier), F.lit(0))
+
+
 def _doubled(suffixes: DataFrame, lines: int) -> DataFrame:
-    """Sort suffixes that agree in ``lines`` lines by as many more."""
+    """Sort suffixes that agree in ``lines`` lines by as many more.
+
+    A very common line has very many continuations.  They are counted by range of
+    4096 ranks first, so that one task sorts the ranges and others what lies in each."""
     suffixes = suffixes.withColumn("next", F.coalesce(_ahead("rank", lines), F.lit(-1)))
     classes = suffixes.groupBy("rank", "next").agg(F.count("*").alias("n"))
-    smaller = Window.partitionBy("rank").orderBy("next").rowsBetween(Window.unboundedPreceding, -1)
-    classes = stored(classes.withColumn("shift", F.coalesce(F.sum("n").over(smaller), F.lit(0))).drop("n"), "intervals")
+    classes = stored(classes.withColumn("part", F.shiftright("next", 12)), "continuations")
+    parts = classes.groupBy("rank", "part").agg(F.sum("n").alias("n"))
+    parts = parts.select("rank", "part", _before("rank", by="part").alias("base"))
+    classes = classes.withColumn("below", _before("rank", "part", by="next")).join(parts, ["rank", "part"])
+    classes = stored(classes.select("rank", "next", (F.col("base") + F.col("below")).alias("shift")), "intervals")
     ranked = suffixes.join(classes, ["rank", "next"]).withColumn("rank", F.col("rank") + F.col("shift"))
     return stored(ranked.drop("next", "shift"), "suffixes")
 
