@@ -1,5 +1,6 @@
 """Streaming jobs: final results, several micro-batches, restarts and replays."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -8,12 +9,15 @@ from pyspark.sql import functions as F
 from tests.oracle import check, rows_of_spark
 from threadlens.oracle import reference_sql
 from threadlens.plans import streams
+from threadlens.sources import schemas
+from threadlens.streaming import jobs
 
 JOBS = {
     "stream_feed_dedup": streams.stream_feed_dedup,
     "stream_comment_counts": streams.stream_comment_counts,
     "stream_post_state_upsert": streams.stream_post_state_upsert,
     "stream_hourly_sentiment": streams.stream_hourly_sentiment,
+    "stream_vote_surges": streams.stream_vote_surges,
 }
 
 
@@ -106,3 +110,19 @@ def test_batches_after_compaction_are_folded_in(spark, odd_dir, tmp_out):
     jobs.compact_comment_counts(spark, f"{work}/changes")
     second.write.mode("append").parquet(f"{source}/comment_feed.parquet")
     check(streams.stream_comment_counts(spark, source, work_dir=work), odd_dir, reference_sql("stream_comment_counts"))
+
+
+def test_late_fetch_splits_a_surge(spark, tmp_out):
+    # Made-up fetches of one post: hours since midnight and upvotes.
+    def land(*fetches):
+        rows = [("p", "s", None, "t", "", ups, 0, 0.0, "u", 0, dt.datetime(2026, 1, 1, hour)) for hour, ups in fetches]
+        spark.createDataFrame(rows, schemas.POST_FEED).write.mode("append").parquet(f"{tmp_out}/post_feed.parquet")
+        found = streams.stream_vote_surges(spark, tmp_out, work_dir=f"{tmp_out}/work")
+        return sorted((r.started_at.hour, r.ended_at.hour, r.ups_gain, r.peak_rate) for r in found.collect())
+
+    assert land((0, 1), (1, 2)) == []
+    assert land((5, 10), (5, 9)) == [(1, 5, 8, 2.0)]
+    assert land((6, 15)) == [(1, 6, 13, 5.0)]
+    jobs.compact_vote_surges(spark, f"{tmp_out}/work/changes")
+    assert land((3, 9), (3, 9)) == [(1, 3, 7, 3.5), (5, 6, 5, 5.0)]
+    assert land((1, 9)) == [(0, 1, 8, 8.0), (5, 6, 5, 5.0)]

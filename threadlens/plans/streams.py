@@ -58,3 +58,13 @@ def stream_hourly_sentiment(
     stream = table_stream(spark, tables_dir, "comment_feed", schemas.COMMENT_FEED, max_files_per_trigger)
     jobs.score_comments_stream(stream, tables.sentiment_lexicon(spark, tables_dir), f"{out}/changes", f"{out}/checkpoint")
     return jobs.hourly_sentiment_table(spark, f"{out}/changes")
+
+
+def stream_vote_surges(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Every surge of upvotes, reported while post fetches stream in."""
+    out = _work(spark, work_dir, "stream_vote_surges")
+    stream = table_stream(spark, tables_dir, "post_feed", schemas.POST_FEED, max_files_per_trigger)
+    jobs.watch_vote_surges(stream, f"{out}/changes", f"{out}/checkpoint")
+    return jobs.vote_surges_table(spark, f"{out}/changes")

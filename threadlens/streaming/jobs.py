@@ -24,6 +24,7 @@ from threadlens.functions.labels import NEGATIVE, POSITIVE
 from threadlens.functions.time import epoch_to_timestamp
 from threadlens.operators.feed_state import community_of
 from threadlens.operators.sentiment import score_texts
+from threadlens.operators.surges import RATE, SURGE, surges_by_post
 from threadlens.sources import schemas
 from threadlens.streaming.common import compact, read_changelog, read_current, run_available, use_rocksdb_state, write_batch
 
@@ -288,6 +289,61 @@ def hourly_sentiment_table(spark: SparkSession, changelog_dir: str) -> DataFrame
     )
 
 
+# Vote surges ----------------------------------------------------------------------
+
+POST_SURGES = T.StructType(
+    [
+        T.StructField("submission_id", T.StringType()),
+        T.StructField("n_seen", T.IntegerType()),
+        T.StructField(
+            "surges",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField("started_at", T.TimestampType()),
+                        T.StructField("ended_at", T.TimestampType()),
+                        T.StructField("ups_gain", T.LongType()),
+                        T.StructField("peak_rate", T.DoubleType()),
+                    ]
+                )
+            ),
+        ),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
+def watch_vote_surges(stream: DataFrame, changelog_dir: str, checkpoint_dir: str, rate: float = RATE) -> None:
+    """Report the surges of every post that a micro-batch has fetches of.
+
+    The state holds each post's distinct (time, upvotes) pairs and nothing else.
+    Late fetches are never dropped: they change the post's surges as if they had
+    come in time, so a report replaces all earlier ones of its post.
+    """
+    use_rocksdb_state(stream.sparkSession)
+    seen = stream.groupBy(F.col("id").alias("submission_id")).agg(F.collect_set(F.struct("fetched_at", "ups")).alias("fetches"))
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        posts = batch.persist()  # read twice below; a second read would repeat the stateful work
+        found = surges_by_post(posts.select("submission_id", F.inline("fetches")), rate)
+        sizes = posts.select("submission_id", F.size("fetches").alias("n_seen"))
+        write_batch(sizes.join(found, "submission_id").select("submission_id", "n_seen", "surges"), changelog_dir, batch_id)
+        posts.unpersist()
+
+    run_available(seen.writeStream.outputMode("update").foreachBatch(report), checkpoint_dir)
+
+
+def _newest_reports(reports: DataFrame) -> DataFrame:
+    # A post's pairs only grow in number, and reports on equally many are equal.
+    return reports.groupBy("submission_id").agg(F.max("n_seen").alias("n_seen"), F.max_by("surges", "n_seen").alias("surges"))
+
+
+def vote_surges_table(spark: SparkSession, changelog_dir: str) -> DataFrame:
+    """One row per surge, as last reported."""
+    reports = _newest_reports(read_current(spark, changelog_dir, POST_SURGES))
+    return reports.select("submission_id", F.inline("surges")).select("submission_id", *SURGE)
+
+
 # Compaction of the job changelogs ------------------------------------------------
 
 
@@ -320,3 +376,8 @@ def compact_scored_comments(spark: SparkSession, changelog_dir: str) -> int | No
         return best.select("id", "v.version", "v.sentiment_score", "v.sentiment_label")
 
     return compact(spark, changelog_dir, _scored_schema(), fold)
+
+
+def compact_vote_surges(spark: SparkSession, changelog_dir: str) -> int | None:
+    """Fold surge reports into the newest one per post."""
+    return compact(spark, changelog_dir, POST_SURGES, _newest_reports)
