@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.operators import sentiment_reports as reports
 from threadlens.operators import trends
+from threadlens.operators.polarity import score_polarity
 from threadlens.sources import tables
 
 
@@ -36,6 +37,15 @@ def scorer_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def pretrained_model_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score of every stored post and comment body by the pretrained polarity lexicon.
+
+    Each object is scored once, with the text of its newest run.
+    """
+    texts = reports.latest_run_texts(tables.raw_submissions(spark, tables_dir), tables.raw_comments(spark, tables_dir))
+    return score_polarity(texts, ["reddit_obj_type", "reddit_obj_id"], "text", tables.polarity_lexicon(spark, tables_dir))
+
+
 def sentiment_by_community_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly comment sentiment per community."""
     return reports.sentiment_by_community_week(

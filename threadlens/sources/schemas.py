@@ -96,6 +96,16 @@ SENTIMENT_LEXICON = T.StructType(
     ]
 )
 
+POLARITY_LEXICON = T.StructType(
+    [
+        T.StructField("word", T.StringType()),
+        T.StructField("polarity", T.IntegerType()),
+        T.StructField("subjectivity", T.IntegerType()),
+        T.StructField("intensity", T.IntegerType()),
+        T.StructField("role", T.StringType()),
+    ]
+)
+
 TABLES = {
     "post_feed": POST_FEED,
     "comment_feed": COMMENT_FEED,
@@ -103,6 +113,7 @@ TABLES = {
     "raw_comments": RAW_COMMENTS,
     "raw_sentiments": RAW_SENTIMENTS,
     "sentiment_lexicon": SENTIMENT_LEXICON,
+    "polarity_lexicon": POLARITY_LEXICON,
 }
 
 SNAPSHOT_SCHEMAS = {

@@ -49,6 +49,10 @@ def sentiment_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sentiment_lexicon")
 
 
+def polarity_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "polarity_lexicon")
+
+
 def read_feed_json(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Read landed feed objects stored as JSON lines (``kind`` post or comment)."""
     ensure_utc(spark)
