@@ -62,3 +62,28 @@ def test_state_tables_hold_one_row_per_id_however_often_they_are_updated(spark,
     stored = read_current(spark, f"{tmp_out}/posts", jobs.POST_STATE)
     assert stored.count() == stored.select("id").distinct().count() == posts.count()
     check(posts, odd_dir, reference_sql("post_state_latest"))
+
+
+def test_known_fetches_leave_nothing_on_disk(spark, odd_dir, tmp_out):
+    import glob
+
+    def rows_on_disk():
+        files = glob.glob(f"{tmp_out}/state*/*/*.parquet")
+        return sum(spark.read.parquet(f).count() for f in files)
+
+    for _ in range(3):
+        comments = feeds.comment_state_latest(spark, odd_dir, state_dir=f"{tmp_out}/state")
+        assert rows_on_disk() == comments.count()
+
+
+def test_state_merged_run_by_run_equals_that_of_the_whole_feed(spark, odd_dir, tmp_out):
+    from pyspark.sql import functions as F
+
+    from threadlens.sources import tables
+    from threadlens.streaming import jobs
+
+    fetches = tables.post_feed(spark, odd_dir)
+    # Fetches arrive out of order, as by late landings.
+    for part in (2, 0, 3, 1, 3):
+        jobs.merge_post_state(spark, fetches.where(F.pmod(F.xxhash64("fetched_at"), F.lit(4)) == part), f"{tmp_out}/state")
+    check(jobs.post_state_table(spark, f"{tmp_out}/state"), odd_dir, reference_sql("post_state_latest"))

@@ -11,7 +11,6 @@ from threadlens.operators import feed_state
 from threadlens.session import new_run_dir
 from threadlens.sources import tables
 from threadlens.streaming import jobs as state_jobs
-from threadlens.streaming.common import write_batch
 
 
 def post_state_latest(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -24,9 +23,7 @@ def post_state_latest(spark: SparkSession, tables_dir: str, state_dir: str | Non
     folder (a fresh one by default).
     """
     state = state_dir.rstrip("/") if state_dir else new_run_dir(spark, "post_state")
-    delta = state_jobs.post_state_delta(tables.post_feed(spark, tables_dir))
-    write_batch(delta, state, state_jobs.next_batch_id(spark, state))
-    state_jobs.compact_post_state(spark, state)
+    state_jobs.merge_post_state(spark, tables.post_feed(spark, tables_dir), state)
     return state_jobs.post_state_table(spark, state)
 
 
@@ -37,9 +34,7 @@ def comment_state_latest(spark: SparkSession, tables_dir: str, state_dir: str |
     re-merging known fetches changes nothing.
     """
     state = state_dir.rstrip("/") if state_dir else new_run_dir(spark, "comment_state")
-    delta = state_jobs.comment_state_delta(tables.comment_feed(spark, tables_dir))
-    write_batch(delta, state, state_jobs.next_batch_id(spark, state))
-    state_jobs.compact_comment_state(spark, state)
+    state_jobs.merge_comment_state(spark, tables.comment_feed(spark, tables_dir), state)
     return state_jobs.comment_state_table(spark, state)
 
 

@@ -119,3 +119,18 @@ def compact(spark: SparkSession, root: str, schema: T.StructType, fold) -> int |
     folded = fold(current.drop("batch_id")).withColumn("batch_id", F.lit(int(top)).cast("long"))
     folded.select(*schema.fieldNames()).write.mode("overwrite").parquet(f"{_base_root(root)}/through={int(top)}")
     return int(top)
+
+
+def compact_when_due(spark: SparkSession, root: str, schema: T.StructType, fold) -> int | None:
+    """Compact once the batches after the newest base hold as many rows as the base.
+
+    Without a base the first batch counts as one.  Each base is then about twice
+    the one before, so all copies together stay in proportion to the table
+    however often the job runs.  Returns the newest base's batch id, if any.
+    """
+    current = read_current(spark, root, schema)
+    base = latest_base(spark, root)
+    start = base if base is not None else current.agg(F.min("batch_id")).first()[0]
+    later = F.col("batch_id") > F.lit(start)
+    held, added = current.agg(F.count_if(~later), F.count_if(later)).first()
+    return compact(spark, root, schema, fold) if added and added >= held else base

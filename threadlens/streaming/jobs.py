@@ -26,7 +26,15 @@ from threadlens.operators.feed_state import community_of
 from threadlens.operators.sentiment import score_texts
 from threadlens.operators.surges import RATE, SURGE, surges_by_post
 from threadlens.sources import schemas
-from threadlens.streaming.common import compact, read_changelog, read_current, run_available, use_rocksdb_state, write_batch
+from threadlens.streaming.common import (
+    compact,
+    compact_when_due,
+    read_changelog,
+    read_current,
+    run_available,
+    use_rocksdb_state,
+    write_batch,
+)
 
 ROW_KEY = "__tl_row_key"
 SEEN = "__tl_seen"
@@ -167,6 +175,39 @@ def _fold_state(rows: DataFrame) -> DataFrame:
     )
 
 
+def _news(delta: DataFrame, stored: DataFrame) -> DataFrame:
+    """What ``delta`` adds to the stored state: unseen fetch times, and versions later than the stored one."""
+    held = stored.select(
+        F.col("id").alias("held_id"), F.col("version").alias("held_version"), F.col("fetch_times").alias("held_times")
+    )
+    later = F.col("held_version").isNull() | (F.col("version") > F.col("held_version"))
+    unseen = F.array_except("fetch_times", F.coalesce("held_times", F.array().cast("array<timestamp>")))
+    return (
+        delta.join(held, F.col("id").eqNullSafe(F.col("held_id")), "left")
+        .select("id", F.when(later, F.col("version")).alias("version"), unseen.alias("fetch_times"))
+        .where(F.col("version").isNotNull() | (F.size("fetch_times") > 0))
+    )
+
+
+def _merge_state(spark: SparkSession, delta: DataFrame, changelog_dir: str, schema: T.StructType) -> None:
+    """Add to a state table what it doesn't hold yet; known fetches leave nothing on disk."""
+    batch_id = next_batch_id(spark, changelog_dir)
+    if batch_id > 0:
+        delta = _news(delta, _fold_state(read_current(spark, changelog_dir, schema)))
+    write_batch(delta, changelog_dir, batch_id)
+    compact_when_due(spark, changelog_dir, schema, _fold_state)
+
+
+def merge_post_state(spark: SparkSession, fetches: DataFrame, changelog_dir: str) -> None:
+    """Merge post fetches into the post state table."""
+    _merge_state(spark, post_state_delta(fetches), changelog_dir, POST_STATE)
+
+
+def merge_comment_state(spark: SparkSession, fetches: DataFrame, changelog_dir: str) -> None:
+    """Merge comment fetches into the comment state table."""
+    _merge_state(spark, comment_state_delta(fetches), changelog_dir, COMMENT_STATE)
+
+
 def upsert_post_state(stream: DataFrame, changelog_dir: str, checkpoint_dir: str) -> None:
     """Merge each micro-batch of post fetches into the post state table.
 
@@ -177,7 +218,7 @@ def upsert_post_state(stream: DataFrame, changelog_dir: str, checkpoint_dir: str
         write_batch(post_state_delta(batch), changelog_dir, batch_id)
 
     run_available(stream.writeStream.foreachBatch(fold), checkpoint_dir)
-    compact_post_state(stream.sparkSession, changelog_dir)
+    compact_when_due(stream.sparkSession, changelog_dir, POST_STATE, _fold_state)
 
 
 def post_state_table(spark: SparkSession, changelog_dir: str) -> DataFrame:
