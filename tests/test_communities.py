@@ -1,6 +1,7 @@
 """Influence, circles, coordination, lifetimes and audiences."""
 
 import datetime as dt
+import itertools
 import random
 
 import duckdb
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.oracle import check, duck
-from threadlens.operators import audience, author_graph, coordination, lifetimes
+from threadlens.operators import audience, author_graph, coordination, lifetimes, shared_audiences, triads
 from threadlens.oracle import reference_sql
 from threadlens.plans import communities
 from threadlens.sources import schemas
@@ -30,7 +31,7 @@ def posts_of(spark, rows):
 
 
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
-@pytest.mark.parametrize("job", [communities.synchronised_commenters, communities.thread_lifetimes])
+@pytest.mark.parametrize("job", [communities.author_triads, communities.synchronised_commenters, communities.thread_lifetimes])
 def test_matches_reference_sql(spark, request, folder, job):
     tables_dir = request.getfixturevalue(folder)
     check(job(spark, tables_dir), tables_dir, reference_sql(job.__name__))
@@ -143,3 +144,48 @@ def test_audience_of_any_range(spark, sf_dir, tmp_out):
         n, authors = con.execute(exact, [r.community, r.last_day, r.days, r.last_day]).fetchone()
         assert r.n_comments == n
         assert abs(r.approx_authors - authors) <= (1 if authors < 20 else 0.05 * authors)
+
+
+def test_triads_around_an_author_whom_all_answer(spark):
+    # A made-up announcer with 300 answering authors; every third of them also answers the one before.
+    answers = [(f"u{i}", "announcer", 2) for i in range(300)] + [(f"u{i}", f"u{i - 1}", 1) for i in range(1, 300, 3)]
+    graph = spark.createDataFrame(answers + [("announcer", "u1", 1)], "answerer string, answered string, n long")
+    pairs, found = triads.triads(graph)
+    assert pairs.count() == 400
+    assert {frozenset(r) for r in found.collect()} == {frozenset(("announcer", f"u{i - 1}", f"u{i}")) for i in range(1, 300, 3)}
+    rows = {r.author: r for r in triads.author_triads(graph).collect()}
+    assert (rows["announcer"].n_partners, rows["announcer"].n_triads) == (300, 100)
+    assert rows["announcer"].closure == pytest.approx(200 / (300 * 299))
+    assert (rows["u1"].n_triads, rows["u1"].closure) == (1, 1.0)
+    assert (rows["u2"].n_triads, rows["u2"].closure) == (0, None)
+
+
+def test_no_answers_no_triads(spark):
+    assert triads.author_triads(spark.createDataFrame([], "answerer string, answered string, n long")).collect() == []
+
+
+def test_shared_audiences_equal_a_count_of_all_sets(spark):
+    # Made-up members of ten communities, a few of them popular; rows repeat.
+    rng = random.Random(11)
+    members = {f"a{i}": {c for c in range(10) if rng.random() < (0.7 if c < 4 else 0.2)} for i in range(500)}
+    rows = [(a, f"c{c}") for a, cs in members.items() for c in cs] * 2 + [(None, "c1"), ("a1", None)]
+    found = shared_audiences.shared_audiences(spark.createDataFrame(rows, "author string, community string"), min_share=0.05)
+    baskets = [cs for cs in members.values() if cs]
+    sizes = [sum(c in cs for cs in baskets) / len(baskets) for c in range(10)]
+    want = {}
+    for size in range(3, 11):
+        for chosen in itertools.combinations(range(10), size):
+            n = sum(cs.issuperset(chosen) for cs in baskets)
+            if n >= 0.05 * len(baskets):
+                lift = n / len(baskets) / np.prod([sizes[c] for c in chosen])
+                want[tuple(f"c{c}" for c in chosen)] = (n, pytest.approx(lift))
+    assert len(want) > 10
+    assert {tuple(r.communities): (r.n_authors, r.lift) for r in found.collect()} == want
+
+
+def test_shared_audiences_of_the_feeds(spark, sf_dir, odd_dir):
+    for folder in (sf_dir, odd_dir):
+        rows = communities.shared_audiences(spark, folder).collect()
+        assert all(len(r.communities) >= 3 and 0.01 <= r.share <= 1 for r in rows)
+    nobody = spark.createDataFrame([], "author string, community string")
+    assert shared_audiences.shared_audiences(nobody).collect() == []

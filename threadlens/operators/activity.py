@@ -283,7 +283,8 @@ def weekly_top_posters(post_feed: DataFrame, k: int = 5) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select("week", F.col("rank").cast("int"), "author", "n_posts")
 
 
-def _author_communities(post_feed: DataFrame, comment_feed: DataFrame) -> DataFrame:
+def author_communities(post_feed: DataFrame, comment_feed: DataFrame) -> DataFrame:
+    """Distinct pairs of an author and a community they post or comment in."""
     posts = posts_activity(post_feed).select("author", "community")
     comments = comments_per_post_key(
         post_feed, comment_feed, ["author"], [F.col("author.name").alias("author")], [F.count(F.lit(1)).alias("n")]
@@ -298,7 +299,7 @@ def community_author_overlap(post_feed: DataFrame, comment_feed: DataFrame) -> D
     author contributes at most C(n, 2) pairs for the n communities they are
     active in; no join pairs up rows.
     """
-    ac = _author_communities(post_feed, comment_feed)
+    ac = author_communities(post_feed, comment_feed)
     sizes = ac.groupBy("community").agg(F.count(F.lit(1)).alias("n_authors"))
     lists = ac.groupBy("author").agg(F.array_sort(F.collect_list("community")).alias("cs"))
     # Two explodes, so that pairs stream out row by row and no row holds them all.

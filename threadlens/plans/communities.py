@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlens.operators import audience, author_graph, coordination, lifetimes
+from threadlens.operators import activity, audience, author_graph, coordination, lifetimes, triads
+from threadlens.operators import shared_audiences as sets
 from threadlens.session import ensure_utc, new_run_dir
 from threadlens.sources import lake, tables
 
@@ -23,6 +24,12 @@ def author_circles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return author_graph.author_circles(answers)
 
 
+def author_triads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many triads of mutual acquaintance each author belongs to."""
+    answers = author_graph.author_answers(tables.post_feed(spark, tables_dir), tables.comment_feed(spark, tables_dir))
+    return triads.author_triads(answers)
+
+
 def synchronised_commenters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of accounts that keep commenting within a minute of each other."""
     return coordination.synchronised_commenters(tables.comment_feed(spark, tables_dir))
@@ -46,3 +53,9 @@ def audience_by_range(spark: SparkSession, tables_dir: str, summaries_dir: str |
     summaries = spark.read.schema(daily.schema).parquet(path)
     found = audience.audience_of_ranges(summaries, audience.trailing_ranges(summaries, AUDIENCE_DAYS))
     return found.select("community", "last_day", "days", "n_comments", "approx_authors")
+
+
+def shared_audiences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of three or more communities that the same authors are active in."""
+    memberships = activity.author_communities(tables.post_feed(spark, tables_dir), tables.comment_feed(spark, tables_dir))
+    return sets.shared_audiences(memberships)
