@@ -27,20 +27,10 @@ def test_odd_tables(spark, odd_dir, name):
     check(JOBS[name](spark, odd_dir), odd_dir, reference_sql(name))
 
 
-def test_state_merge_keeps_latest_and_ignores_replays(spark, odd_dir, tmp_out):
-    from threadlens.operators.feed_state import comment_state, post_state
-    from tests.oracle import rows_of_spark
-    from threadlens.sources import tables
-
-    for job, batch, table in [
-        (feeds.post_state_latest, post_state, "post_feed"),
-        (feeds.comment_state_latest, comment_state, "comment_feed"),
-    ]:
-        folder = f"{tmp_out}/{table}"
-        first = rows_of_spark(job(spark, odd_dir, state_dir=folder))
-        again = rows_of_spark(job(spark, odd_dir, state_dir=folder))
-        expect = rows_of_spark(batch(tables.read_table(spark, odd_dir, table)))
-        assert sorted(first, key=str) == sorted(again, key=str) == sorted(expect, key=str)
+@pytest.mark.parametrize("name", ["post_state_latest", "comment_state_latest"])
+def test_merging_known_fetches_again_changes_nothing(spark, odd_dir, tmp_out, name):
+    for _ in range(2):
+        check(JOBS[name](spark, odd_dir, state_dir=f"{tmp_out}/state"), odd_dir, reference_sql(name))
 
 
 def test_compacted_comment_state_reads_the_same(spark, odd_dir, tmp_out):

@@ -59,59 +59,6 @@ def post_communities(post_feed: DataFrame) -> DataFrame:
     return latest_posts(post_feed, ["subreddit"]).select(F.col("id").alias("submission_id"), "community")
 
 
-def post_state(post_feed: DataFrame) -> DataFrame:
-    """Current state per post id, as an upsert target keyed by id holds it.
-
-    The latest fetch wins (greatest fetched_at, then ups, then num_comments);
-    ``n_fetches`` counts distinct fetch times and ``first_fetched_at`` is the
-    earliest.  One aggregation on id computes all of it.
-    """
-    order = ["fetched_at", "ups", "num_comments"]
-    rest = [c for c in post_feed.columns if c not in order and c != "id"]
-    agg = post_feed.groupBy("id").agg(
-        F.max(F.struct(*order, *rest)).alias("s"),
-        F.min("fetched_at").alias("first_fetched_at"),
-        F.count_distinct("fetched_at").alias("n_fetches"),
-    )
-    return agg.select(
-        "id",
-        community_of(F.col("s.subreddit")).alias("community"),
-        F.col("s.author.name").alias("author_name"),
-        F.col("s.title").alias("title"),
-        F.col("s.selftext").alias("selftext"),
-        F.col("s.ups").alias("ups"),
-        F.col("s.downs").alias("downs"),
-        F.col("s.num_comments").alias("num_comments"),
-        epoch_to_timestamp(F.col("s.created_utc")).alias("created_time"),
-        F.col("s.url").alias("url"),
-        F.col("s.fetched_at").alias("fetched_at"),
-        "first_fetched_at",
-        F.col("n_fetches").cast("long").alias("n_fetches"),
-    )
-
-
-def comment_state(comment_feed: DataFrame) -> DataFrame:
-    """Current state per comment id: latest fetch by fetched_at, ups, then body."""
-    order = ["fetched_at", "ups", "body"]
-    rest = [c for c in comment_feed.columns if c not in order and c != "id"]
-    agg = comment_feed.groupBy("id").agg(
-        F.max(F.struct(*order, *rest)).alias("s"),
-        F.count_distinct("fetched_at").alias("n_fetches"),
-    )
-    return agg.select(
-        "id",
-        F.col("s.submission_id").alias("submission_id"),
-        F.col("s.parent_comment_id").alias("parent_comment_id"),
-        F.col("s.author.name").alias("author_name"),
-        F.col("s.body").alias("body"),
-        F.col("s.ups").alias("ups"),
-        F.col("s.downs").alias("downs"),
-        epoch_to_timestamp(F.col("s.created_utc")).alias("created_time"),
-        F.col("s.fetched_at").alias("fetched_at"),
-        F.col("n_fetches").cast("long").alias("n_fetches"),
-    )
-
-
 def vote_trajectory(post_feed: DataFrame) -> DataFrame:
     """How each post's upvotes moved between its first and last fetch."""
     per_fetch = post_feed.groupBy("id", "fetched_at").agg(F.max("ups").alias("ups"))
