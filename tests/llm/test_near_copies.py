@@ -65,3 +65,40 @@ def test_very_long_text_meets_its_edited_copy(spark):
     rows = [(1, " ".join(edited)), (2, " ".join(words)), (3, " ".join(words[::-1]))]
     found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 1, 3: 3}
+
+
+def edited_copies(draw, copies, size, edits):
+    """Invented texts: copies of one text, each with some words replaced by new ones."""
+    text = [f"w{k}" for k in range(size)]
+    for k in range(copies):
+        copy = list(text)
+        for _ in range(draw.choice(edits)):
+            copy[draw.randrange(size)] = f"new{draw.randrange(10**6)}"
+        yield k, " ".join(copy)
+
+
+def test_edited_copies_of_a_lost_original(spark):
+    draw = random.Random(8)
+    rows = []
+    for group, (size, edits) in enumerate([(100, (1, 2, 3)), (150, (2, 3, 4)), (150, (3, 4)), (60, (1, 2))]):
+        for k, text in edited_copies(draw, 60, size, edits):
+            words = [f"g{group}{w}" for w in text.split()]
+            rows.append((1000 * group + k, " ".join(words[draw.choice((0, 0, 3)) : size - draw.choice((0, 0, 5))])))
+    repeated = rows + rows + rows[::3]
+    found = near_copies.near_copies(spark.createDataFrame(repeated, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == plain(rows)
+
+
+def test_large_group_of_edited_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    tables, stored = {}, near_copies.stored
+
+    def noted(df, name):
+        tables[name] = stored(df, name)
+        return tables[name]
+
+    monkeypatch.setattr(near_copies, "stored", noted)
+    rows = list(edited_copies(random.Random(5), 400, 150, (4, 5, 6)))
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == plain(rows)
+    pairs = tables["other_pairs"].count()
+    assert pairs < 5 * len(rows)

@@ -12,17 +12,17 @@ the member that meets most others over all bands, as an original meets its edite
 copies.  Links are confirmed on the full sets.
 
 Two members can also be linked with each other while one is not linked with the hub.
-Then they agree in something that sets them apart from the hub: they add a run that the
-hub lacks, or one is shorter than the hub and both lack the same run.  Edits are seldom
-shared by chance, so only members that meet there, in different components, are compared.
-No link that joins two components is lost.
+Then they agree in something that sets them apart from what is usual among the members,
+or both are linked with the most usual member.  Edits are seldom shared by chance, so only
+members that meet there, in different components, are compared.  No link that joins two
+components is lost.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,47 +125,85 @@ def _compared(pairs: DataFrame, docs: DataFrame, min_share: int) -> DataFrame:
     both = both.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
     common = F.size(F.array_intersect("of_a", "of_b"))
     both = both.withColumn("common", common)
-    alike = 100 * F.col("common") >= min_share * (F.size("of_a") + F.size("of_b") - F.col("common"))
+    alike = (F.col("common") > 0) & (100 * F.col("common") >= min_share * (F.size("of_a") + F.size("of_b") - F.col("common")))
     return both.withColumn("alike", alike).drop("common")
 
 
+def _usual_differences(stars: DataFrame) -> DataFrame:
+    """State the differences of ``stars`` from what is usual in each star, not from its hub.
+
+    The usual set holds the runs that more than half of the members have.  Where the hub
+    is an edited copy, all others share the runs that it has lost; they have those in common
+    with the usual set, so that ``added`` and ``missing`` keep only what sets a member apart.
+    """
+    runs = F.concat(
+        F.transform("added", lambda e: F.struct(e.alias("run"), F.lit(True).alias("adds"))),
+        F.transform("missing", lambda e: F.struct(e.alias("run"), F.lit(False).alias("adds"))),
+    )
+    held = stars.select("star", "members", F.explode(runs).alias("of")).groupBy("star", "of.run", "of.adds")
+    usual = held.agg(F.count("*").alias("n"), F.first("members").alias("members")).where("2 * n > members")
+    usual = usual.groupBy("star").agg(
+        F.collect_list(F.when(F.col("adds"), F.col("run"))).alias("gained"),
+        F.collect_list(F.when(~F.col("adds"), F.col("run"))).alias("lost"),
+    )
+    none = F.array().cast("array<bigint>")
+    stars = stars.join(usual, "star", "left").withColumns({c: F.coalesce(c, none) for c in ("gained", "lost")})
+    added = F.concat(F.array_except("added", "gained"), F.array_except("lost", "missing"))
+    missing = F.concat(F.array_except("missing", "lost"), F.array_except("gained", "added"))
+    return stars.withColumns({"added": added, "missing": missing}).drop("gained", "lost", "members")
+
+
 def _other_pairs(stars: DataFrame, named: DataFrame, min_share: int) -> DataFrame:
-    """``a, b``: members of one star, in different components, that share a difference from its hub.
+    """``a, b``: members of one star, in different components, that may be linked.
+
+    Sets x and y are linked if ``(100 + min_share)`` times the number of runs that only one
+    has is at most ``(100 - min_share) * (|x| + |y|)``.  ``excess`` is a member's part of that
+    sum when it shares no difference from the usual set.  Two such members are linked if their
+    excesses add up to 0 or less, and then both are linked with the member of least excess.
 
-    Sets x and y are linked if at most ``part * (|x| + |y|)`` runs are in only one of them.
-    So of the runs that x adds to the hub, y adds all but ``most``, and among any
-    ``most + 1`` of them there is a common one.  If they add nothing in common, y must be
-    shorter than the hub by what x differs from it beyond that bound.
+    All others share a difference.  If both add a run, take the rarest of these: x adds few
+    runs that are rarer, since y lacks at most ``part / 100`` of x, and at most
+    ``part / whole`` where x is the smaller set.  So runs that many members add seldom make
+    two of them meet.  If they add nothing in common, they lack the same run, and all that
+    either adds sets them apart.
     """
-    part = (100 - min_share) / (100 + min_share)
-    most = F.floor(part * (1 + 100 / min_share) * F.col("size") + 1e-6)
+    whole, part = 100 + min_share, 100 - min_share
     placed = stars.join(named.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
-    shorter = F.col("hub_size") - F.col("size")
-    differing = F.size("added") + F.size("missing")
-    outside = ~F.col("alike") & (differing - most <= F.col("hub_size") - min_share / 100 * F.col("size"))
-    marks = placed.select(
-        "a", "b", "size", "component", "alike", shorter.alias("shorter"), differing.alias("differing"),
-        F.explode(
-            F.concat(
-                F.transform(F.slice(F.array_sort("added"), F.lit(1), (most + 1).cast("int")), lambda e: F.struct(e.alias("run"), F.lit(True).alias("adds"))),
-                F.when(outside | (shorter > 0), F.transform("missing", lambda e: F.struct(e.alias("run"), F.lit(False).alias("adds")))).otherwise(F.array()),
-            )
-        ).alias("mark"),
-    ).select("*", "mark.run", "mark.adds").drop("mark")
-    # Runs in which only one component differs from the hub join nothing.
-    shared = marks.groupBy("b", "run").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    marks = stored(marks.join(shared.select("b", "run"), ["b", "run"]), "shared_differences")
+    split = placed.groupBy("star").agg(F.count_distinct("member").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
+    placed = placed.join(split.where("low <> high").select("star", "members"), "star")
+    # Repeated rows are one member; a document with several texts is several.
+    placed = _usual_differences(placed.dropDuplicates(["star", "member"]))
+    placed = placed.withColumns({"adds": F.size("added").cast("long"), "lacks": F.size("missing").cast("long")})
+    placed = placed.withColumn("excess", whole * (F.col("adds") + F.col("lacks")) - part * F.col("size"))
+    placed = stored(placed.drop("alike", "b"), "usual_differences")
+    least = placed.groupBy("star").agg(
+        F.min(F.struct("excess", "a", "component")).alias("least"),
+        F.min(F.col("excess") - 2 * whole * F.col("lacks")).alias("least_lacking"),
+    )
+    placed = placed.join(least, "star")
+    plain = placed.where("component <> least.component AND excess + least.excess <= 0").select("a", F.col("least.a").alias("b"))
+
+    # Runs in which only one component differs from the usual set join nothing.
+    several = [F.count("*").alias("held"), F.min("component").alias("low"), F.max("component").alias("high")]
+    kept = ["a", "star", "member", "size", "component", "adds", "lacks", "run"]
+    adding = placed.withColumn("run", F.explode("added")).select(kept)
+    adding = adding.join(adding.groupBy("star", "run").agg(*several), ["star", "run"])
+    rarer = F.row_number().over(Window.partitionBy("star", "member").orderBy("held", "run")) - 1
+    adding = adding.withColumn("rarer", rarer).where(f"low <> high AND 100 * rarer <= {part} * size")
+    adding = adding.select(*kept, F.lit(True).alias("adding"), (whole * F.col("rarer") <= part * F.col("size")).alias("early"))
+    lacking = placed.where("excess + least_lacking <= 0").withColumn("run", F.explode("missing")).select(kept)
+    lacking = lacking.join(lacking.groupBy("star", "run").agg(*several).where("low <> high").select("star", "run"), ["star", "run"])
+    lacking = lacking.select(*kept, F.lit(False).alias("adding"), F.lit(True).alias("early"))
+    marks = stored(adding.union(lacking), "shared_differences")
     x, y = marks.alias("x"), marks.alias("y")
-    bound = part * (F.col("x.size") + F.col("y.size")) + 1e-6
+    adds = F.when(F.col("x.adding"), F.abs(F.col("x.adds") - F.col("y.adds"))).otherwise(F.col("x.adds") + F.col("y.adds"))
     met = (
-        (F.col("x.b") == F.col("y.b")) & (F.col("x.run") == F.col("y.run")) & (F.col("x.adds") == F.col("y.adds"))
-        & (F.col("x.component") != F.col("y.component")) & ~F.col("x.alike")
-        & (100 * F.least("x.size", "y.size") >= min_share * F.greatest("x.size", "y.size"))
-        & (F.abs(F.col("x.differing") - F.col("y.differing")) <= bound)
-        & (F.col("x.adds") | (F.col("y.shorter") >= F.col("x.differing") - bound))
+        (F.col("x.star") == F.col("y.star")) & (F.col("x.run") == F.col("y.run"))
+        & F.col("x.early") & (F.struct("x.size", "x.a") < F.struct("y.size", "y.a")) & (F.col("x.component") != F.col("y.component"))
+        & (whole * (adds + F.abs(F.col("x.lacks") - F.col("y.lacks"))) <= part * (F.col("x.size") + F.col("y.size")))
     )
-    pairs = x.join(y, met).select(F.greatest("x.a", "y.a").alias("a"), F.least("x.a", "y.a").alias("b"))
-    return pairs.distinct()
+    pairs = x.join(y, met).select("x.a", F.col("y.a").alias("b")).union(plain)
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def near_copies(docs: DataFrame, min_share: int = MIN_SHARE) -> DataFrame:
@@ -192,13 +230,16 @@ def near_copies(docs: DataFrame, min_share: int = MIN_SHARE) -> DataFrame:
     members = stored(every.join(buckets, "band"), "bucket_members")
     central = members.groupBy("node").agg(F.sum("met").alias("rank"))
     hubs = members.join(central, "node").groupBy("band")
-    hubs = hubs.agg(F.min(F.struct(-F.col("rank"), F.col("node"), F.col("size"))).alias("hub"))
-    hubs = stored(hubs.select("band", F.col("hub.node").alias("hub"), F.col("hub.size").alias("hub_size")), "bucket_hubs")
+    hubs = hubs.agg(F.min(F.struct(-F.col("rank"), F.col("node"))).alias("hub"))
+    hubs = stored(hubs.select("band", F.col("hub.node").alias("hub")), "bucket_hubs")
     stars = members.join(hubs, "band").where(F.col("node") != F.col("hub"))
-    stars = stars.select(F.col("node").alias("a"), F.col("hub").alias("b"), "size", "hub_size").distinct()
+    stars = stars.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     stars = _compared(stars, docs, min_share)
-    differences = {"added": F.array_except("of_a", "of_b"), "missing": F.array_except("of_b", "of_a")}
-    stars = stored(stars.withColumns(differences).drop("of_a", "of_b"), "bucket_stars")
+    stars = stars.withColumns({
+        "member": F.xxhash64("a", "of_a"), "star": F.xxhash64("b", "of_b"), "size": F.size("of_a").cast("long"),
+        "added": F.array_except("of_a", "of_b"), "missing": F.array_except("of_b", "of_a"),
+    })
+    stars = stored(stars.drop("of_a", "of_b"), "bucket_stars")
     links = stars.where("alike").select("a", "b")
 
     named = stored(connected_components(links), "near_components")
