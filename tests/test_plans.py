@@ -45,3 +45,8 @@ def test_engagement_reads_no_text_columns(spark, small_dir):
 def test_sentiment_type_filter_reaches_the_scan(spark, small_dir):
     df = facts.fact_comment(tables.raw_comments(spark, small_dir), tables.raw_sentiments(spark, small_dir))
     assert "EqualTo(reddit_obj_type,comment)" in plan_text(df)
+
+
+def test_trending_terms_splits_each_text_once(spark, small_dir):
+    # Two splits: one for the scores of the comments, one for their terms.
+    assert plan_text(sentiment.trending_terms(spark, small_dir)).count(") Generate") == 2

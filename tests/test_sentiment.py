@@ -1,12 +1,16 @@
 """Lexicon scoring: worked examples and comparison with the reference SQL."""
 
+import datetime as dt
+
 import pytest
 
 from tests.oracle import check
 from threadlens.operators import sentiment as sentiment_ops
+from threadlens.operators import trends
 from threadlens.operators.sentiment import phrases, score_texts
 from threadlens.oracle import reference_sql
 from threadlens.plans import sentiment
+from threadlens.sources import schemas
 
 JOBS = {
     "text_sentiment_scores": sentiment.text_sentiment_scores,
@@ -93,3 +97,27 @@ def test_large_lexicon_gives_the_same_scores(spark, small_dir, monkeypatch):
     monkeypatch.setattr(sentiment_ops, "BROADCAST_ROW_LIMIT", 10)
     scores = sentiment.text_sentiment_scores(spark, small_dir)
     check(scores, small_dir, reference_sql("text_sentiment_scores"))
+
+
+def test_trending_terms_of_odd_rows(spark, lexicon):
+    # Made-up rows: comments and posts without community, id, text, time or post, and a comment that moved.
+    monday, day = 1_767_571_200.0, 86_400.0  # 2026-01-05
+    first, later = dt.datetime(2026, 2, 1), dt.datetime(2026, 2, 2)
+    posts = spark.createDataFrame(
+        [(i, sub, None, "t", "", 1, 0, monday, "u", 0, at) for i, sub, at in [("p", "S", first), ("p", "s", later), ("q", None, first), ("r", "s", first)]],
+        schemas.POST_FEED,
+    )
+    rows = [
+        ("1", "p", "old", monday, first), ("2", "p", None, monday + day, first), ("3", "p", "new good good", monday + 7 * day, first),
+        ("4", "r", "new old", monday + 8 * day, first), ("4", "r", "new old", monday + 8 * day, first), (None, "p", "new", monday + 7 * day, first),
+        ("5", "p", "new", None, first), ("6", "gone", "new", monday + 7 * day, first), ("7", None, "new", monday + 7 * day, first),
+        ("8", "q", "x", monday, first), ("9", "q", "y", monday + 7 * day, first), ("10", "p", "z", monday + 7 * day, first), ("10", "q", "z", monday + 7 * day, later),
+        ("11", "p", "alone", monday + 28 * day, first),
+    ]
+    comments = spark.createDataFrame([(i, p, None, None, body, 1, 0, t, at) for i, p, body, t, at in rows], schemas.COMMENT_FEED)
+    found = sorted(map(tuple, trends.trending_terms(posts, comments, lexicon).collect()), key=lambda r: r[2])
+    week = dt.date(2026, 1, 12)
+    assert found == [
+        ("s", week, 1, "new", 2, 1.0, 0.0, 1.0, pytest.approx(0.35)),
+        ("s", week, 2, "good", 1, 0.5, 0.0, 0.5, pytest.approx(0.7)),
+    ]

trending_terms: look up communities before splitting comments into terms

Symptom: the job wrote five times and read eight times as much shuffle data as its input holds.
Evidence: one row per post, week and term was shuffled twice (4.5 million rows), and the weekly totals repeated the whole count.
Fix: comments get their community by narrow rows first, terms are counted by community and week at once, and totals are read from the same counts by a window.
Effect: at 1 GB of input CPU 1034 -> 434 s, shuffle 2.20 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 37 -> 18 s, peak JVM execution memory of a task 847 -> 260 MB; at 6 GB of input CPU 4547 -> 1540 s, shuffle 13.92 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.78 GB, longest task 36 -> 28 s, peak JVM execution memory of a task 776 -> 419 MB; with hot keys, at 1 GB of input CPU 960 -> 416 s, shuffle 1.63 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 34 -> 18 s, peak JVM execution memory of a task 747 -> 260 MB.

@@ -64,27 +64,25 @@ def trending_terms(post_feed: DataFrame, comment_feed: DataFrame, lexicon: DataF
         F.col("id").alias("comment_id"), F.array_distinct(tokens(F.col("body"))).alias("terms")
     )
     comments = scored_comments(comment_feed, lexicon).select("comment_id", "submission_id", week, "sentiment_score")
+    # Communities are looked up before texts are split, and by narrow rows: texts stay where their comments are.
+    known = comments.join(post_communities(post_feed).where("community IS NOT NULL"), "submission_id").drop("submission_id")
     # A NULL element in front stands for the comment itself, so one pass counts comments and terms.
-    marked = comments.join(texts, "comment_id").select(
-        "submission_id", "week", "sentiment_score", F.explode(F.concat(F.array(F.lit(None).cast("string")), "terms")).alias("term")
+    marked = known.join(texts, "comment_id").select(
+        "community", "week", "sentiment_score", F.explode(F.concat(F.array(F.lit(None).cast("string")), "terms")).alias("term")
     )
-    per_post = marked.groupBy("submission_id", "week", "term").agg(
+    counts = marked.groupBy("community", "week", "term").agg(
         F.count(F.lit(1)).alias("n"), F.sum("sentiment_score").alias("score")
     )
-    counts = (
-        per_post.join(post_communities(post_feed), "submission_id")
-        .groupBy("community", "week", "term")
-        .agg(F.sum("n").alias("n"), F.sum("score").alias("score"))
-    )
     by_term = Window.partitionBy("community", "term").orderBy("week")
     followed = F.lag("week").over(by_term) == F.date_sub("week", 7)
     counts = counts.withColumn("before", F.when(followed, F.lag("n").over(by_term)))
-    # One row per community and week, carrying the comments of both weeks.
-    weeks = counts.where(F.col("term").isNull() & F.col("before").isNotNull()).select(
-        "community", "week", F.col("n").alias("total"), F.col("before").alias("total_before")
+    # The first row of a community's week, that of the NULL term, has the comments of both weeks.
+    in_week = Window.partitionBy("community", "week").orderBy(F.col("term").asc_nulls_first())
+    counts = counts.select(
+        "*", F.first("n").over(in_week).alias("total"), F.first("before").over(in_week).alias("total_before")
     )
     whole = lambda c: F.col(c).cast("decimal(19,0)")
-    terms = counts.where(F.col("term").isNotNull()).fillna(0, ["before"]).join(weeks, ["community", "week"])
+    terms = counts.where("term IS NOT NULL AND total_before IS NOT NULL").fillna(0, ["before"])
     terms = terms.withColumn("growth", whole("n") * whole("total_before") - whole("before") * whole("total"))
     best = Window.partitionBy("community", "week").orderBy(F.col("growth").desc(), F.col("term").asc())
     ranked = terms.where(F.col("growth") > 0).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
