@@ -7,6 +7,7 @@ import random
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import check, duck
 from threadlens.operators import audience, author_graph, coordination, lifetimes, shared_audiences, triads
@@ -117,6 +118,30 @@ def test_meetings_at_the_edges_of_a_minute(spark):
     assert list(map(tuple, found)) == [("Bob", "ann", 4, 5, 0.8)]
 
 
+@pytest.mark.parametrize(("crowd", "looked_up"), [(0, 9), (4, 6), (6, 0)])
+def test_shared_posts_of_small_and_crowded_posts(spark, monkeypatch, crowd, looked_up):
+    # Made-up comments, some without post, author or time and some repeated: six authors are on six posts, two on three others.
+    draw = random.Random(7)
+    names = ["Ann", "bob", "cat", "dan", "eve", "Zoë"]
+    rows = [(f"{k}", draw.choice([*"pqrstu", None]), None, draw.choice([*names, None]), draw.randrange(900)) for k in range(200)]
+    rows += [(f"{p}{a}0", p, None, a, 5000) for p in "pqrstu" for a in names[::5]] + [(f"{p}{a}9", p, None, a, 0) for p in "pqrstu" for a in names]
+    rows += [(f"{p}{a}", p, None, a, 5000) for p in "vwx" for a in ("bob", "Zoë")]
+    on, met = {}, {}
+    for (i, p, _, a, t), (j, q, _, b, u) in itertools.product(rows, repeat=2):
+        if p and p == q and a and b and a < b:
+            on.setdefault((a, b), set()).add(p)
+            if not i.endswith("9") and not j.endswith("9") and abs(t - u) <= 60:
+                met.setdefault((a, b), set()).add(p)
+    want = sorted((*k, len(v), len(on[k]), len(v) / len(on[k])) for k, v in met.items() if len(v) >= 3)
+
+    seen, both_on = [], coordination._both_on
+    monkeypatch.setattr(coordination, "_both_on", lambda pairs, posts: seen.append(posts.select("submission_id").distinct().count()) or both_on(pairs, posts))
+    comments = comments_of(spark, rows + rows[:30]).withColumn("created_utc", F.expr("IF(id LIKE '%9', NULL, created_utc)"))
+    found = coordination.synchronised_commenters(comments, crowd=crowd).collect()
+    assert len(want) > 3 and sorted(map(tuple, found)) == want
+    assert seen == [looked_up]
+
+
 def test_open_threads_are_not_counted_as_ended(spark):
     # Ages 0, 2, 2 (open) and 4 (open); comments end on day 20.
     posts = posts_of(spark, [("a", "S", "x", 0), ("b", "s", "x", 0), ("c", "s", "x", 17 * DAY), ("d", "s", "x", 16 * DAY), ("e", "t", "x", 0)])

synchronised_commenters: count shared posts by post instead of pair by pair

Symptom: shuffle grew 20-fold and task time faster than the data when the comments grew 10-fold.
Evidence: to count shared posts, every post of the less active author of each pair was shuffled, 13,687 rows over 60,038 comment rows and 1.9 million over 596,362.
Fix: authors of found pairs are paired up on each post they are on, and only counts are shuffled; posts with over 100 of them still look up each pair. Comments, pairs and posts that are read several times are stored once.
Effect: at 1 GB of input CPU 728 -> 416 s, shuffle 2.07 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.23 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 373 -> 222 MB; at 6 GB of input CPU 3718 -> 1226 s, shuffle 17.87 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 1.34 GB, longest task 53 -> 24 s, peak JVM execution memory of a task 405 -> 403 MB; with hot keys, at 1 GB of input CPU 726 -> 408 s, shuffle 2.15 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.22 GB, longest task 22 -> 7 s, peak JVM execution memory of a task 338 -> 222 MB.

@@ -2,46 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.operators.feed_state import latest_comments
+from threadlens.sources.lake import stored
 
 WITHIN_SECONDS = 60
 MIN_MEETINGS = 3
+CROWD = 100
 
 
-def synchronised_commenters(comment_feed: DataFrame, within: int = WITHIN_SECONDS, min_meetings: int = MIN_MEETINGS) -> DataFrame:
+def synchronised_commenters(
+    comment_feed: DataFrame, within: int = WITHIN_SECONDS, min_meetings: int = MIN_MEETINGS, crowd: int = CROWD
+) -> DataFrame:
     """Pairs of authors with comments at most ``within`` seconds apart on at least ``min_meetings`` posts.
 
     A post's comments are dealt into buckets of ``within`` seconds, and each is compared
     with those of its own and the next bucket.  So a post with very many comments is
     spread over many tasks, and only comments that are near in time are paired.
+
+    Shared posts are counted post by post, by pairing the found authors who are on it.
+    Posts with more than ``crowd`` of them would give too many pairs; there, each found
+    pair is looked up instead.
     """
     comments = latest_comments(comment_feed, ["submission_id", "author", "created_utc"]).select(
         "submission_id", F.col("author.name").alias("author"), "created_utc"
     )
-    comments = comments.where("author IS NOT NULL AND submission_id IS NOT NULL").distinct()
-    bucket = F.floor(F.col("created_utc") / within)
-    earlier = comments.select(
-        "submission_id", F.col("author").alias("x"), F.col("created_utc").alias("at"), F.explode(F.array(bucket, bucket + 1)).alias("bucket")
+    comments = stored(comments.where("author IS NOT NULL AND submission_id IS NOT NULL").distinct(), "comment_times")
+    timed = comments.withColumn("bucket", F.floor(F.col("created_utc") / within))
+    earlier = timed.select(
+        "submission_id", F.col("author").alias("x"), F.col("created_utc").alias("at"), F.explode(F.array("bucket", F.col("bucket") + 1)).alias("bucket")
     )
-    later = comments.select("submission_id", F.col("author").alias("y"), F.col("created_utc").alias("then"), bucket.alias("bucket"))
+    later = timed.select("submission_id", F.col("author").alias("y"), F.col("created_utc").alias("then"), "bucket")
     near = (F.col("x") != F.col("y")) & (F.col("then") >= F.col("at")) & (F.col("then") - F.col("at") <= within)
     met = earlier.join(later, ["submission_id", "bucket"]).where(near)
     met = met.select(F.least("x", "y").alias("author_a"), F.greatest("x", "y").alias("author_b"), "submission_id").distinct()
     pairs = met.groupBy("author_a", "author_b").agg(F.count("*").alias("n_meetings")).where(F.col("n_meetings") >= min_meetings)
+    pairs = stored(pairs, "author_meetings")
+
+    # Only posts of the paired authors matter from here; ``present`` is how many of these authors are on a post.
+    paired = pairs.select(F.explode(F.array("author_a", "author_b")).alias("author")).distinct()
+    posts = comments.select("author", "submission_id").distinct().join(paired, "author", "left_semi")
+    posts = stored(posts.withColumn("present", F.count("*").over(Window.partitionBy("submission_id"))), "shared_posts")
+    few, crowded = posts.where(F.col("present") <= crowd), posts.where(F.col("present") > crowd)
+    of_a, of_b = (few.select("submission_id", F.col("author").alias(name)) for name in ("author_a", "author_b"))
+    together = of_a.join(of_b, "submission_id").where("author_a < author_b").select("author_a", "author_b")
+    crowded = crowded.select("author", "submission_id")
+    shared = together.unionAll(_both_on(pairs, crowded)).groupBy("author_a", "author_b").agg(F.count("*").alias("n_shared_posts"))
+    found = pairs.join(shared, ["author_a", "author_b"])
+    return found.withColumn("meeting_share", F.col("n_meetings") / F.col("n_shared_posts"))
+
 
-    # Look up the posts of the less active of the two, then whether the other was there too.
-    posts = comments.select("author", "submission_id").distinct()
+def _both_on(pairs: DataFrame, posts: DataFrame) -> DataFrame:
+    """Each pair once for every one of ``posts`` (author, submission_id) that both authors are on.
+
+    Looks up the posts of the less active of the two, then whether the other was there too.
+    """
     active = posts.groupBy("author").agg(F.count("*").alias("posts"))
     sized = pairs.join(active.toDF("author_a", "of_a"), "author_a").join(active.toDF("author_b", "of_b"), "author_b")
     a_first = F.col("of_a") <= F.col("of_b")
     sized = sized.select(
-        "author_a", "author_b", "n_meetings",
+        "author_a", "author_b",
         F.when(a_first, F.col("author_a")).otherwise(F.col("author_b")).alias("author"),
         F.when(a_first, F.col("author_b")).otherwise(F.col("author_a")).alias("other"),
     )
-    shared = sized.join(posts, "author").join(posts.toDF("other", "submission_id"), ["other", "submission_id"])
-    shared = shared.groupBy("author_a", "author_b", "n_meetings").agg(F.count("*").alias("n_shared_posts"))
-    return shared.withColumn("meeting_share", F.col("n_meetings") / F.col("n_shared_posts"))
+    both = sized.join(posts, "author").join(posts.toDF("other", "submission_id"), ["other", "submission_id"])
+    return both.select("author_a", "author_b")
