backfill_daily_runs: join texts last and write runs without sampling

Symptom: the job shuffles far more than it reads; over the small input it wrote 94 MB and read 144 MB.
Evidence: full texts were shuffled to rank posts and to find how long each fetch counts, and range partitioning computed all rows twice.
Fix: ranks and periods use narrow rows, texts join what was selected, and runs are rebalanced by measured size before they are written.
Effect: at 1 GB of input CPU 789 -> 691 s, shuffle 2.48 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 354 -> 218 MB; at 6 GB of input CPU 1528 -> 1310 s, shuffle 13.86 -> 8.24 GB, spill 0.02 -> 0.00 GB, read 2.34 -> 2.34 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 981 -> 470 MB; with hot keys, at 1 GB of input CPU 682 -> 663 s, shuffle 2.23 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.47 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 321 -> 218 MB.

@@ -30,36 +30,53 @@ def _midnight() -> Column:
     return F.date_add(F.to_date(F.col("fetched_at") - F.expr("INTERVAL 0.000001 SECOND")), 1)
 
 
-def _seen_by_runs(feed: DataFrame, keys: list[str]) -> DataFrame:
-    """Fetches that some midnight run sees as the latest of their object, from
-    day ``seen_from`` until before ``seen_until`` (NULL: still)."""
-    latest = latest_by(feed.withColumn("seen_from", _midnight()), [*keys, "seen_from"], ["fetched_at", "ups"])
-    return latest.withColumn("seen_until", F.lead("seen_from").over(Window.partitionBy(*keys).orderBy("seen_from")))
+def _last_fetches(feed: DataFrame, *keys: str) -> DataFrame:
+    """The last fetch of every object before each midnight ``seen_from``.
+
+    ``object`` holds the ``keys`` as a struct, so that objects without one of them can be joined too.
+    No run sees a fetch without a time.
+    """
+    feed = feed.withColumn("object", F.struct(*keys)).withColumn("seen_from", _midnight()).drop(*keys)
+    return latest_by(feed.where("seen_from IS NOT NULL"), ["object", "seen_from"], ["fetched_at", "ups"])
+
+
+def _seen_by_runs(fetches: DataFrame, *columns: str) -> DataFrame:
+    """``object``, ``seen_from`` and ``columns`` of fetches that midnight runs see as the latest of their object,
+    from day ``seen_from`` until before ``seen_until`` (NULL: still)."""
+    until = F.lead("seen_from").over(Window.partitionBy("object").orderBy("seen_from"))
+    return fetches.select("object", "seen_from", *columns, until.alias("seen_until"))
 
 
 def replayed_posts(post_feed: DataFrame, cap: int = 100, num_days: float = 15) -> DataFrame:
     """The posts that every run selects: snapshot rows with ``community`` and ``day``.
 
     Posts newer than a selected one are younger still, so old posts can be left
-    out before the ``cap`` newest are taken.
+    out before the ``cap`` newest are taken.  Texts join the selected posts last.
     """
-    posts = _seen_by_runs(post_feed.withColumn("community", community_of(F.col("subreddit"))), ["community", "id"])
+    fetches = _last_fetches(post_feed.withColumn("community", community_of(F.col("subreddit"))), "community", "id")
+    posts = _seen_by_runs(fetches, "created_utc")
     last_run = posts.agg(F.max("seen_from")).first()[0]
     too_old = F.to_date(epoch_to_timestamp(F.col("created_utc") + (num_days + 1) * SECONDS_PER_DAY))
     last = F.least(F.date_sub("seen_until", 1), too_old, F.lit(last_run).cast("date"))
     days = posts.where(F.col("seen_from") <= last).withColumn("day", F.explode(F.sequence("seen_from", last)))
     age = (F.unix_date("day") * float(SECONDS_PER_DAY) - F.col("created_utc")) / float(SECONDS_PER_DAY)
-    newest = Window.partitionBy("community", "day").orderBy(F.col("created_utc").desc(), F.col("id").asc())
+    newest = Window.partitionBy("object.community", "day").orderBy(F.col("created_utc").desc(), F.col("object.id").asc())
     ranked = days.where(age <= float(num_days)).withColumn("place", F.row_number().over(newest))
-    return post_rows(ranked.where(F.col("place") <= cap), "community", "day")
+    selected = ranked.where(F.col("place") <= cap).select("object", "seen_from", "day")
+    return post_rows(fetches.join(selected, ["object", "seen_from"]).select("object.*", "*"), "community", "day")
 
 
 def replayed_comments(comment_feed: DataFrame, posts: DataFrame) -> DataFrame:
-    """The top-level comments that every run takes for its posts, with ``community`` and ``day``."""
-    seen = _seen_by_runs(comment_feed, ["id"]).where(F.col("parent_comment_id").isNull())
+    """The top-level comments that every run takes for its posts, with ``community`` and ``day``.
+
+    Texts join the comments found last.
+    """
+    fetches = _last_fetches(comment_feed, "id")
+    seen = _seen_by_runs(fetches, "submission_id", "parent_comment_id").where(F.col("parent_comment_id").isNull())
     runs = posts.select("submission_id", F.col("submission_url").alias("comment_url"), "community", "day")
     visible = (F.col("day") >= F.col("seen_from")) & (F.col("seen_until").isNull() | (F.col("day") < F.col("seen_until")))
-    return comment_rows(seen.join(runs, "submission_id").where(visible), "community", "day")
+    found = seen.join(runs, "submission_id").where(visible).select("object", "seen_from", "comment_url", "community", "day")
+    return comment_rows(fetches.join(found, ["object", "seen_from"]).select("object.*", "*"), "community", "day")
 
 
 def _replayed(post_feed: DataFrame, runs: set[tuple[str, str]]) -> list[tuple[str, str]]:
@@ -83,7 +100,8 @@ def _replace_runs(spark: SparkSession, rows: DataFrame, path: str, schema: T.Str
     empty = spark.createDataFrame([], schema)
     lake.write_parquet(empty, path, mode="append", partition_by=PARTITIONS)
     before = set(spark.read.schema(schema).parquet(path).inputFiles())
-    rows = rows.select(*schema.fieldNames()).repartitionByRange(*PARTITIONS, schema.fieldNames()[2])
+    # Runs are kept together and large ones split by measured size; sampled ranges would compute all rows twice.
+    rows = rows.select(*schema.fieldNames()).hint("rebalance", *PARTITIONS)
     lake.write_parquet(rows, path, partition_by=PARTITIONS, dynamic=True)
     left = before.intersection(spark.read.schema(schema).parquet(path).inputFiles())
     # File addresses escape the partition folder's name, which itself escapes the value.
